@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from loanbook.schema import DPD_BUCKETS
+from loanbook.sources.frames import literal_frame
 from loanbook.workspace import checkpoint_root
 
 
@@ -20,7 +23,7 @@ def roll_rate_forecast(spark: SparkSession, start: DataFrame, matrix: DataFrame,
     Each step's vector is checkpointed to the session's checkpoint folder,
     so the plan does not grow with the horizon.
     """
-    buckets = spark.createDataFrame([(b,) for b in DPD_BUCKETS], "bucket string")
+    buckets = literal_frame(spark, [(b,) for b in DPD_BUCKETS], T.StructType([T.StructField("bucket", T.StringType())]))
     leaving = matrix.select("from_bucket").distinct()
     stay = (
         buckets.join(leaving, buckets.bucket == leaving.from_bucket, "left_anti")

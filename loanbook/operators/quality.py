@@ -24,11 +24,15 @@ def failing_columns(raw: DataFrame) -> F.Column:
         text = F.trim(F.col(name))
         return F.when((F.length(text) > 0) & parsed.isNull(), F.lit(name))
 
-    checks = [fails(c, parse_decimal(F.col(c))) for c in _INTEGER_COLUMNS]
-    checks += [fails(c, parse_float(F.col(c))) for c in _AMOUNT_COLUMNS]
-    checks.append(fails("loan_start_date", parse_date_text(F.trim(F.col("loan_start_date")))))
-    checks.append(F.when(F.col("snapshot_date").isNull(), F.lit("snapshot_date")))
-    return F.array_sort(F.array_compact(F.array(*checks)))
+    checks = {c: fails(c, parse_decimal(F.col(c))) for c in _INTEGER_COLUMNS}
+    checks |= {c: fails(c, parse_float(F.col(c))) for c in _AMOUNT_COLUMNS}
+    checks["loan_start_date"] = fails("loan_start_date", parse_date_text(F.trim(F.col("loan_start_date"))))
+    checks["snapshot_date"] = F.when(F.col("snapshot_date").isNull(), F.lit("snapshot_date"))
+    # The names are joined in ascending order, skipping passing columns, and
+    # split again: plain string functions that stay in generated code, where
+    # array filtering and sorting would be evaluated row by row.
+    joined = F.concat_ws(",", *[checks[name] for name in sorted(checks)])
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
 
 
 def with_failing_columns(raw: DataFrame) -> DataFrame:

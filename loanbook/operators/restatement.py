@@ -52,7 +52,9 @@ def current_versions(raw: DataFrame) -> DataFrame:
     output is hash-partitioned by ``loan_id``.
     """
     keyed = raw.where(F.col("loan_id").isNotNull() & is_midnight(F.col("snapshot_date")))
-    return merge_versions(silver_rows(keyed))
+    # Shuffling the raw rows by loan spreads the typing over all tasks; the
+    # key passes through typing unchanged, so the merge needs no second shuffle.
+    return merge_versions(silver_rows(keyed.repartition("loan_id")))
 
 
 def merge_versions(*silver_frames: DataFrame) -> DataFrame:

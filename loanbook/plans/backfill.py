@@ -14,7 +14,6 @@ import datetime as dt
 import hashlib
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +22,8 @@ from loanbook.functions.calendar import month_starts
 from loanbook.plans.stages import Datamart, build_gold, build_silver, land_bronze
 from loanbook.schema import DEFAULT_DPD, DEFAULT_END, DEFAULT_MOB, DEFAULT_START
 from loanbook.sources import layers
+from loanbook.sources.frames import literal_frame
+from loanbook.workspace import path_exists
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -38,10 +39,10 @@ _PROGRESS_SCHEMA = T.StructType(
 
 @dataclass
 class BackfillRun:
-    """What a backfill did: its dates and the rows written per layer and date."""
+    """What a backfill did: its dates and the rows written per layer."""
 
     dates: list[dt.date]
-    rows: dict[str, dict] = field(default_factory=dict)
+    rows: dict[str, int] = field(default_factory=dict)
     skipped: list[str] = field(default_factory=list)
 
 
@@ -53,17 +54,16 @@ def run_key(dates, dpd: int, mob: int, source: str = "") -> str:
 
 def finished_layers(spark: SparkSession, mart: Datamart, key: str) -> set[str]:
     """Layers a backfill with this key has already finished in this datamart."""
-    try:
-        records = spark.read.schema(_PROGRESS_SCHEMA).parquet(mart.path("_progress"))
-    except AnalysisException:
+    if not path_exists(spark, mart.path("_progress")):
         return set()
+    records = spark.read.schema(_PROGRESS_SCHEMA).parquet(mart.path("_progress"))
     return {r["layer"] for r in records.where(F.col("run_key") == key).select("layer").distinct().collect()}
 
 
 def record_layer(spark: SparkSession, mart: Datamart, key: str, layer: str, rows: int) -> None:
     """Append the progress record of a finished layer."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(key, layer, int(rows), now)], _PROGRESS_SCHEMA).coalesce(1).write.mode(
+    literal_frame(spark, [(key, layer, int(rows), now)], _PROGRESS_SCHEMA).write.mode(
         "append"
     ).parquet(mart.path("_progress"))
 
@@ -99,9 +99,9 @@ def backfill_layers(
         if layer in done:
             run.skipped.append(layer)
             continue
-        counts = steps[layer]() if days else {}
-        run.rows[layer] = counts
-        record_layer(spark, mart, key, layer, sum(counts.values()))
+        written = steps[layer]() if days else None
+        run.rows[layer] = written.rows if written else 0
+        record_layer(spark, mart, key, layer, run.rows[layer])
     return run
 
 

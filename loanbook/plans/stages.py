@@ -53,7 +53,7 @@ def _days(dates) -> list[dt.date]:
     return sorted({as_date(d) for d in dates})
 
 
-def land_bronze(ledger: DataFrame, mart: Datamart, dates) -> dict[dt.date, int]:
+def land_bronze(ledger: DataFrame, mart: Datamart, dates) -> layers.PartitionWrite:
     """Land the raw rows of ``dates`` into bronze, values unchanged.
 
     One scan of the ledger keeps the rows observed exactly at midnight of
@@ -72,13 +72,13 @@ def read_bronze_dates(spark: SparkSession, mart: Datamart, dates) -> DataFrame:
     return layers.read_bronze(spark, mart.bronze, days)
 
 
-def build_silver(spark: SparkSession, mart: Datamart, dates) -> dict[dt.date, int]:
+def build_silver(spark: SparkSession, mart: Datamart, dates) -> layers.PartitionWrite:
     """Type the bronze rows of ``dates``, derive delinquency, replace silver."""
     days = _days(dates)
     return layers.write_silver(silver_rows(read_bronze_dates(spark, mart, days)), mart.silver, days)
 
 
-def build_gold(spark: SparkSession, mart: Datamart, dates, dpd: int, mob: int) -> dict[tuple, int]:
+def build_gold(spark: SparkSession, mart: Datamart, dates, dpd: int, mob: int) -> layers.PartitionWrite:
     """Label the silver rows of ``dates`` at month on book ``mob``, replace gold.
 
     Only the partitions of ``dates`` are read, and the month-on-book filter
@@ -103,7 +103,7 @@ def distinct_definitions(definitions: DataFrame) -> DataFrame:
 
 def build_gold_for_definitions(
     spark: SparkSession, mart: Datamart, dates, definitions: DataFrame
-) -> dict[tuple, int]:
+) -> layers.PartitionWrite:
     """Labels of every registered definition for ``dates`` in one silver pass.
 
     Definitions with a NULL threshold or month on book are skipped; a pair

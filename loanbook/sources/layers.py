@@ -17,7 +17,9 @@ empty table with all its columns.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,7 +35,9 @@ from loanbook.schema import (
     SILVER_SCHEMA,
     require_columns,
 )
+from loanbook.sources.frames import empty_frame
 from loanbook.sources.ledger import CSV_OPTIONS
+from loanbook.workspace import has_data_files, path_exists
 
 BRONZE_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true")
 
@@ -49,7 +53,7 @@ def partition_path(root: str, **values) -> str:
 
 
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    return empty_frame(spark, schema)
 
 
 def _key_condition(keys: dict) -> F.Column:
@@ -59,6 +63,22 @@ def _key_condition(keys: dict) -> F.Column:
     return cond
 
 
+@dataclass(frozen=True)
+class PartitionWrite:
+    """Outcome of replacing a set of partitions.
+
+    ``rows`` is the number of rows written, ``filled`` the requested
+    partitions that received rows and ``cleared`` those left empty.
+    """
+
+    rows: int
+    filled: frozenset
+    cleared: tuple
+
+    def has_rows(self, *key) -> bool:
+        return tuple(key) in self.filled
+
+
 def overwrite_partitions(
     frame: DataFrame,
     root: str,
@@ -67,27 +87,33 @@ def overwrite_partitions(
     fmt: str,
     options: dict | None = None,
     rebalance: bool = True,
-) -> dict[tuple, int]:
+) -> PartitionWrite:
     """Replace the ``requested`` partitions of a table with the rows of ``frame``.
 
     ``requested`` lists the partitions to replace as ``{column: value}``
-    dictionaries; ``frame`` must only hold rows of those partitions. Returns
-    the number of rows written to each requested partition. The rows are
-    rebalanced on the partition columns first, so adaptive execution sizes
-    the output files and splits a crowded partition over several tasks.
+    dictionaries; ``frame`` must only hold rows of those partitions. The rows
+    are rebalanced on the partition columns first, so adaptive execution
+    sizes the output files and splits a crowded partition over several
+    tasks. While writing, two metrics are observed with constant work per
+    row: the number of rows and the set of partition keys seen (bounded by
+    the number of requested partitions). Requested partitions that received
+    no rows are then overwritten with an empty file.
     """
     options = dict(options or {})
     requested = [dict(r) for r in requested]
     spark = frame.sparkSession
+    partition_by = list(partition_by)
     if rebalance:
         frame = frame.hint("rebalance", *partition_by)
-    counts: dict[tuple, int] = {}
+    filled: set[tuple] = set()
+    rows = 0
     if requested:
-        observation = Observation(f"partition_rows_{abs(hash(root)) % 10**9}")
-        metrics = [
-            F.count_if(_key_condition(keys)).alias(f"p{i}") for i, keys in enumerate(requested)
-        ]
-        observed = frame.observe(observation, *metrics)
+        observation = Observation(f"partition_write_{uuid.uuid4().hex}")
+        observed = frame.observe(
+            observation,
+            F.count(F.lit(1)).alias("rows"),
+            F.collect_set(F.struct(*[F.col(c) for c in partition_by])).alias("keys"),
+        )
         (
             observed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -96,19 +122,24 @@ def overwrite_partitions(
             .format(fmt)
             .save(root)
         )
-        values = observation.get
-        for i, keys in enumerate(requested):
-            counts[tuple(keys[c] for c in partition_by)] = int(values.get(f"p{i}", 0) or 0)
+        metrics = observation.get
+        rows = int(metrics.get("rows") or 0)
+        filled = {tuple(k) for k in (metrics.get("keys") or [])}
     content_schema = T.StructType([f for f in frame.schema.fields if f.name not in partition_by])
+    cleared = []
     for keys in requested:
-        if counts[tuple(keys[c] for c in partition_by)] == 0:
+        key = tuple(keys[c] for c in partition_by)
+        if key not in filled:
             target = partition_path(root, **{c: keys[c] for c in partition_by})
             _empty(spark, content_schema).write.mode("overwrite").options(**options).format(fmt).save(target)
-    return counts
+            cleared.append(key)
+    return PartitionWrite(rows, frozenset(filled), tuple(cleared))
 
 
 def read_table(spark: SparkSession, root: str, schema: T.StructType, fmt: str, options=None) -> DataFrame:
     """A table read with an explicit schema; a folder not yet written reads as empty."""
+    if not path_exists(spark, root):
+        return _empty(spark, schema)
     try:
         return spark.read.schema(schema).options(**(options or {})).format(fmt).load(root)
     except AnalysisException as exc:
@@ -128,7 +159,7 @@ def _bronze_content(rows: DataFrame) -> DataFrame:
     )
 
 
-def write_bronze(rows: DataFrame, root: str, dates) -> dict[dt.date, int]:
+def write_bronze(rows: DataFrame, root: str, dates) -> PartitionWrite:
     """Replace the bronze partitions of ``dates`` with raw ledger rows.
 
     ``rows`` are raw rows observed at midnight of those dates, values as
@@ -137,7 +168,7 @@ def write_bronze(rows: DataFrame, root: str, dates) -> dict[dt.date, int]:
     restored on read. A date with no rows is left empty.
     """
     days = sorted({as_date(d) for d in dates})
-    counts = overwrite_partitions(
+    return overwrite_partitions(
         _bronze_content(rows),
         root,
         ["snapshot_date"],
@@ -145,7 +176,6 @@ def write_bronze(rows: DataFrame, root: str, dates) -> dict[dt.date, int]:
         "csv",
         CSV_OPTIONS,
     )
-    return {k[0]: v for k, v in counts.items()}
 
 
 def _restore_bronze(text: DataFrame, snapshot) -> DataFrame:
@@ -167,16 +197,11 @@ def read_bronze_date(spark: SparkSession, root: str, date) -> DataFrame:
     """
     day = as_date(date)
     path = partition_path(root, snapshot_date=day)
-    try:
+    empty = T.StructType([T.StructField(c, T.StringType()) for c in BRONZE_FILE_COLUMNS])
+    if not has_data_files(spark, path):
+        text = _empty(spark, empty)
+    else:
         text = spark.read.options(**BRONZE_READ_OPTIONS).option("inferSchema", "false").csv(path)
-    except AnalysisException as exc:
-        message = str(exc)
-        if "UNABLE_TO_INFER_SCHEMA" in message or "PATH_NOT_FOUND" in message:
-            text = _empty(spark, T.StructType([T.StructField(c, T.StringType()) for c in BRONZE_FILE_COLUMNS]))
-        else:
-            raise
-    if not text.columns:
-        text = _empty(spark, T.StructType([T.StructField(c, T.StringType()) for c in BRONZE_FILE_COLUMNS]))
     require_columns(text.columns, BRONZE_FILE_COLUMNS, f"bronze partition {day}")
     return _restore_bronze(text, F.lit(day))
 
@@ -204,13 +229,12 @@ def read_bronze(spark: SparkSession, root: str, dates=None) -> DataFrame:
 
 # ---------------------------------------------------------------- silver ----
 
-def write_silver(rows: DataFrame, root: str, dates) -> dict[dt.date, int]:
+def write_silver(rows: DataFrame, root: str, dates) -> PartitionWrite:
     """Replace the silver partitions of ``dates`` with silver rows, as Parquet."""
     days = sorted({as_date(d) for d in dates})
-    counts = overwrite_partitions(
+    return overwrite_partitions(
         rows.select(*SILVER_COLUMNS), root, ["snapshot_date"], [{"snapshot_date": d} for d in days], "parquet"
     )
-    return {k[0]: v for k, v in counts.items()}
 
 
 def read_silver(spark: SparkSession, root: str, dates=None) -> DataFrame:
@@ -228,7 +252,7 @@ def read_silver(spark: SparkSession, root: str, dates=None) -> DataFrame:
 
 # ------------------------------------------------------------------ gold ----
 
-def write_gold(rows: DataFrame, root: str, label_defs: Sequence[str], dates) -> dict[tuple, int]:
+def write_gold(rows: DataFrame, root: str, label_defs: Sequence[str], dates) -> PartitionWrite:
     """Replace the gold partitions of every ``(label_def, date)`` pair given.
 
     Partitions are keyed by definition and date, so storing one definition

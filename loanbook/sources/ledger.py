@@ -27,12 +27,28 @@ def _bind_by_name(frame: DataFrame) -> DataFrame:
     return frame.select(*LEDGER_COLUMNS, *extras)
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+def spread_small_input(frame: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than cores.
+
+    A file with one large row group is read by one task, and every per-row
+    step after it would run on one core. Such a scan is smaller than the
+    cores times the split size, so spreading it costs a bounded round-robin
+    shuffle; a large input already has enough splits and is left alone.
+    Filters and column pruning still reach the scan below the exchange.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        return frame.repartition(cores)
+    return frame
+
+
+def read_ledger(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """The raw ledger from Parquet, declared columns first, bound by name.
 
     A missing declared column raises ``ValueError`` naming it.
     """
-    return _bind_by_name(spark.read.parquet(path))
+    ledger = _bind_by_name(spark.read.parquet(path))
+    return spread_small_input(ledger) if spread else ledger
 
 
 def read_ledger_table(spark: SparkSession, data_dir: str, name: str = "lms_loan_daily") -> DataFrame:

@@ -30,7 +30,6 @@ from loanbook.schema import DEFAULT_DPD, DEFAULT_MOB, GOLD_COLUMNS, RAW_LEDGER_S
 from loanbook.sources import layers
 from loanbook.sources.layers import BRONZE_FILE_COLUMNS
 from loanbook.sources.ledger import CSV_OPTIONS
-from loanbook.workspace import checkpoint_root
 
 # Partitions of the latest-state table: loans are spread over this many
 # hash buckets so that a batch only rewrites the buckets it touches.
@@ -155,8 +154,6 @@ def stream_latest_loan_state(stream: DataFrame, path: str, checkpoint: str) -> S
             key=["bucket", "loan_id"],
             order="snapshot_date",
         )
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
         layers.overwrite_partitions(merged, path, ["bucket"], [{"bucket": b} for b in buckets], "parquet")
 
     return (

@@ -40,3 +40,28 @@ def fresh_store(spark: SparkSession, name: str) -> str:
 def layer_path(store: str, layer: str) -> str:
     """Path of one layer (``bronze``, ``silver``, ``gold``, ...) of a datamart."""
     return f"{store.rstrip('/')}/{layer}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the path's Hadoop file system.
+
+    Works for any scheme the session can read (local, HDFS, object stores).
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds at least one visible, non-empty file."""
+    if not path_exists(spark, path):
+        return False
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if status.isFile() and not name.startswith((".", "_")) and status.getLen() > 0:
+            return True
+    return False
