@@ -51,9 +51,11 @@ def read_ledger(spark: SparkSession, path: str, spread: bool = True) -> DataFram
     return spread_small_input(ledger) if spread else ledger
 
 
-def read_ledger_table(spark: SparkSession, data_dir: str, name: str = "lms_loan_daily") -> DataFrame:
+def read_ledger_table(
+    spark: SparkSession, data_dir: str, name: str = "lms_loan_daily", spread: bool = True
+) -> DataFrame:
     """The raw ledger stored as ``<data_dir>/<name>.parquet``."""
-    return read_ledger(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+    return read_ledger(spark, f"{data_dir.rstrip('/')}/{name}.parquet", spread)
 
 
 def read_ledger_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
