@@ -15,16 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.functions.calendar import as_date, month_spine, month_starts
+from loanbook.functions.delinquency import label_definition_tag as tag
 from loanbook.operators import analysis, quality, requests, restatement
 from loanbook.operators.cleaning import enforce_schema, fill_numeric_nulls, midnight_rows, snapshot_filter
 from loanbook.operators.forecast import roll_rate_forecast as project_buckets
-from loanbook.operators.labels import gold_rows, gold_rows_for_definitions, label_projection as project_labels
-from loanbook.operators.labels import labelled_rows, mob_filter as keep_mob, with_dpd_flag
+from loanbook.operators.labels import gold_rows, gold_rows_for_definitions, labelled_rows, with_dpd_flag
+from loanbook.operators.labels import label_projection as project_labels
+from loanbook.operators.labels import mob_filter as keep_mob
 from loanbook.operators.silver import silver_rows
 from loanbook.plans import refresh
 from loanbook.plans.backfill import backfill_layers, monthly_backfill as run_backfill
-from loanbook.plans.stages import Datamart, build_gold, build_gold_for_definitions, build_silver, distinct_definitions
-from loanbook.plans.stages import land_bronze
+from loanbook.plans.stages import (
+    Datamart,
+    build_gold,
+    build_gold_for_definitions,
+    build_silver,
+    distinct_definitions,
+    land_bronze,
+)
 from loanbook.schema import (
     DEFAULT_COHORT_CUTOFF,
     DEFAULT_DATE,
@@ -126,8 +134,6 @@ def dpd_threshold_flag(spark: SparkSession, data_dir: str, threshold: int = DEFA
 
 def label_definition_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text tag of every registered label definition."""
-    from loanbook.functions.delinquency import label_definition_tag as tag
-
     defs = _table(spark, data_dir, "label_definitions")
     return defs.select(F.col("def_id").cast("bigint"), tag(F.col("dpd"), F.col("mob")).alias("label_def"))
 

@@ -7,7 +7,6 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from loanbook.functions.parsing import is_midnight
 from loanbook.operators.cleaning import midnight_rows
 from loanbook.operators.labels import gold_rows
 from loanbook.operators.restatement import current_versions, latest_loan_state
