@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in ``loanbook.jobs``, in DuckDB's dialect.
+"""SQL restatements of the jobs in ``loanbook.jobs``, in DuckDB's dialect.
 
 Each constant states, over tables registered as views under their own names
 (``lms_loan_daily``, ``label_definitions``, ``run_requests``), what the job of

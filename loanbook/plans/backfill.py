@@ -1,8 +1,8 @@
 """Monthly backfill: bronze, silver and gold for a range of months.
 
-The reference job loops over dates and layers; here each layer is one job
-over all months of the range, so the ledger is scanned once, silver reads
-bronze once and gold reads silver once. A restart with the same inputs
+Each layer is one job over all months of the range, so the ledger is
+scanned once, silver reads bronze once and gold reads silver once, however
+many months the range holds. A restart with the same inputs
 resumes after the last layer that finished: each finished layer leaves a
 progress record, and a layer that stopped part way is rewritten whole, which
 is safe because every layer write replaces its partitions.

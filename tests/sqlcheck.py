@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the reference SQL run by DuckDB."""
+"""Comparing a Spark result with the SQL restatement run by DuckDB."""
 
 from __future__ import annotations
 

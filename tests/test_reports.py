@@ -1,4 +1,4 @@
-"""Reports against the reference SQL, and accuracy bounds of the approximate ones."""
+"""Reports against the SQL restatement, and accuracy bounds of the approximate ones."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from loanbook import jobs
 from loanbook import jobs_sql as sql
 from tests.sqlcheck import assert_matches_sql
 
-# Jobs that read the tables without writing layers, each with its reference SQL.
+# Jobs that read the tables without writing layers, each with its SQL restatement.
 PURE = {
     "snapshot_row_counts": sql.SNAPSHOT_ROW_COUNTS,
     "bad_rate_by_mob": sql.BAD_RATE_BY_MOB,
@@ -75,7 +75,7 @@ ORDERED = {
     "bad_rate_report": sql.BAD_RATE_REPORT,
 }
 
-# The odd copy repeats keys with tied export times; there the reference SQL may
+# The odd copy repeats keys with tied export times; there the SQL restatement may
 # keep another of the tied rows, which the jobs are free to choose.
 TIED_KEYS = {"latest_loan_state", "first_bad_mob", "cured_loans", "roll_rate_matrix",
              "customer_delinquency_rollup", "arrears_reconciliation", "ledger_restatement_merge"}
