@@ -54,21 +54,31 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger for jobs whose first step after the scan is a shuffle or a write."""
     return read_ledger_table(spark, data_dir)
 
 
+def _scanned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger for jobs that type or aggregate rows right after the scan.
+
+    A scan with fewer splits than cores is spread first, so the per-row work
+    runs on every core.
+    """
+    return read_ledger_table(spark, data_dir, spread=True)
+
+
 def _mart(spark: SparkSession, name: str) -> Datamart:
     return Datamart(fresh_store(spark, name))
 
 
 def range_silver(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Silver rows of every first-of-month date from ``start``'s month to ``end``."""
-    return silver_rows(snapshot_filter(_ledger(spark, data_dir), month_starts(start, end)))
+    return silver_rows(snapshot_filter(_scanned(spark, data_dir), month_starts(start, end)))
 
 
 def all_dates_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows of every date on which the ledger has midnight rows."""
-    return silver_rows(midnight_rows(_ledger(spark, data_dir)))
+    return silver_rows(midnight_rows(_scanned(spark, data_dir)))
 
 
 def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,17 +95,17 @@ def range_labels(spark: SparkSession, data_dir: str, dpd: int = DEFAULT_DPD, mob
 
 def snapshot_filter_job(spark: SparkSession, data_dir: str, dates=(DEFAULT_DATE,)) -> DataFrame:
     """Ledger rows observed exactly at midnight of the given dates."""
-    return snapshot_filter(_ledger(spark, data_dir), list(dates))
+    return snapshot_filter(_scanned(spark, data_dir), list(dates))
 
 
 def enforce_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger row with its declared types, before any zero fill."""
-    return enforce_schema(_ledger(spark, data_dir))
+    return enforce_schema(_scanned(spark, data_dir))
 
 
 def fill_numeric_nulls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ledger rows with NULL and NaN set to 0 in every numeric column."""
-    return fill_numeric_nulls(enforce_schema(_ledger(spark, data_dir)))
+    return fill_numeric_nulls(enforce_schema(_scanned(spark, data_dir)))
 
 
 # ------------------------------------------------- row derivations ----
@@ -155,7 +165,7 @@ def final_installment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_projection(spark: SparkSession, data_dir: str, date=DEFAULT_DATE) -> DataFrame:
     """The five label-store columns of one date's labelled rows."""
-    silver = silver_rows(snapshot_filter(_ledger(spark, data_dir), [date]))
+    silver = silver_rows(snapshot_filter(_scanned(spark, data_dir), [date]))
     return project_labels(labelled_rows(silver, DEFAULT_DPD, DEFAULT_MOB))
 
 
@@ -164,7 +174,7 @@ def label_projection(spark: SparkSession, data_dir: str, date=DEFAULT_DATE) -> D
 def snapshot_row_counts(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Ledger rows per month of the range (0 when empty) and their total."""
     days = month_starts(start, end)
-    rows = snapshot_filter(_ledger(spark, data_dir), days).select(F.col("snapshot_date").cast("date"))
+    rows = snapshot_filter(_scanned(spark, data_dir), days).select(F.col("snapshot_date").cast("date"))
     return analysis.snapshot_row_counts(rows, month_spine(spark, start, end))
 
 
@@ -210,7 +220,7 @@ def approx_dpd_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borrowers holding at least one percent of all ledger rows."""
-    return analysis.heavy_customers(_ledger(spark, data_dir))
+    return analysis.heavy_customers(_scanned(spark, data_dir))
 
 
 def label_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,32 +301,32 @@ def arrears_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, exact repeats and conflicting loans per stored observation date."""
-    return quality.ledger_duplicate_audit(_ledger(spark, data_dir))
+    return quality.ledger_duplicate_audit(_scanned(spark, data_dir))
 
 
 def loan_customer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans whose rows disagree on the borrower key."""
-    return quality.loan_customer_conflicts(_ledger(spark, data_dir))
+    return quality.loan_customer_conflicts(_scanned(spark, data_dir))
 
 
 def customer_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borrower keys spelled in several raw ways."""
-    return quality.customer_key_variants(_ledger(spark, data_dir))
+    return quality.customer_key_variants(_scanned(spark, data_dir))
 
 
 def loan_panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months missing inside each loan's monthly series."""
-    return restatement.loan_panel_gaps(_ledger(spark, data_dir))
+    return restatement.loan_panel_gaps(_scanned(spark, data_dir))
 
 
 def late_row_report(spark: SparkSession, data_dir: str, lag_days: int = 3) -> DataFrame:
     """Rows exported late per monthly observation date."""
-    return quality.late_row_report(_ledger(spark, data_dir), lag_days)
+    return quality.late_row_report(_scanned(spark, data_dir), lag_days)
 
 
 def ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the ledger and return the rows set aside, with failing columns."""
-    _, quarantined = refresh.validate_ledger(spark, _ledger(spark, data_dir), _mart(spark, "quarantine"))
+    _, quarantined = refresh.validate_ledger(spark, _scanned(spark, data_dir), _mart(spark, "quarantine"))
     return refresh.read_quarantine(spark, quarantined)
 
 
@@ -365,7 +375,7 @@ def parquet_snapshot_sink(spark: SparkSession, data_dir: str, date=DEFAULT_DATE)
     """Write one date's silver rows as its partition and read it back."""
     mart = _mart(spark, "silver-sink")
     day = as_date(date)
-    rows = silver_rows(snapshot_filter(_ledger(spark, data_dir), [day]))
+    rows = silver_rows(snapshot_filter(_scanned(spark, data_dir), [day]))
     layers.write_silver(rows, mart.silver, [day])
     return layers.read_silver(spark, mart.silver, [day])
 

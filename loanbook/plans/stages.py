@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanbook.functions.calendar import as_date
 from loanbook.functions.delinquency import label_definition_tag
@@ -20,11 +21,20 @@ from loanbook.operators.cleaning import snapshot_filter
 from loanbook.operators.labels import gold_rows, gold_rows_for_definitions
 from loanbook.operators.silver import silver_rows
 from loanbook.sources import layers
+from loanbook.sources.frames import literal_frame
 from loanbook.workspace import layer_path
 
-# Label definitions joined to silver are broadcast only up to this many rows;
-# beyond it the join shuffles like any other.
-MAX_BROADCAST_DEFINITIONS = 10_000
+# Label definitions are broadcast to the silver join in chunks of at most this
+# many rows; a longer list takes one pass over silver per chunk.
+MAX_BROADCAST_DEFINITIONS = 1_000
+
+_DEFINITION_SCHEMA = T.StructType(
+    [
+        T.StructField("dpd", T.IntegerType()),
+        T.StructField("mob", T.IntegerType()),
+        T.StructField("label_def", T.StringType()),
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -111,12 +121,18 @@ def build_gold_for_definitions(
     partitions, so definitions never overwrite one another.
     """
     days = _days(dates)
-    pairs = distinct_definitions(definitions)
-    # The definition list is a small configuration table: its size is checked
-    # before it is broadcast, and it is read to name the partitions to replace.
-    listed = pairs.limit(MAX_BROADCAST_DEFINITIONS + 1).collect()
-    tags = sorted(r["label_def"] for r in listed)
-    if len(listed) <= MAX_BROADCAST_DEFINITIONS:
-        pairs = F.broadcast(pairs)
+    pairs = distinct_definitions(definitions).orderBy("label_def")
+    # The definition list is a configuration table; it is read to name the
+    # partitions to replace, and broadcast in chunks of a bounded size, each
+    # chunk labelling silver in one pass.
+    listed = [(r["dpd"], r["mob"], r["label_def"]) for r in pairs.collect()]
+    tags = [tag for _, _, tag in listed]
     silver = layers.read_silver(spark, mart.silver, days)
-    return layers.write_gold(gold_rows_for_definitions(silver, pairs), mart.gold, tags, days)
+    labels = None
+    for start in range(0, len(listed), MAX_BROADCAST_DEFINITIONS):
+        chunk = literal_frame(spark, listed[start : start + MAX_BROADCAST_DEFINITIONS], _DEFINITION_SCHEMA)
+        part = gold_rows_for_definitions(silver, F.broadcast(chunk))
+        labels = part if labels is None else labels.unionByName(part)
+    if labels is None:
+        labels = gold_rows_for_definitions(silver, literal_frame(spark, [], _DEFINITION_SCHEMA))
+    return layers.write_gold(labels, mart.gold, tags, days)

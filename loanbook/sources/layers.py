@@ -79,6 +79,20 @@ class PartitionWrite:
         return tuple(key) in self.filled
 
 
+# Without adaptive execution a rebalance is a plain hash repartition, which
+# would send each date to a single task; rows are then spread over this many
+# hash buckets within each partition value instead.
+SPREAD_BUCKETS = 64
+
+
+def _rebalanced(frame: DataFrame, partition_by: Sequence[str], few_partitions: bool) -> DataFrame:
+    adaptive = frame.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    if adaptive:
+        return frame.hint("rebalance") if few_partitions else frame.hint("rebalance", *partition_by)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in frame.columns]), F.lit(SPREAD_BUCKETS))
+    return frame.repartition(*[F.col(c) for c in partition_by], spread)
+
+
 def overwrite_partitions(
     frame: DataFrame,
     root: str,
@@ -87,6 +101,7 @@ def overwrite_partitions(
     fmt: str,
     options: dict | None = None,
     rebalance: bool = True,
+    few_partitions: bool = False,
 ) -> PartitionWrite:
     """Replace the ``requested`` partitions of a table with the rows of ``frame``.
 
@@ -94,7 +109,10 @@ def overwrite_partitions(
     dictionaries; ``frame`` must only hold rows of those partitions. The rows
     are rebalanced on the partition columns first, so adaptive execution
     sizes the output files and splits a crowded partition over several
-    tasks. While writing, two metrics are observed with constant work per
+    tasks. With ``few_partitions`` (a handful of partition values, such as a
+    status) the rows are rebalanced without a key instead, so that every
+    task writes a share of each partition rather than one task per value.
+    While writing, two metrics are observed with constant work per
     row: the number of rows and the set of partition keys seen (bounded by
     the number of requested partitions). Requested partitions that received
     no rows are then overwritten with an empty file.
@@ -104,7 +122,7 @@ def overwrite_partitions(
     spark = frame.sparkSession
     partition_by = list(partition_by)
     if rebalance:
-        frame = frame.hint("rebalance", *partition_by)
+        frame = _rebalanced(frame, partition_by, few_partitions)
     filled: set[tuple] = set()
     rows = 0
     if requested:

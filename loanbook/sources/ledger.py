@@ -42,17 +42,20 @@ def spread_small_input(frame: DataFrame) -> DataFrame:
     return frame
 
 
-def read_ledger(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+def read_ledger(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
     """The raw ledger from Parquet, declared columns first, bound by name.
 
-    A missing declared column raises ``ValueError`` naming it.
+    A missing declared column raises ``ValueError`` naming it. With
+    ``spread`` a scan with fewer splits than cores is spread over all cores
+    (see ``spread_small_input``); jobs that shuffle right after the scan do
+    not need it.
     """
     ledger = _bind_by_name(spark.read.parquet(path))
     return spread_small_input(ledger) if spread else ledger
 
 
 def read_ledger_table(
-    spark: SparkSession, data_dir: str, name: str = "lms_loan_daily", spread: bool = True
+    spark: SparkSession, data_dir: str, name: str = "lms_loan_daily", spread: bool = False
 ) -> DataFrame:
     """The raw ledger stored as ``<data_dir>/<name>.parquet``."""
     return read_ledger(spark, f"{data_dir.rstrip('/')}/{name}.parquet", spread)

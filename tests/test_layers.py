@@ -119,3 +119,15 @@ def test_csv_source_binds_by_name(spark, scratch_dir):
     with pytest.raises(ValueError, match="balance"):
         write_ledger_csv(ledger.drop("balance"), f"{scratch_dir}/short")
         read_ledger_csv(spark, f"{scratch_dir}/short")
+
+
+def test_writes_without_adaptive_execution(spark, scratch_dir):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ledger = raw_frame(spark, _awkward_rows())
+        written = layers.write_bronze(snapshot_filter(ledger, [JAN.date(), FEB.date()]), scratch_dir, [JAN.date(), FEB.date()])
+        assert written.rows == 6 and written.cleared == ()
+        assert layers.read_bronze(spark, scratch_dir).count() == 6
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
