@@ -83,7 +83,7 @@ def all_dates_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every (loan, midnight observation date)."""
-    return restatement.current_versions(_ledger(spark, data_dir))
+    return restatement.current_versions(_scanned(spark, data_dir))
 
 
 def range_labels(spark: SparkSession, data_dir: str, dpd: int = DEFAULT_DPD, mob: int = DEFAULT_MOB) -> DataFrame:

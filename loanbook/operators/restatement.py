@@ -3,15 +3,15 @@
 The ledger is re-exported: a correction is a later row for the same loan and
 observation date. ``current_versions`` keeps, per key, the row with the
 greatest ``extracted_at``. It is an aggregate (``max`` of a struct led by
-``extracted_at``), not a window, so duplicates collapse inside each task
-before the shuffle, and the choice among rows tied on ``extracted_at`` is
-the same whatever order batches arrive in: merging is associative,
-commutative and idempotent.
-
-The rows are shuffled once, by ``loan_id``; that one partitioning also
-serves the per-loan windows and aggregates that follow (lag to the previous
-month, first bad month, cure), which then need no further shuffle. Loans have
-a few dozen rows each, so no loan key is crowded.
+``extracted_at``), not a window, so copies of a row collapse inside each
+task before the shuffle on (loan, date), and the choice among rows tied on
+``extracted_at`` is the same whatever order batches arrive in: merging is
+associative, commutative and idempotent.
+
+After the merge a loan has at most one row per observation date, so the
+per-loan windows and aggregates that follow (lag to the previous month,
+first bad month, cure) shuffle groups bounded by the calendar, however many
+raw copies a loan key carried.
 """
 
 from __future__ import annotations
@@ -52,9 +52,7 @@ def current_versions(raw: DataFrame) -> DataFrame:
     output is hash-partitioned by ``loan_id``.
     """
     keyed = raw.where(F.col("loan_id").isNotNull() & is_midnight(F.col("snapshot_date")))
-    # Shuffling the raw rows by loan spreads the typing over all tasks; the
-    # key passes through typing unchanged, so the merge needs no second shuffle.
-    return merge_versions(silver_rows(keyed.repartition("loan_id")))
+    return merge_versions(silver_rows(keyed))
 
 
 def merge_versions(*silver_frames: DataFrame) -> DataFrame:
@@ -67,7 +65,7 @@ def merge_versions(*silver_frames: DataFrame) -> DataFrame:
     rows = silver_frames[0].select(*SILVER_COLUMNS)
     for extra in silver_frames[1:]:
         rows = rows.unionByName(extra.select(*SILVER_COLUMNS))
-    return latest_version(rows.repartition("loan_id"))
+    return latest_version(rows)
 
 
 def monthly_current(current: DataFrame, start=None, end=None) -> DataFrame:

@@ -47,9 +47,14 @@ def test_silver_date_read_prunes_partitions(spark, tiny, scratch_dir):
     assert "PartitionFilters: [isnotnull(snapshot_date" in plan and "2024-01-01" in plan
 
 
-def test_per_loan_history_shuffles_once(spark, small):
+def test_per_loan_history_merges_before_shuffling_by_loan(spark, small):
     plan = _plan(jobs.cured_loans(spark, small))
-    assert plan.count("Exchange") == 1
+    # Copies are merged per (loan, date) inside each task, then the merged
+    # rows are shuffled by loan for the window; no other exchange.
+    assert "partial_max" in plan
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    assert "hashpartitioning(loan_id" in exchanges[0] and "snapshot_date" not in exchanges[0].split("hashpartitioning")[1].split(")")[0]
 
 
 def test_no_python_in_any_report_plan(spark, small):
