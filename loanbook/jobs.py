@@ -440,3 +440,14 @@ def ledger_restatement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _mart(spark, "current").path("current")
     refresh.merge_into_current(spark, _ledger(spark, data_dir), root)
     return refresh.read_current(spark, root)
+
+
+def label_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How later exports change the month-6 labels of the default range."""
+    versions = restatement.first_and_current_versions(_scanned(spark, data_dir))
+    return restatement.label_stability(versions, DEFAULT_START, DEFAULT_END, DEFAULT_DPD, DEFAULT_MOB)
+
+
+def arrears_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio arrears rolled forward month by month over the default range."""
+    return restatement.arrears_roll_forward(current_rows(spark, data_dir), DEFAULT_START, DEFAULT_END)

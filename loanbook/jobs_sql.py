@@ -381,3 +381,39 @@ STREAMING_LABEL_UPDATES = f"WITH {MIDNIGHT_SILVER_CTES} SELECT {_GOLD_SELECT} FR
 STREAMING_SNAPSHOT_COUNTS = "SELECT snapshot_date, count(*) AS rows FROM lms_loan_daily GROUP BY 1"
 STREAMING_RESTATEMENT_MERGE = LEDGER_RESTATEMENT_MERGE
 STREAMING_LATEST_LOAN_STATE = LATEST_LOAN_STATE
+
+LABEL_STABILITY = (
+    "WITH "
+    + silver_ctes(f"loan_id IS NOT NULL AND {_MIDNIGHT}")
+    + f""",
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY loan_id, snapshot_date ORDER BY extracted_at) AS first_rank,
+            row_number() OVER (PARTITION BY loan_id, snapshot_date ORDER BY extracted_at DESC) AS last_rank
+  FROM silver
+  WHERE day(snapshot_date) = 1 AND snapshot_date BETWEEN DATE '{DEFAULT_START}' AND DATE '{DEFAULT_END}'),
+pairs AS (
+  SELECT f.snapshot_date,
+         CASE WHEN f.mob = 6 THEN CASE WHEN f.dpd >= 30 THEN 1 ELSE 0 END END AS first_label,
+         CASE WHEN c.mob = 6 THEN CASE WHEN c.dpd >= 30 THEN 1 ELSE 0 END END AS current_label
+  FROM ranked f JOIN ranked c ON f.loan_id = c.loan_id AND f.snapshot_date = c.snapshot_date
+  WHERE f.first_rank = 1 AND c.last_rank = 1)
+SELECT snapshot_date, count(first_label) AS first_labels, count(current_label) AS current_labels,
+       count(*) FILTER (WHERE first_label IS NOT NULL AND current_label IS NOT NULL AND first_label <> current_label)
+         AS changed,
+       count(*) FILTER (WHERE first_label IS NULL AND current_label IS NOT NULL) AS appeared,
+       count(*) FILTER (WHERE first_label IS NOT NULL AND current_label IS NULL) AS disappeared
+FROM pairs GROUP BY snapshot_date
+HAVING count(first_label) > 0 OR count(current_label) > 0"""
+)
+
+ARREARS_ROLL_FORWARD = f"""WITH {CURRENT_CTES},
+monthly AS (SELECT * FROM current WHERE day(snapshot_date) = 1
+            AND snapshot_date BETWEEN DATE '{DEFAULT_START}' AND DATE '{DEFAULT_END}'),
+paired AS (
+  SELECT m.snapshot_date, CAST(p.overdue_amt AS DOUBLE) AS opening, CAST(m.due_amt AS DOUBLE) AS due,
+         CAST(m.paid_amt AS DOUBLE) AS paid, CAST(m.overdue_amt AS DOUBLE) AS closing
+  FROM monthly m JOIN monthly p
+    ON p.loan_id = m.loan_id AND p.snapshot_date = CAST(m.snapshot_date - INTERVAL 1 MONTH AS DATE))
+SELECT snapshot_date, count(*) AS loans, sum(opening) AS opening_arrears, sum(due) AS due, sum(paid) AS paid,
+       sum(closing) AS closing_arrears, sum(closing) - (sum(opening) + sum(due) - sum(paid)) AS unexplained
+FROM paired GROUP BY snapshot_date"""

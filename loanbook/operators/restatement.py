@@ -204,3 +204,68 @@ def loan_panel_gaps(raw: DataFrame) -> DataFrame:
     return inner.join(observed, ["loan_id", "month"], "left_anti").select(
         "loan_id", F.col("month").alias("missing_date")
     )
+
+
+def first_and_current_versions(raw: DataFrame) -> DataFrame:
+    """Per (loan, observation date): the first exported and the current silver row.
+
+    Both are found in one aggregate (``min`` and ``max`` of a struct led by
+    ``extracted_at``), which combines copies inside each task before the
+    shuffle. Columns: ``loan_id``, ``snapshot_date``, ``first`` and
+    ``current``, the two rows as structs.
+    """
+    keyed = raw.where(F.col("loan_id").isNotNull() & is_midnight(F.col("snapshot_date")))
+    silver = silver_rows(keyed).select(*SILVER_COLUMNS)
+    rest = [c for c in SILVER_COLUMNS if c not in KEY and c != "extracted_at"]
+    version = F.struct(F.col("extracted_at"), *[F.col(c) for c in rest])
+    return silver.groupBy(*KEY).agg(F.min(version).alias("first"), F.max(version).alias("current"))
+
+
+def label_stability(versions: DataFrame, start, end, dpd: int = DEFAULT_DPD, mob: int = 6) -> DataFrame:
+    """How corrections move labels, per first-of-month observation date.
+
+    A loan is labelled in a version when that version is at month on book
+    ``mob``. Per date: loans labelled from their first export, loans
+    labelled from their current version, loans labelled in both whose label
+    changed, and loans labelled only in one of the two.
+    """
+    monthly = versions.where(F.dayofmonth("snapshot_date") == 1).where(
+        F.col("snapshot_date").between(F.lit(as_date(start)), F.lit(as_date(end)))
+    )
+
+    def label(v: str) -> F.Column:
+        return F.when(F.col(f"{v}.mob") == F.lit(mob), F.when(F.col(f"{v}.dpd") >= F.lit(dpd), 1).otherwise(0))
+
+    labelled = monthly.select("snapshot_date", label("first").alias("first_label"), label("current").alias("current_label"))
+    both = F.col("first_label").isNotNull() & F.col("current_label").isNotNull()
+    return labelled.groupBy("snapshot_date").agg(
+        F.count("first_label").alias("first_labels"),
+        F.count("current_label").alias("current_labels"),
+        F.count_if(both & (F.col("first_label") != F.col("current_label"))).alias("changed"),
+        F.count_if(F.col("first_label").isNull() & F.col("current_label").isNotNull()).alias("appeared"),
+        F.count_if(F.col("first_label").isNotNull() & F.col("current_label").isNull()).alias("disappeared"),
+    ).where((F.col("first_labels") > 0) | (F.col("current_labels") > 0))
+
+
+def arrears_roll_forward(current: DataFrame, start, end) -> DataFrame:
+    """Portfolio arrears rolled forward from each month to the next.
+
+    Over loans observed (current version) on a first-of-month date and one
+    month earlier, within ``[start, end]``: opening arrears (last month's),
+    amounts due and paid this month, closing arrears, and the part of the
+    closing arrears that opening + due - paid does not explain. All sums are
+    in double from the 32-bit values.
+    """
+    monthly = monthly_current(current, start, end)
+    paired = _with_previous_month(monthly, ["overdue_amt"]).where("_has_prev")
+    out = paired.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum(F.col("prev_overdue_amt").cast("double")).alias("opening_arrears"),
+        F.sum(F.col("due_amt").cast("double")).alias("due"),
+        F.sum(F.col("paid_amt").cast("double")).alias("paid"),
+        F.sum(F.col("overdue_amt").cast("double")).alias("closing_arrears"),
+    )
+    return out.withColumn(
+        "unexplained",
+        F.col("closing_arrears") - (F.col("opening_arrears") + F.col("due") - F.col("paid")),
+    )

@@ -49,6 +49,8 @@ PURE = {
     "snapshot_filter_job": sql.SNAPSHOT_FILTER,
     "enforce_schema_job": sql.ENFORCE_SCHEMA,
     "fill_numeric_nulls_job": sql.FILL_NUMERIC_NULLS,
+    "label_stability": sql.LABEL_STABILITY,
+    "arrears_roll_forward": sql.ARREARS_ROLL_FORWARD,
 }
 
 # Jobs that write a fresh datamart and return what they stored.
@@ -78,7 +80,8 @@ ORDERED = {
 # The odd copy repeats keys with tied export times; there the SQL restatement may
 # keep another of the tied rows, which the jobs are free to choose.
 TIED_KEYS = {"latest_loan_state", "first_bad_mob", "cured_loans", "roll_rate_matrix",
-             "customer_delinquency_rollup", "arrears_reconciliation", "ledger_restatement_merge"}
+             "customer_delinquency_rollup", "arrears_reconciliation", "ledger_restatement_merge",
+             "label_stability", "arrears_roll_forward"}
 
 
 @pytest.mark.parametrize("name", sorted(PURE))
