@@ -31,6 +31,7 @@ from loanbook.plans.stages import (
     build_gold_for_definitions,
     build_silver,
     distinct_definitions,
+    labels_for_definitions,
     land_bronze,
 )
 from loanbook.schema import (
@@ -43,7 +44,7 @@ from loanbook.schema import (
 )
 from loanbook.sources import layers
 from loanbook.sources.ledger import read_ledger_table
-from loanbook.workspace import fresh_store
+from loanbook.workspace import checkpoint_root, fresh_store
 
 DEFAULT_ROLLUP_DATE = "2024-12-01"
 DEFAULT_WATERMARK = dt.datetime(2024, 6, 30)
@@ -235,9 +236,7 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_vs_final_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans per (month-6 label, final-installment outcome)."""
-    silver = range_silver(spark, data_dir)
-    outcomes = analysis.final_installment_outcomes(analysis.matured_cohort_filter(silver))
-    return analysis.label_vs_final_outcome(gold_rows(silver, DEFAULT_DPD, DEFAULT_MOB), outcomes)
+    return analysis.label_vs_final_outcome_from_silver(range_silver(spark, data_dir), DEFAULT_DPD, DEFAULT_MOB)
 
 
 def registered_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +247,7 @@ def registered_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_definition_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels and bad share of every registered definition over the default range."""
     defs = registered_definitions(spark, data_dir)
-    labels = gold_rows_for_definitions(range_silver(spark, data_dir), F.broadcast(defs))
+    labels, _ = labels_for_definitions(spark, range_silver(spark, data_dir), _table(spark, data_dir, "label_definitions"))
     return analysis.label_definition_sensitivity(labels, defs)
 
 
@@ -276,9 +275,13 @@ def roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_rate_forecast(spark: SparkSession, data_dir: str, date=DEFAULT_ROLLUP_DATE, horizons: int = 12) -> DataFrame:
     """Bucket mix of the loans at ``date`` projected 1 to 12 months ahead."""
-    current = current_rows(spark, data_dir)
-    matrix = restatement.roll_rate_matrix(current, DEFAULT_START, DEFAULT_END)
-    start = restatement.loans_per_bucket(current, date)
+    # The slim bucket table serves both the matrix and the start vector; it is
+    # checkpointed so that the current versions are computed once.
+    checkpoint_root(spark)
+    buckets = restatement.monthly_buckets(current_rows(spark, data_dir)).checkpoint(eager=True)
+    in_range = buckets.where(F.col("snapshot_date").between(F.lit(as_date(DEFAULT_START)), F.lit(as_date(DEFAULT_END))))
+    matrix = restatement.roll_rate_matrix_of_buckets(in_range)
+    start = restatement.loans_per_bucket(buckets, date)
     return project_buckets(spark, start, matrix, horizons)
 
 

@@ -165,6 +165,35 @@ def label_vs_final_outcome(labels: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def label_vs_final_outcome_from_silver(
+    silver: DataFrame,
+    dpd: int = DEFAULT_DPD,
+    mob: int = 6,
+    cutoff=DEFAULT_COHORT_CUTOFF,
+    installment: int = DEFAULT_FINAL_INSTALLMENT,
+) -> DataFrame:
+    """``label_vs_final_outcome`` in one pass over silver rows.
+
+    One aggregate per loan takes both the greatest label (rows at ``mob``)
+    and the greatest final flag (matured-cohort rows at ``installment``), so
+    the rows are scanned and shuffled once.
+    """
+    flag = dpd_flag(F.col("dpd"), dpd)
+    final_row = (F.col("loan_start_date") < F.lit(as_date(cutoff))) & (F.col("installment_num") == F.lit(installment))
+    per_loan = (
+        silver.where(F.col("loan_id").isNotNull())
+        .groupBy("loan_id")
+        .agg(
+            F.max(F.when(F.col("mob") == F.lit(mob), flag)).alias("label"),
+            F.max(F.when(final_row, flag)).alias("final_bad"),
+        )
+    )
+    both = per_loan.where(F.col("label").isNotNull() & F.col("final_bad").isNotNull())
+    return both.groupBy("label", "final_bad").agg(F.count(F.lit(1)).alias("loans")).select(
+        F.col("label").cast("int"), F.col("final_bad").cast("int"), "loans"
+    )
+
+
 def approx_distinct_customers(silver: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct borrower keys per observation date."""
     return silver.groupBy("snapshot_date").agg(

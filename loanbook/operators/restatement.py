@@ -161,6 +161,11 @@ def customer_delinquency_rollup(current: DataFrame, date, threshold: int = DEFAU
     )
 
 
+def monthly_buckets(current: DataFrame, start=None, end=None) -> DataFrame:
+    """``loan_id``, ``snapshot_date`` and dpd ``bucket`` of current monthly rows."""
+    return monthly_current(current, start, end).select("loan_id", "snapshot_date", dpd_bucket(F.col("dpd")).alias("bucket"))
+
+
 def roll_rate_matrix(current: DataFrame, start, end) -> DataFrame:
     """Transitions between dpd buckets from each month to the next.
 
@@ -168,8 +173,12 @@ def roll_rate_matrix(current: DataFrame, start, end) -> DataFrame:
     one month, both first-of-month dates within ``[start, end]``. ``share``
     divides the pairs of a transition by all pairs leaving its bucket.
     """
-    monthly = monthly_current(current, start, end).withColumn("bucket", dpd_bucket(F.col("dpd")))
-    paired = _with_previous_month(monthly, ["bucket"]).where("_has_prev")
+    return roll_rate_matrix_of_buckets(monthly_buckets(current, start, end))
+
+
+def roll_rate_matrix_of_buckets(buckets: DataFrame) -> DataFrame:
+    """The roll-rate matrix of a ``(loan_id, snapshot_date, bucket)`` table."""
+    paired = _with_previous_month(buckets, ["bucket"]).where("_has_prev")
     counts = paired.groupBy(F.col("prev_bucket").alias("from_bucket"), F.col("bucket").alias("to_bucket")).agg(
         F.count(F.lit(1)).alias("loans")
     )
@@ -180,7 +189,8 @@ def roll_rate_matrix(current: DataFrame, start, end) -> DataFrame:
 def loans_per_bucket(current: DataFrame, date) -> DataFrame:
     """Loans per dpd bucket among current rows at one date."""
     day = current.where(F.col("snapshot_date") == F.lit(as_date(date)))
-    return day.groupBy(dpd_bucket(F.col("dpd")).alias("bucket")).agg(F.count(F.lit(1)).cast("double").alias("loans"))
+    with_bucket = day if "bucket" in day.columns else day.withColumn("bucket", dpd_bucket(F.col("dpd")))
+    return with_bucket.groupBy("bucket").agg(F.count(F.lit(1)).cast("double").alias("loans"))
 
 
 def loan_panel_gaps(raw: DataFrame) -> DataFrame:

@@ -121,13 +121,19 @@ def build_gold_for_definitions(
     partitions, so definitions never overwrite one another.
     """
     days = _days(dates)
-    pairs = distinct_definitions(definitions).orderBy("label_def")
-    # The definition list is a configuration table; it is read to name the
-    # partitions to replace, and broadcast in chunks of a bounded size, each
-    # chunk labelling silver in one pass.
-    listed = [(r["dpd"], r["mob"], r["label_def"]) for r in pairs.collect()]
-    tags = [tag for _, _, tag in listed]
     silver = layers.read_silver(spark, mart.silver, days)
+    labels, tags = labels_for_definitions(spark, silver, definitions)
+    return layers.write_gold(labels, mart.gold, tags, days)
+
+
+def labels_for_definitions(spark: SparkSession, silver: DataFrame, definitions: DataFrame):
+    """Label-store rows of ``silver`` for every registered definition, and their tags.
+
+    The definition list is a configuration table: it is read to name the
+    partitions a write replaces, and broadcast in chunks of a bounded size,
+    each chunk labelling silver in one pass.
+    """
+    listed = [(r["dpd"], r["mob"], r["label_def"]) for r in distinct_definitions(definitions).orderBy("label_def").collect()]
     labels = None
     for start in range(0, len(listed), MAX_BROADCAST_DEFINITIONS):
         chunk = literal_frame(spark, listed[start : start + MAX_BROADCAST_DEFINITIONS], _DEFINITION_SCHEMA)
@@ -135,4 +141,4 @@ def build_gold_for_definitions(
         labels = part if labels is None else labels.unionByName(part)
     if labels is None:
         labels = gold_rows_for_definitions(silver, literal_frame(spark, [], _DEFINITION_SCHEMA))
-    return layers.write_gold(labels, mart.gold, tags, days)
+    return labels, [tag for _, _, tag in listed]
