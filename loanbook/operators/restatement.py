@@ -196,24 +196,26 @@ def loans_per_bucket(current: DataFrame, date) -> DataFrame:
 def loan_panel_gaps(raw: DataFrame) -> DataFrame:
     """First-of-month dates missing from each loan's monthly series.
 
-    For every loan the months strictly between its first and last monthly
-    observation are generated (a few dozen per loan) and those it was
-    observed at are removed with an anti join on (loan, month).
+    One aggregate per loan collects its first and last monthly observation
+    and the set of months it was observed at (bounded by the calendar); the
+    months strictly between first and last that are not in the set are the
+    gaps. One scan, one shuffle, no join.
     """
     monthly = raw.where(F.col("loan_id").isNotNull() & is_month_start(F.col("snapshot_date"))).select(
         "loan_id", F.col("snapshot_date").cast("date").alias("month")
     )
-    observed = monthly.distinct()
-    bounds = monthly.groupBy("loan_id").agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    inner = bounds.where(F.add_months("first", 1) < F.col("last")).select(
+    per_loan = monthly.groupBy("loan_id").agg(
+        F.min("month").alias("first"), F.max("month").alias("last"), F.collect_set("month").alias("seen")
+    )
+    spans = per_loan.where(F.add_months("first", 1) < F.col("last"))
+    inner = spans.select(
         "loan_id",
+        "seen",
         F.explode(F.sequence(F.add_months("first", 1), F.add_months("last", -1), F.expr("INTERVAL 1 MONTH"))).alias(
-            "month"
+            "missing_date"
         ),
     )
-    return inner.join(observed, ["loan_id", "month"], "left_anti").select(
-        "loan_id", F.col("month").alias("missing_date")
-    )
+    return inner.where(~F.array_contains("seen", F.col("missing_date"))).select("loan_id", "missing_date")
 
 
 def first_and_current_versions(raw: DataFrame) -> DataFrame:

@@ -111,7 +111,12 @@ def stream_restatement_merge(stream: DataFrame, path: str, checkpoint: str) -> S
     """Upsert each batch into the keyed current-version table at ``path``."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(batch.sparkSession, batch, path)
+        # The batch is read twice (touched dates, then the merge).
+        batch.persist()
+        try:
+            merge_into_current(batch.sparkSession, batch, path)
+        finally:
+            batch.unpersist()
 
     return (
         stream.writeStream.foreachBatch(upsert)
@@ -144,17 +149,12 @@ def stream_latest_loan_state(stream: DataFrame, path: str, checkpoint: str) -> S
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         update = batch.withColumn("bucket", F.pmod(F.xxhash64("loan_id"), F.lit(STATE_BUCKETS)).cast("int"))
-        buckets = sorted(r["bucket"] for r in update.select("bucket").distinct().collect())
-        if not buckets:
-            return
-        schema = update.schema
-        stored = layers.read_table(spark, path, schema, "parquet").where(F.col("bucket").isin(*buckets))
-        merged = latest_version(
-            stored.unionByName(update).select("bucket", *[c for c in update.columns if c != "bucket"]),
-            key=["bucket", "loan_id"],
-            order="snapshot_date",
-        )
-        layers.overwrite_partitions(merged, path, ["bucket"], [{"bucket": b} for b in buckets], "parquet")
+        # The changed loans are read twice (touched buckets, then the upsert).
+        update.persist()
+        try:
+            _upsert_latest(spark, update, path)
+        finally:
+            update.unpersist()
 
     return (
         changed.writeStream.outputMode("update")
@@ -165,6 +165,20 @@ def stream_latest_loan_state(stream: DataFrame, path: str, checkpoint: str) -> S
     )
 
 
+def _upsert_latest(spark: SparkSession, update: DataFrame, path: str) -> None:
+    """Replace the touched buckets of the latest-state table with merged rows."""
+    buckets = sorted(r["bucket"] for r in update.select("bucket").distinct().collect())
+    if not buckets:
+        return
+    stored = layers.read_table(spark, path, update.schema, "parquet").where(F.col("bucket").isin(*buckets))
+    merged = latest_version(
+        stored.unionByName(update).select("bucket", *[c for c in update.columns if c != "bucket"]),
+        key=["bucket", "loan_id"],
+        order="snapshot_date",
+    )
+    layers.overwrite_partitions(merged, path, ["bucket"], [{"bucket": b} for b in buckets], "parquet")
+
+
 def read_latest_state(spark: SparkSession, path: str) -> DataFrame:
     """The latest-state table in the columns of ``latest_loan_state``."""
     frame = spark.read.parquet(path)
