@@ -248,24 +248,31 @@ def read_bronze(spark: SparkSession, root: str, dates=None) -> DataFrame:
 # ---------------------------------------------------------------- silver ----
 
 def write_silver(rows: DataFrame, root: str, dates) -> PartitionWrite:
-    """Replace the silver partitions of ``dates`` with silver rows, as Parquet."""
+    """Replace the silver partitions of ``dates`` with silver rows, as Parquet.
+
+    Columns beyond the silver ones (extra source columns) are stored too,
+    after the silver columns.
+    """
     days = sorted({as_date(d) for d in dates})
+    extras = [c for c in rows.columns if c not in SILVER_COLUMNS]
     return overwrite_partitions(
-        rows.select(*SILVER_COLUMNS), root, ["snapshot_date"], [{"snapshot_date": d} for d in days], "parquet"
+        rows.select(*SILVER_COLUMNS, *extras), root, ["snapshot_date"], [{"snapshot_date": d} for d in days], "parquet"
     )
 
 
-def read_silver(spark: SparkSession, root: str, dates=None) -> DataFrame:
+def read_silver(spark: SparkSession, root: str, dates=None, extra: T.StructType | None = None) -> DataFrame:
     """Silver partitions with the silver schema, columns in silver order.
 
     With ``dates`` only those partitions are read (partition pruning). A
-    store without rows reads as an empty table.
+    store without rows reads as an empty table. Extra stored columns are
+    read only when named in ``extra``; they follow the silver columns.
     """
-    frame = read_table(spark, root, SILVER_SCHEMA, "parquet")
+    schema = SILVER_SCHEMA if extra is None else T.StructType(list(SILVER_SCHEMA.fields) + list(extra.fields))
+    frame = read_table(spark, root, schema, "parquet")
     if dates is not None:
         days = sorted({as_date(d) for d in dates})
         frame = frame.where(F.col("snapshot_date").isin(*[F.lit(d) for d in days]) if days else F.lit(False))
-    return frame.select(*SILVER_COLUMNS)
+    return frame.select(*SILVER_COLUMNS, *(extra.fieldNames() if extra is not None else []))
 
 
 # ------------------------------------------------------------------ gold ----

@@ -138,3 +138,15 @@ def test_raising_threshold_never_adds_bad(spark, tiny):
     both = with_dpd_flag(low, 60, "high")
     assert both.where((F.col("high") == 1) & (F.col("low") == 0)).count() == 0
     assert both.where(F.col("low") == 1).count() >= both.where(F.col("high") == 1).count()
+
+
+def test_matured_cohort_is_strictly_before_cutoff(spark):
+    from loanbook.operators.analysis import matured_cohort_filter
+
+    rows = [
+        raw_row(loan_id="december", loan_start_date="2023-12-01"),
+        raw_row(loan_id="january", loan_start_date="2024-01-01"),
+        raw_row(loan_id="unreadable", loan_start_date="1/3/2023"),
+    ]
+    kept = {r["loan_id"] for r in matured_cohort_filter(silver_rows(raw_frame(spark, rows))).collect()}
+    assert kept == {"december"}

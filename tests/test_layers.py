@@ -66,6 +66,7 @@ def test_empty_date_clears_partition(spark, scratch_dir):
     build_silver(spark, mart, [FEB.date()])
     build_gold(spark, mart, [FEB.date()], 30, 6)
     assert layers.read_bronze_date(spark, mart.bronze, FEB.date()).count() == 0
+    assert layers.read_bronze(spark, mart.bronze).count() == 5
     assert layers.read_silver(spark, mart.silver, [FEB.date()]).count() == 0
     assert layers.read_gold(spark, mart.gold, [FEB.date()]).count() == 0
     assert layers.read_gold(spark, mart.gold, [JAN.date()]).count() == 5
@@ -131,3 +132,18 @@ def test_writes_without_adaptive_execution(spark, scratch_dir):
         assert layers.read_bronze(spark, scratch_dir).count() == 6
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_extra_source_column_reaches_silver_not_gold(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    mart = Datamart(scratch_dir)
+    ledger = raw_frame(spark, [raw_row(snapshot_date=JAN)]).withColumn("branch", F.lit("north"))
+    land_bronze(ledger, mart, [JAN.date()])
+    build_silver(spark, mart, [JAN.date()])
+    build_gold(spark, mart, [JAN.date()], 30, 6)
+    extra = T.StructType([T.StructField("branch", T.StringType())])
+    silver = layers.read_silver(spark, mart.silver, [JAN.date()], extra=extra)
+    assert silver.columns[-1] == "branch" and silver.first()["branch"] == "north"
+    assert len(layers.read_silver(spark, mart.silver).columns) == 16
+    assert "branch" not in layers.read_gold(spark, mart.gold).columns
