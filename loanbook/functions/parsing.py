@@ -56,8 +56,8 @@ def parse_loan_start_date(c: Column) -> Column:
 
 
 def observation_date(c: Column) -> Column:
-    """Date of a snapshot timestamp, any time of day dropped."""
-    return c.cast("date")
+    """Date of a snapshot timestamp, any time of day dropped; unreadable text is NULL."""
+    return c.try_cast("date")
 
 
 def is_midnight(c: Column) -> Column:

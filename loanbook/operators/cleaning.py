@@ -51,7 +51,7 @@ def _typed(name: str, c: Column, target: T.DataType) -> Column:
     if name == "snapshot_date":
         return observation_date(c) if not isinstance(target, T.StringType) else c
     if name == "extracted_at":
-        return c.cast("timestamp_ntz")
+        return c.try_cast("timestamp_ntz")
     if isinstance(target, T.IntegerType):
         return parse_integer(c.cast("string"))
     if isinstance(target, T.FloatType):

@@ -108,9 +108,9 @@ def late_row_report(raw: DataFrame, lag_days: int = 3) -> DataFrame:
     ``lag_days`` days; the lag is reported in days as a double.
     """
     monthly = raw.where(is_month_start(F.col("snapshot_date")))
-    lag_micros = F.unix_micros(F.col("extracted_at").cast("timestamp")) - F.unix_micros(
-        F.col("snapshot_date").cast("timestamp")
-    )
+    # Differences of the zone-free timestamps themselves, so no session time
+    # zone (or its daylight-saving shifts) enters the lag.
+    lag_micros = F.timestamp_diff("MICROSECOND", F.col("snapshot_date"), F.col("extracted_at"))
     deadline = F.col("snapshot_date") + F.make_interval(days=F.lit(lag_days))
     return monthly.groupBy(F.col("snapshot_date").cast("date").alias("snapshot_date")).agg(
         F.count(F.lit(1)).alias("rows"),

@@ -111,3 +111,16 @@ def test_run_requests_resolve(spark):
         (7, None, "rejected", "30dpd_6mob"),
         (8, None, "rejected", "30dpd_6mob"),
     ]
+
+
+def test_late_rows_ignore_session_time_zone(spark):
+    from loanbook.operators.quality import late_row_report
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [raw_row(snapshot_date=dt.datetime(2024, 3, 1), extracted_at=dt.datetime(2024, 4, 2, 6, 0))]
+        report = late_row_report(raw_frame(spark, rows)).first()
+        assert report["max_lag_days"] == 32.25 and report["late_rows"] == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
