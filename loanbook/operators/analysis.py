@@ -103,14 +103,17 @@ def snapshot_row_counts(rows: DataFrame, spine: DataFrame) -> DataFrame:
     """Rows per calendar date (0 for an empty date) and one total row.
 
     ``rows`` carries a ``DATE`` column ``snapshot_date``; ``spine`` lists the
-    dates to report. The total row has a NULL date and sums the listed
-    dates. The spine is a calendar of months, so it is broadcast.
+    dates to report. Rows on other dates are dropped by a semi join with the
+    spine (a calendar, so it is broadcast). Every spine date contributes a
+    zero, so empty dates appear, and one ``rollup`` yields the per-date
+    counts and, with a NULL date, their total: one aggregate, no outer join.
     """
-    counts = rows.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows"))
-    per_date = F.broadcast(spine.select("snapshot_date").distinct()).join(counts, "snapshot_date", "left")
-    per_date = per_date.select("snapshot_date", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
-    total = per_date.agg(F.lit(None).cast("date").alias("snapshot_date"), F.sum("rows").cast("bigint").alias("rows"))
-    return per_date.unionByName(total)
+    dates = F.broadcast(spine.select("snapshot_date").distinct())
+    observed = rows.select("snapshot_date").join(dates, "snapshot_date", "left_semi")
+    ones = observed.select("snapshot_date", F.lit(1).cast("bigint").alias("n"))
+    zeros = dates.select("snapshot_date", F.lit(0).cast("bigint").alias("n"))
+    counts = ones.unionByName(zeros).rollup("snapshot_date").agg(F.sum("n").cast("bigint").alias("rows"))
+    return counts.select("snapshot_date", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
 def label_class_balance(labels: DataFrame) -> DataFrame:
