@@ -2,16 +2,22 @@
 
 Each layer is one job over all months of the range, so the ledger is
 scanned once, silver reads bronze once and gold reads silver once, however
-many months the range holds. A restart with the same inputs
-resumes after the last layer that finished: each finished layer leaves a
-progress record, and a layer that stopped part way is rewritten whole, which
-is safe because every layer write replaces its partitions.
+many months the range holds.
+
+Each run is an attempt with its own id. Every finished layer leaves a
+progress record, and a finished run leaves a final ``complete`` record. A
+restart with the same inputs resumes the latest attempt if it did not
+complete, skipping its finished layers; a layer that stopped part way is
+rewritten whole, which is safe because every layer write replaces its
+partitions. After a completed run, running again starts a new attempt and
+rewrites every layer, so rows exported since are picked up.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +32,12 @@ from loanbook.sources.frames import literal_frame
 from loanbook.workspace import path_exists
 
 LAYERS = ("bronze", "silver", "gold")
+COMPLETE = "complete"
 
 _PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("run_key", T.StringType()),
+        T.StructField("attempt", T.StringType()),
         T.StructField("layer", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("finished_at", T.TimestampNTZType()),
@@ -42,6 +50,7 @@ class BackfillRun:
     """What a backfill did: its dates and the rows written per layer."""
 
     dates: list[dt.date]
+    attempt: str = ""
     rows: dict[str, int] = field(default_factory=dict)
     skipped: list[str] = field(default_factory=list)
 
@@ -52,20 +61,30 @@ def run_key(dates, dpd: int, mob: int, source: str = "") -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:32]
 
 
-def finished_layers(spark: SparkSession, mart: Datamart, key: str) -> set[str]:
-    """Layers a backfill with this key has already finished in this datamart."""
-    if not path_exists(spark, mart.path("_progress")):
-        return set()
-    records = spark.read.schema(_PROGRESS_SCHEMA).parquet(mart.path("_progress"))
-    return {r["layer"] for r in records.where(F.col("run_key") == key).select("layer").distinct().collect()}
-
+def resume_point(spark: SparkSession, mart: Datamart, key: str) -> tuple[str, set[str]]:
+    """The attempt to continue and its finished layers, or a new attempt.
 
-def record_layer(spark: SparkSession, mart: Datamart, key: str, layer: str, rows: int) -> None:
-    """Append the progress record of a finished layer."""
+    The latest attempt with this key is resumed unless it completed.
+    """
+    fresh = (uuid.uuid4().hex, set())
+    if not path_exists(spark, mart.path("_progress")):
+        return fresh
+    records = spark.read.schema(_PROGRESS_SCHEMA).parquet(mart.path("_progress")).where(F.col("run_key") == key)
+    latest = records.groupBy("attempt").agg(F.max("finished_at").alias("at")).orderBy(F.col("at").desc()).first()
+    if latest is None:
+        return fresh
+    layers_done = {r["layer"] for r in records.where(F.col("attempt") == latest["attempt"]).select("layer").collect()}
+    if COMPLETE in layers_done:
+        return fresh
+    return latest["attempt"], layers_done
+
+
+def record_layer(spark: SparkSession, mart: Datamart, key: str, attempt: str, layer: str, rows: int) -> None:
+    """Append the progress record of a finished layer (or of the whole run)."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    literal_frame(spark, [(key, layer, int(rows), now)], _PROGRESS_SCHEMA).write.mode(
-        "append"
-    ).parquet(mart.path("_progress"))
+    literal_frame(spark, [(key, attempt, layer, int(rows), now)], _PROGRESS_SCHEMA).write.mode("append").parquet(
+        mart.path("_progress")
+    )
 
 
 def backfill_layers(
@@ -81,13 +100,14 @@ def backfill_layers(
 ) -> BackfillRun:
     """Write bronze, silver and gold for ``dates``, one job per layer.
 
-    With ``resume`` a layer already finished by a run with the same inputs
-    is skipped. Partitions of dates outside ``dates`` are never touched.
+    With ``resume`` an unfinished attempt with the same inputs is continued
+    and its finished layers are skipped. Partitions of dates outside
+    ``dates`` are never touched.
     """
     days = sorted(set(dates))
     key = run_key(days, dpd, mob, source)
-    done = finished_layers(spark, mart, key) if resume else set()
-    run = BackfillRun(days)
+    attempt, done = resume_point(spark, mart, key) if resume else (uuid.uuid4().hex, set())
+    run = BackfillRun(days, attempt)
     steps = {
         "bronze": lambda: land_bronze(ledger, mart, days),
         "silver": lambda: build_silver(spark, mart, days),
@@ -101,7 +121,8 @@ def backfill_layers(
             continue
         written = steps[layer]() if days else None
         run.rows[layer] = written.rows if written else 0
-        record_layer(spark, mart, key, layer, run.rows[layer])
+        record_layer(spark, mart, key, attempt, layer, run.rows[layer])
+    record_layer(spark, mart, key, attempt, COMPLETE, sum(run.rows.values()))
     return run
 
 

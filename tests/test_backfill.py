@@ -52,10 +52,10 @@ def test_restart_after_stop_matches_uninterrupted(spark, tiny, scratch_dir):
     clean = monthly_backfill(spark, ledger, Datamart(f"{scratch_dir}/clean"), START, END)
     stopped = Datamart(f"{scratch_dir}/stopped")
     written = land_bronze(ledger, stopped, days)
-    record_layer(spark, stopped, run_key(days, 30, 6), "bronze", written.rows)
+    record_layer(spark, stopped, run_key(days, 30, 6), "stopped-attempt", "bronze", written.rows)
     build_silver(spark, stopped, days[:2])
     run = backfill_layers(spark, ledger, stopped, days)
-    assert run.skipped == ["bronze"]
+    assert run.skipped == ["bronze"] and run.attempt == "stopped-attempt"
     assert _same(layers.read_gold(spark, stopped.gold), clean)
     assert _same(layers.read_silver(spark, stopped.silver), layers.read_silver(spark, f"{scratch_dir}/clean/silver"))
 
@@ -123,3 +123,16 @@ def test_incremental_refresh_touches_only_late_dates(spark, tiny, scratch_dir):
     assert sorted(layers.read_silver(spark, mart.silver, [dt.date(2022, 1, 1)]).collect()) == sorted(untouched)
     # A second run resumes from the recorded watermark: nothing is newer.
     assert incremental_snapshot_refresh(spark, ledger, mart, mark).count() == 0
+
+
+def test_completed_run_is_rerun_in_full(spark, tiny, scratch_dir):
+    ledger = read_ledger_table(spark, tiny)
+    mart = Datamart(scratch_dir)
+    days = month_starts(START, END)
+    first = backfill_layers(spark, ledger, mart, days)
+    assert first.skipped == []
+    # New exports arrive for the same range: a rerun must pick them up.
+    fewer = ledger.where(F.col("loan_id") != F.lit("LN000000000027"))
+    second = backfill_layers(spark, fewer, mart, days)
+    assert second.skipped == [] and second.attempt != first.attempt
+    assert _same(layers.read_gold(spark, mart.gold), monthly_backfill(spark, fewer, Datamart(f"{scratch_dir}/fresh"), START, END))
