@@ -247,7 +247,7 @@ def top_customer_exposure(rollup: DataFrame, n: int = 10) -> DataFrame:
         "rank",
         F.row_number().over(Window.orderBy(F.col("balance").desc(), F.col("Customer_ID").asc())),
     )
-    return ranked.select(F.col("rank").cast("int"), "Customer_ID", "loans", "balance")
+    return ranked.select(F.col("rank").cast("int"), "Customer_ID", "loans", "balance").orderBy("rank")
 
 
 def table_preview(labels: DataFrame, n: int = 20) -> DataFrame:
