@@ -454,3 +454,8 @@ def label_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrears_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolio arrears rolled forward month by month over the default range."""
     return restatement.arrears_roll_forward(current_rows(spark, data_dir), DEFAULT_START, DEFAULT_END)
+
+
+def vintage_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll-rate matrix per origination month over the default range."""
+    return restatement.vintage_roll_rates(current_rows(spark, data_dir), DEFAULT_START, DEFAULT_END)

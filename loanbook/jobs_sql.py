@@ -417,3 +417,16 @@ paired AS (
 SELECT snapshot_date, count(*) AS loans, sum(opening) AS opening_arrears, sum(due) AS due, sum(paid) AS paid,
        sum(closing) AS closing_arrears, sum(closing) - (sum(opening) + sum(due) - sum(paid)) AS unexplained
 FROM paired GROUP BY snapshot_date"""
+
+VINTAGE_ROLL_RATES = f"""WITH {CURRENT_CTES},
+monthly AS (SELECT loan_id, snapshot_date, CAST(date_trunc('month', loan_start_date) AS DATE) AS vintage,
+                   {_BUCKET} AS bucket
+            FROM current
+            WHERE day(snapshot_date) = 1 AND snapshot_date BETWEEN DATE '{DEFAULT_START}' AND DATE '{DEFAULT_END}'),
+pairs AS (SELECT t.vintage, f.bucket AS from_bucket, t.bucket AS to_bucket FROM monthly f JOIN monthly t
+          ON t.loan_id = f.loan_id AND t.snapshot_date = CAST(f.snapshot_date + INTERVAL 1 MONTH AS DATE)
+          WHERE t.vintage IS NOT NULL),
+counts AS (SELECT vintage, from_bucket, to_bucket, count(*) AS loans FROM pairs GROUP BY 1, 2, 3)
+SELECT vintage, from_bucket, to_bucket, loans,
+       loans / sum(loans) OVER (PARTITION BY vintage, from_bucket) AS share
+FROM counts"""

@@ -186,6 +186,28 @@ def roll_rate_matrix_of_buckets(buckets: DataFrame) -> DataFrame:
     return counts.withColumn("share", (F.col("loans") / F.sum("loans").over(leaving)).cast("double"))
 
 
+def vintage_roll_rates(current: DataFrame, start, end) -> DataFrame:
+    """The roll-rate matrix per origination month (vintage).
+
+    Transitions are paired as in ``roll_rate_matrix``; the vintage is the
+    first day of the month of the later row's ``loan_start_date`` (NULL
+    starts drop). ``share`` divides a transition's pairs by all pairs of
+    the same vintage leaving the same bucket.
+    """
+    monthly = monthly_current(current, start, end).select(
+        "loan_id",
+        "snapshot_date",
+        F.trunc("loan_start_date", "MM").alias("vintage"),
+        dpd_bucket(F.col("dpd")).alias("bucket"),
+    )
+    paired = _with_previous_month(monthly, ["bucket"]).where("_has_prev").where(F.col("vintage").isNotNull())
+    counts = paired.groupBy(
+        "vintage", F.col("prev_bucket").alias("from_bucket"), F.col("bucket").alias("to_bucket")
+    ).agg(F.count(F.lit(1)).alias("loans"))
+    leaving = Window.partitionBy("vintage", "from_bucket")
+    return counts.withColumn("share", (F.col("loans") / F.sum("loans").over(leaving)).cast("double"))
+
+
 def loans_per_bucket(current: DataFrame, date) -> DataFrame:
     """Loans per dpd bucket among current rows at one date."""
     day = current.where(F.col("snapshot_date") == F.lit(as_date(date)))

@@ -51,6 +51,7 @@ PURE = {
     "fill_numeric_nulls_job": sql.FILL_NUMERIC_NULLS,
     "label_stability": sql.LABEL_STABILITY,
     "arrears_roll_forward": sql.ARREARS_ROLL_FORWARD,
+    "vintage_roll_rates": sql.VINTAGE_ROLL_RATES,
 }
 
 # Jobs that write a fresh datamart and return what they stored.
@@ -81,7 +82,7 @@ ORDERED = {
 # keep another of the tied rows, which the jobs are free to choose.
 TIED_KEYS = {"latest_loan_state", "first_bad_mob", "cured_loans", "roll_rate_matrix",
              "customer_delinquency_rollup", "arrears_reconciliation", "ledger_restatement_merge",
-             "label_stability", "arrears_roll_forward"}
+             "label_stability", "arrears_roll_forward", "vintage_roll_rates"}
 
 
 @pytest.mark.parametrize("name", sorted(PURE))
