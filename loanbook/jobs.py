@@ -19,7 +19,7 @@ from loanbook.functions.delinquency import label_definition_tag as tag
 from loanbook.operators import analysis, quality, requests, restatement
 from loanbook.operators.cleaning import enforce_schema, fill_numeric_nulls, midnight_rows, snapshot_filter
 from loanbook.operators.forecast import roll_rate_forecast as project_buckets
-from loanbook.operators.labels import gold_rows, gold_rows_for_definitions, labelled_rows, with_dpd_flag
+from loanbook.operators.labels import gold_rows, labelled_rows, with_dpd_flag
 from loanbook.operators.labels import label_projection as project_labels
 from loanbook.operators.labels import mob_filter as keep_mob
 from loanbook.operators.silver import silver_rows
