@@ -11,7 +11,10 @@ EXPORTED = dt.datetime(2024, 1, 2, 8, 0, 0)
 
 
 def raw_row(**values) -> tuple:
-    """A raw ledger row: a one-month-old loan with sensible defaults, overridden by ``values``."""
+    """A raw ledger row: a one-month-old loan with sensible defaults, overridden by ``values``.
+
+    The keys and amounts are made up for the tests.
+    """
     row = {
         "loan_id": "LN000000000001",
         "Customer_ID": "CUS000000000001",

@@ -14,6 +14,7 @@ from loanbook.operators.silver import silver_rows
 from tests.rows import raw_frame, raw_row
 
 D = dt.date
+# Made-up edge rows, one per rule.
 # case: (snapshot, due, overdue, installments_missed, first_missed_date, dpd, label)
 EDGE_CASES = {
     "zero_over_zero": (D(2023, 1, 1), "0", "0", 0, None, 0, 0),

@@ -22,6 +22,8 @@ FEB = dt.datetime(2024, 2, 1)
 
 
 def _awkward_rows():
+    # Made-up rows with deliberately awkward text (quotes, commas, outer
+    # spaces, empty and very long keys) for the round-trip tests.
     return [
         raw_row(loan_id="LN1", Customer_ID=' has "quotes", commas ', snapshot_date=JAN),
         raw_row(loan_id="LN2 ", Customer_ID="", loan_start_date="", snapshot_date=JAN),

@@ -21,6 +21,7 @@ D = dt.date
 
 
 def test_quarantine_names_failing_columns(spark):
+    # Made-up rows with deliberately malformed values.
     rows = [
         raw_row(loan_id="ok"),
         raw_row(loan_id="empty_is_fine", due_amt="", loan_start_date="", tenure=None),
@@ -41,6 +42,7 @@ def test_quarantine_names_failing_columns(spark):
 
 def test_duplicate_audit_counts(spark):
     jan = dt.datetime(2024, 1, 1)
+    # Made-up repeated and conflicting rows.
     rows = [
         raw_row(loan_id="a", snapshot_date=jan),
         raw_row(loan_id="a", snapshot_date=jan),
@@ -56,6 +58,7 @@ def test_duplicate_audit_counts(spark):
 
 
 def test_customer_keys_byte_for_byte(spark):
+    # Made-up borrower keys spelled in several ways.
     rows = [
         raw_row(loan_id="a", Customer_ID="CUS1"),
         raw_row(loan_id="a", Customer_ID=" cus1 "),
