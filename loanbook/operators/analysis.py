@@ -112,8 +112,17 @@ def snapshot_row_counts(rows: DataFrame, spine: DataFrame) -> DataFrame:
     observed = rows.select("snapshot_date").join(dates, "snapshot_date", "left_semi")
     ones = observed.select("snapshot_date", F.lit(1).cast("bigint").alias("n"))
     zeros = dates.select("snapshot_date", F.lit(0).cast("bigint").alias("n"))
-    counts = ones.unionByName(zeros).rollup("snapshot_date").agg(F.sum("n").cast("bigint").alias("rows"))
-    return counts.select("snapshot_date", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+    # One seed row guarantees the total even for an empty calendar; its own
+    # per-date group (a NULL date at the detail level) is dropped below.
+    seed = rows.sparkSession.range(1).select(F.lit(None).cast("date").alias("snapshot_date"), F.lit(0).cast("bigint").alias("n"))
+    counts = (
+        ones.unionByName(zeros)
+        .unionByName(seed)
+        .rollup("snapshot_date")
+        .agg(F.sum("n").cast("bigint").alias("rows"), F.grouping_id().alias("_level"))
+    )
+    kept = counts.where((F.col("_level") == 1) | F.col("snapshot_date").isNotNull())
+    return kept.select("snapshot_date", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
 def label_class_balance(labels: DataFrame) -> DataFrame:

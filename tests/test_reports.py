@@ -159,3 +159,14 @@ def test_roll_rate_forecast_against_matrix_powers(spark, small):
         for b, i in index.items():
             assert got[(h, b)] == pytest.approx(v[i], rel=1e-9, abs=1e-9)
         assert sum(got[(h, b)] for b in DPD_BUCKETS) == pytest.approx(sum(start.values()))
+
+
+def test_row_counts_fill_empty_months_and_total(spark, tiny):
+    import datetime as dt
+
+    got = {r[0]: r[1] for r in jobs.snapshot_row_counts(spark, tiny, start="2025-11-15", end="2026-02-01").collect()}
+    assert set(got) == {dt.date(2025, 11, 1), dt.date(2025, 12, 1), dt.date(2026, 1, 1), dt.date(2026, 2, 1), None}
+    assert got[dt.date(2025, 11, 1)] > 0 and got[dt.date(2026, 1, 1)] == 0 and got[dt.date(2026, 2, 1)] == 0
+    assert got[None] == sum(v for k, v in got.items() if k is not None)
+    empty = {r[0]: r[1] for r in jobs.snapshot_row_counts(spark, tiny, start="2023-05-01", end="2023-03-15").collect()}
+    assert empty == {None: 0}
