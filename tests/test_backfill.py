@@ -136,3 +136,10 @@ def test_completed_run_is_rerun_in_full(spark, tiny, scratch_dir):
     second = backfill_layers(spark, fewer, mart, days)
     assert second.skipped == [] and second.attempt != first.attempt
     assert _same(layers.read_gold(spark, mart.gold), monthly_backfill(spark, fewer, Datamart(f"{scratch_dir}/fresh"), START, END))
+
+
+def test_empty_range_writes_nothing_and_reads_empty(spark, tiny, scratch_dir):
+    ledger = read_ledger_table(spark, tiny)
+    labels = monthly_backfill(spark, ledger, Datamart(scratch_dir), "2023-05-01", "2023-03-15")
+    assert labels.count() == 0
+    assert labels.columns == ["loan_id", "Customer_ID", "label", "label_def", "snapshot_date"]
