@@ -441,7 +441,7 @@ def incremental_snapshot_refresh(spark: SparkSession, data_dir: str, watermark=D
 def ledger_restatement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the ledger into a keyed current-version table and read it back."""
     root = _mart(spark, "current").path("current")
-    refresh.merge_into_current(spark, _ledger(spark, data_dir), root)
+    refresh.merge_into_current(spark, _scanned(spark, data_dir), root)
     return refresh.read_current(spark, root)
 
 
