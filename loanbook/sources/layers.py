@@ -6,9 +6,10 @@ definition). Writers replace exactly the partitions they are asked for:
 * rows go out in one bulk write with dynamic partition overwrite, so each
   partition that receives rows is swapped in whole and other partitions are
   never touched;
-* the write observes how many rows each requested partition received, and a
-  requested partition that received none is then overwritten with an empty
-  file, because dynamic overwrite alone would leave its old rows in place.
+* the write observes which requested partitions received rows (and how many
+  rows it wrote in all), and a requested partition that received none is
+  then overwritten with an empty file, because dynamic overwrite alone would
+  leave its old rows in place.
 
 Readers take an explicit schema, so a layer with no rows still reads as an
 empty table with all its columns.
