@@ -68,7 +68,7 @@ def land_bronze(ledger: DataFrame, mart: Datamart, dates) -> layers.PartitionWri
 
     One scan of the ledger keeps the rows observed exactly at midnight of
     the dates; their bronze partitions are replaced and a date without rows
-    is cleared. Returns the rows landed per date.
+    is cleared. Returns the rows landed and the dates that received rows.
     """
     days = _days(dates)
     return layers.write_bronze(snapshot_filter(ledger, days), mart.bronze, days)
