@@ -10,9 +10,10 @@ stop it restarts from the last committed batch:
   upserted in ``foreachBatch`` by merges that give the same table when a
   batch is replayed.
 
-``run_until_caught_up`` processes everything that has arrived and returns,
-which is how a scheduled job or a test drives a stream; a long-running
-service would start the same query with a processing-time trigger instead.
+By default a stream processes everything that has arrived and stops
+(``run_until_caught_up`` waits for that), which is how a scheduled job or a
+test drives it; a long-running service passes a trigger such as
+``{"processingTime": "1 minute"}`` instead.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ from loanbook.sources import layers
 from loanbook.sources.layers import BRONZE_FILE_COLUMNS
 from loanbook.sources.ledger import CSV_OPTIONS
 
+# How streams are triggered unless a caller says otherwise: process all that
+# has arrived, then stop (a scheduled run after each export).
+CATCH_UP = {"availableNow": True}
+
 # Partitions of the latest-state table: loans are spread over this many
 # hash buckets so that a batch only rewrites the buckets it touches.
 STATE_BUCKETS = 64
@@ -51,41 +56,45 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _start_files(frame: DataFrame, path: str, checkpoint: str, fmt: str, partition_by, options=None) -> StreamingQuery:
+def _start_files(
+    frame: DataFrame, path: str, checkpoint: str, fmt: str, partition_by, options=None, trigger=None
+) -> StreamingQuery:
     writer = (
         frame.writeStream.format(fmt)
         .outputMode("append")
         .options(**(options or {}))
         .option("checkpointLocation", checkpoint)
         .partitionBy(*partition_by)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or CATCH_UP))
     )
     return writer.start(path)
 
 
-def stream_bronze(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def stream_bronze(stream: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Append midnight rows to bronze partitions, values unchanged."""
     rows = stream.where(is_midnight(F.col("snapshot_date")))
     extras = [c for c in rows.columns if c not in RAW_LEDGER_SCHEMA.fieldNames()]
     content = rows.select(*BRONZE_FILE_COLUMNS, *extras, F.col("snapshot_date").cast("date").alias("snapshot_date"))
-    return _start_files(content, path, checkpoint, "csv", ["snapshot_date"], CSV_OPTIONS)
+    return _start_files(content, path, checkpoint, "csv", ["snapshot_date"], CSV_OPTIONS, trigger)
 
 
-def stream_silver(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def stream_silver(stream: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Append typed rows with delinquency measures to silver partitions."""
     rows = silver_rows(stream.where(is_midnight(F.col("snapshot_date"))))
-    return _start_files(rows.select(*SILVER_COLUMNS), path, checkpoint, "parquet", ["snapshot_date"])
+    return _start_files(rows.select(*SILVER_COLUMNS), path, checkpoint, "parquet", ["snapshot_date"], trigger=trigger)
 
 
 def stream_labels(
-    stream: DataFrame, path: str, checkpoint: str, dpd: int = DEFAULT_DPD, mob: int = DEFAULT_MOB
+    stream: DataFrame, path: str, checkpoint: str, dpd: int = DEFAULT_DPD, mob: int = DEFAULT_MOB, trigger=None
 ) -> StreamingQuery:
     """Append the labels of arriving rows at month on book ``mob``."""
     rows = gold_rows(silver_rows(stream.where(is_midnight(F.col("snapshot_date")))), dpd, mob)
-    return _start_files(rows.select(*GOLD_COLUMNS), path, checkpoint, "parquet", ["label_def", "snapshot_date"])
+    return _start_files(
+        rows.select(*GOLD_COLUMNS), path, checkpoint, "parquet", ["label_def", "snapshot_date"], trigger=trigger
+    )
 
 
-def stream_snapshot_counts(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def stream_snapshot_counts(stream: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Keep row counts per stored ``snapshot_date`` value, NULL included.
 
     There is no watermark: a late row for an old date updates that date's
@@ -102,12 +111,12 @@ def stream_snapshot_counts(stream: DataFrame, path: str, checkpoint: str) -> Str
         counts.writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or CATCH_UP))
         .start()
     )
 
 
-def stream_restatement_merge(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def stream_restatement_merge(stream: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Upsert each batch into the keyed current-version table at ``path``."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -121,7 +130,7 @@ def stream_restatement_merge(stream: DataFrame, path: str, checkpoint: str) -> S
     return (
         stream.writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or CATCH_UP))
         .start()
     )
 
@@ -134,7 +143,7 @@ def _latest_key(frame: DataFrame) -> F.Column:
     return F.struct("snapshot_date", "extracted_at", *_LATEST_FIELDS)
 
 
-def stream_latest_loan_state(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def stream_latest_loan_state(stream: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Maintain each loan's current row at its latest observation date.
 
     A streaming aggregate keeps, per loan, the greatest (date, export time,
@@ -160,7 +169,7 @@ def stream_latest_loan_state(stream: DataFrame, path: str, checkpoint: str) -> S
         changed.writeStream.outputMode("update")
         .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or CATCH_UP))
         .start()
     )
 
