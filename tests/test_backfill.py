@@ -143,3 +143,34 @@ def test_empty_range_writes_nothing_and_reads_empty(spark, tiny, scratch_dir):
     labels = monthly_backfill(spark, ledger, Datamart(scratch_dir), "2023-05-01", "2023-03-15")
     assert labels.count() == 0
     assert labels.columns == ["loan_id", "Customer_ID", "label", "label_def", "snapshot_date"]
+
+
+def test_validation_splits_rows_without_losing_any(spark, odd, scratch_dir):
+    from loanbook.plans.refresh import read_quarantine, read_validated, validate_ledger
+
+    ledger = read_ledger_table(spark, odd)
+    passed, quarantined = validate_ledger(spark, ledger, Datamart(scratch_dir))
+    good, bad = read_validated(spark, passed), read_quarantine(spark, quarantined)
+    assert good.count() + bad.count() == ledger.count()
+    assert _same(good.unionByName(bad.drop("bad_columns")), ledger)
+    assert bad.where(F.size("bad_columns") == 0).count() == 0
+
+
+def test_refresh_stopped_part_way_resumes_from_recorded_watermark(spark, tiny, scratch_dir):
+    from loanbook.functions.parsing import is_midnight
+    from loanbook.plans.refresh import recorded_watermark
+
+    ledger = read_ledger_table(spark, tiny)
+    mark = dt.datetime(2024, 6, 30)
+    clean = incremental_snapshot_refresh(spark, ledger, Datamart(f"{scratch_dir}/clean"), mark)
+    # A first attempt that stopped after landing bronze: same inputs, no
+    # recorded watermark yet.
+    stopped = Datamart(f"{scratch_dir}/stopped")
+    late = ledger.where((F.col("extracted_at") > F.lit(mark)) & is_midnight(F.col("snapshot_date")))
+    dates = sorted(r[0] for r in late.select(F.col("snapshot_date").cast("date")).distinct().collect())
+    backfill_layers(spark, ledger, stopped, dates, layers_to_run=("bronze",), source=f"refresh>{mark}")
+    assert recorded_watermark(spark, stopped) is None
+    resumed = incremental_snapshot_refresh(spark, ledger, stopped, mark)
+    assert _same(resumed, clean)
+    assert _same(layers.read_gold(spark, stopped.gold), layers.read_gold(spark, f"{scratch_dir}/clean/gold"))
+    assert recorded_watermark(spark, stopped) == recorded_watermark(spark, Datamart(f"{scratch_dir}/clean"))
