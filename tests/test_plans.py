@@ -66,3 +66,13 @@ def test_no_python_in_any_report_plan(spark, small):
     for name in names:
         plan = _plan(getattr(jobs, name)(spark, small))
         assert "Python" not in plan and "ArrowEval" not in plan, name
+
+
+def test_bronze_date_read_lists_only_its_partition(spark, tiny, scratch_dir):
+    mart = Datamart(scratch_dir)
+    days = [dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
+    land_bronze(read_ledger_table(spark, tiny), mart, days)
+    plan = _formatted(layers.read_bronze_date(spark, mart.bronze, days[0]))
+    locations = [line for line in plan.splitlines() if "Location:" in line]
+    assert locations and all("snapshot_date=2024-01-01" in line for line in locations)
+    assert not any("snapshot_date=2024-02-01" in line for line in locations)
