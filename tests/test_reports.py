@@ -170,3 +170,14 @@ def test_row_counts_fill_empty_months_and_total(spark, tiny):
     assert got[None] == sum(v for k, v in got.items() if k is not None)
     empty = {r[0]: r[1] for r in jobs.snapshot_row_counts(spark, tiny, start="2023-05-01", end="2023-03-15").collect()}
     assert empty == {None: 0}
+
+
+def test_single_pass_outcome_cross_equals_two_table_version(spark, odd):
+    from loanbook.operators import analysis
+    from loanbook.operators.labels import gold_rows
+
+    silver = jobs.range_silver(spark, odd)
+    outcomes = analysis.final_installment_outcomes(analysis.matured_cohort_filter(silver))
+    two_tables = analysis.label_vs_final_outcome(gold_rows(silver, 30, 6), outcomes)
+    one_pass = analysis.label_vs_final_outcome_from_silver(silver)
+    assert sorted(two_tables.collect()) == sorted(one_pass.collect())
