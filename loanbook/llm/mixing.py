@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from loanbook.llm.common import WORD, saved, table
 
 ROWS_PER_SLICE = 2048
+#: Up to so many sources, a few MB, their bounds are sent to all tasks; more are joined by shuffling.
+BROADCAST_SOURCES = 50_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_repeats: int) -> DataFrame:
@@ -133,8 +135,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, m
     repeated rows are taken or left together, and an empty table gives an empty
     result. Any further columns pass through.
     """
-    bounds = mix_bounds(docs, weights, share, max_repeats)
+    bounds = saved(mix_bounds(docs, weights, share, max_repeats), "mix-bounds")
     per_source = bounds.select(F.col("source").alias("_source"), F.struct(*[c for c in bounds.columns if c != "source"]).alias("_bounds"))
+    if bounds.count() <= BROADCAST_SOURCES:
+        per_source = F.broadcast(per_source)  # texts then stay where they are
     key = shuffle_key(docs)
     copies = sum((F.coalesce(key <= F.col(f"_bounds.bound_{i}"), F.lit(False)).cast("int") for i in range(max_repeats)), F.lit(0))
     mix = F.struct(size_of("text"), F.col("_bounds.source_size"), F.col("_bounds.target"), copies.alias("copies"))
