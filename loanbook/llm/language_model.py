@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from loanbook.llm.common import ascii_lower, saved, table
 from loanbook.llm.language import held_out
 
-ORDER = 7  # bytes of the longest n-gram; at most 7, so that one fits a positive long
-RAREST = 1 / 150_000
+ORDER = 6  # bytes of the longest n-gram; at most 7, so that one fits a positive long
+RAREST = 1 / 100_000
 FREQUENT_WORD = 1 / 100_000
 STRETCH = 512
 STRETCHES_AT_ONCE = 4096
@@ -172,7 +172,7 @@ def compile_automaton(size: np.ndarray, key: np.ndarray, n: np.ndarray) -> Autom
         for context in np.unique(key[size == k] >> 8).tolist():
             states[(k, context)] = len(states)
     step = np.zeros((len(states), len(seen) + 1), np.int32)
-    chance = np.full((len(states), len(seen) + 1), 1 / 256)
+    chance = np.full((len(states), len(seen) + 1), 1 / 256, np.float32)
     for k in range(1, ORDER + 1):
         own = np.flatnonzero(size == k)
         own = own[np.argsort(key[own], kind="stable")]
@@ -191,7 +191,7 @@ def compile_automaton(size: np.ndarray, key: np.ndarray, n: np.ndarray) -> Autom
             if k < ORDER:
                 for c, longer in zip(to.tolist(), key[arcs].tolist()):
                     step[state, c] = states.get((k + 1, longer), step[state, c])
-    return Automaton(codes, step, np.log10(chance).astype(np.float32))
+    return Automaton(codes, step, np.log10(chance, out=chance))
 
 
 def text_scores(automaton: Automaton, joined: pa.Array) -> np.ndarray:

@@ -7,10 +7,11 @@ only be similar to some member of a group if enough of its tokens are in the
 group's union; only such groups are opened, and their members compared exactly.
 
 With all shingles in one global order, rare ones first, two similar documents
-share a token among the first few of each (the first n - ceil(t * n) + 1 of n).
-So the matrix holds only those, and a document qualifies for a group as soon as
-one of its own first tokens is in the union. That test loses no link; how well
-groups and order are chosen only decides how much there is to compare.
+share at least k tokens among the first n - ceil(t * n) + k of each one's n. So
+the matrix holds only those, with k a twentieth of n, and a document qualifies
+for a group if enough of its own first tokens are in the union. That test loses
+no link; how well groups and order are chosen only decides how much there is to
+compare.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ BANDS, HASHES_PER_BAND = 8, 3
 FREQUENT_SHINGLES = 200_000
 MEMBERS_PER_BLOCK = 2048
 QUERIES_PER_SLICE = 4096
-SHINGLES_PER_TASK = 2_000_000
+#: Up to so many rows of a few numbers are sent to all tasks, so that texts stay in place.
+BROADCAST_ROWS = 200_000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -65,6 +67,11 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[new], np.bincount(owner[new], minlength=len(counts))
 
 
+def small(frame: DataFrame) -> DataFrame:
+    """``frame`` with the hint to send it to all tasks if it has few rows."""
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+
+
 def document_key(docs: DataFrame):
     """Rows with equal doc_id and text share a key and are treated alike."""
     return F.xxhash64(docs["doc_id"], docs["text"]).alias("doc_key")
@@ -110,7 +117,7 @@ def sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 if len(values):
                     place = np.searchsorted(values, shingles).clip(0, len(values) - 1)
                     order = np.where(values[place] == shingles, np.uint64(1 << 63) + ranks[place], order)
-                taken = n - (percent * n + 99) // 100 + 1
+                taken = np.minimum(n, n - (percent * n + 99) // 100 + (n + 19) // 20)
                 parts = [shingles[s : s + m][np.argpartition(order[s : s + m], k - 1)[:k]] for s, m, k in zip(starts.tolist(), n[full].tolist(), taken[full].tolist())]
                 lists = lambda m: pa.FixedSizeListArray.from_arrays(pa.array(m.view(np.int64).reshape(-1)), m.shape[1]).cast(pa.list_(pa.int64()))
                 edges = np.concatenate([[0], np.cumsum(np.where(n > 0, taken, 0))])
@@ -123,30 +130,34 @@ def sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def grouped(distinct: DataFrame) -> DataFrame:
-    """``distinct`` (doc_key, bands, ...) with the ``block`` of its group it belongs to.
+    """The ``block`` of its group that each row of ``distinct`` (row, bands) belongs to.
 
     Documents that share a band come together, and so do those they share others
     with. A large group has several blocks of bounded size."""
-    keyed = distinct.select("doc_key", F.posexplode("bands").alias("band", "value"), F.col("doc_key").alias("label"))
+    keyed = distinct.select("row", F.posexplode("bands").alias("band", "value"), F.col("row").alias("label"))
     for _ in range(2):
         least = keyed.groupBy("band", "value").agg(F.min("label").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-        labels = keyed.join(least, ["band", "value"]).groupBy("doc_key").agg(F.min("least").alias("least"))
-        keyed = saved(keyed.join(labels, "doc_key", "left").select("doc_key", "band", "value", F.coalesce("least", "label").alias("label")), "labels")
-    labels = keyed.where("band = 0").select("doc_key", "label")
+        labels = keyed.join(least, ["band", "value"]).groupBy("row").agg(F.min("least").alias("least"))
+        keyed = saved(keyed.join(labels, "row", "left").select("row", "band", "value", F.coalesce("least", "label").alias("label")), "labels")
+    labels = keyed.where("band = 0").select("row", "label")
     sizes = labels.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / MEMBERS_PER_BLOCK).alias("blocks"))
-    return labels.join(sizes, "label").select("doc_key", F.xxhash64("label", F.pmod(F.xxhash64("doc_key"), F.col("blocks"))).alias("block"), F.xxhash64("label").alias("group_id"), "blocks", "label")
+    part = F.xxhash64("label", F.pmod(F.xxhash64("row"), F.col("blocks")))
+    return labels.join(sizes, "label").select("row", F.when(F.col("blocks") == 1, F.col("label")).otherwise(part).alias("block"))
 
 
-def openings(distinct: DataFrame, groups: DataFrame) -> DataFrame:
-    """Which document has to be compared with which block: doc_key, block."""
-    tokens = distinct.select("doc_key", F.explode("first").alias("token")).join(groups.select("doc_key", "block"), "doc_key")
+def openings(distinct: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Which document has to be compared with which block: row, block."""
+    # A similar document has at least percent of n shingles, and shares a twentieth of the smaller set.
+    needed = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) / 20)
+    tokens = distinct.select("row", F.explode("first").alias("token")).join(groups, "row")
     same = Window.partitionBy("token")
     shared = tokens.withColumn("low", F.min("block").over(same)).withColumn("high", F.max("block").over(same))
-    shared = saved(shared.where("low < high").select("token", "doc_key", "block"), "shared-tokens")
+    shared = saved(shared.where("low < high").select("token", "row", "block"), "shared-tokens")
     unions = shared.select("token", F.col("block").alias("other")).distinct()
     # Either document of a link may open the other's group; the one in the higher block does.
-    across = shared.join(unions, "token").where("other < block").select("doc_key", F.col("other").alias("block")).distinct()
-    within = groups.groupBy("block").agg(F.count(F.lit(1)).alias("n")).where("n > 1").join(groups, "block").select("doc_key", "block")
+    overlaps = shared.join(unions, "token").where("other < block").groupBy("row", "other").agg(F.count(F.lit(1)).alias("n"))
+    across = overlaps.join(distinct.select("row", needed.alias("needed")), "row").where("n >= needed").select("row", F.col("other").alias("block"))
+    within = groups.groupBy("block").agg(F.count(F.lit(1)).alias("n")).where("n > 1").join(groups, "block").select("row", "block")
     return within.unionByName(across)
 
 
@@ -170,13 +181,14 @@ def linked(sets: dict[int, np.ndarray], members: list[int], queries: list[int],
     return found
 
 
-def similar_pairs(docs: DataFrame, opened: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+def similar_pairs(docs: DataFrame, distinct: DataFrame, opened: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
     """Links found in the opened blocks, as many as it takes to connect them: a, b."""
     slices = opened.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / QUERIES_PER_SLICE).alias("slices"))
-    asked = opened.join(slices, "block").select("doc_key", "block", F.pmod(F.xxhash64("doc_key"), F.col("slices")).alias("slice"), F.lit(True).alias("is_query"))
-    held = groups.join(slices, "block").select("doc_key", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"), F.lit(False).alias("is_query"))
-    sent = asked.unionByName(held).groupBy("doc_key", "block", "slice").agg(F.bool_or("is_query").alias("is_query"), F.bool_or(~F.col("is_query")).alias("is_member"))
-    sent = saved(sent.groupBy("doc_key").agg(F.collect_list(F.struct("block", "slice", "is_query", "is_member")).alias("places")), "openings")
+    asked = opened.join(slices, "block").select("row", "block", F.pmod(F.xxhash64("row"), F.col("slices")).alias("slice"), F.lit(True).alias("is_query"))
+    held = groups.join(slices, "block").select("row", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"), F.lit(False).alias("is_query"))
+    sent = asked.unionByName(held).groupBy("row", "block", "slice").agg(F.bool_or("is_query").alias("is_query"), F.bool_or(~F.col("is_query")).alias("is_member"))
+    places = F.collect_list(F.struct("row", "block", "slice", "is_query", "is_member")).alias("places")
+    sent = saved(sent.join(distinct.select("row", "doc_key"), "row").groupBy("doc_key").agg(places), "openings")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -187,15 +199,15 @@ def similar_pairs(docs: DataFrame, opened: DataFrame, groups: DataFrame, size: i
                 column = pa.array([shingles[e - m : e].tobytes() for e, m in zip(ends.tolist(), n.tolist())], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column("doc_key"), batch.column("places"), column], ["doc_key", "places", "shingles"])
 
-    needed = docs.select(document_key(docs), lowered(docs)).join(sent, "doc_key")
-    schema = "doc_key long, places array<struct<block: long, slice: long, is_query: boolean, is_member: boolean>>, shingles binary"
-    ready = needed.mapInArrow(with_sets, schema).select("doc_key", "shingles", F.explode("places").alias("p")).select("doc_key", "shingles", "p.*")
+    needed = docs.select(document_key(docs), lowered(docs)).join(small(sent), "doc_key")
+    schema = "doc_key long, places array<struct<row: long, block: long, slice: long, is_query: boolean, is_member: boolean>>, shingles binary"
+    ready = needed.mapInArrow(with_sets, schema).select("shingles", F.explode("places").alias("p")).select("shingles", "p.*")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         links: list[tuple[int, int]] = []
         for _, block in rows.groupby(["block", "slice"], sort=False):
-            sets = {k: np.frombuffer(s, np.uint64) for k, s in zip(block["doc_key"], block["shingles"])}
-            members, queries = (list(dict.fromkeys(block["doc_key"][block[c]])) for c in ("is_member", "is_query"))
+            sets = {k: np.frombuffer(s, np.uint64) for k, s in zip(block["row"], block["shingles"])}
+            members, queries = (list(dict.fromkeys(block["row"][block[c]])) for c in ("is_member", "is_query"))
             if members and queries:
                 links += spanning(linked(sets, members, queries, percent))
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
@@ -234,17 +246,24 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     doc_id and text; other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    all_docs = saved(sketches(docs, size, percent), "sketches").dropDuplicates(["doc_key"])
+    all_docs = saved(sketches(docs, size, percent).withColumn("row", F.monotonically_increasing_id()), "sketches")
     with_words = all_docs.where("n_shingles > 0")
-    distinct = saved(with_words.groupBy("same", "n_shingles").agg(F.min_by(F.struct("doc_key", "bands", "first"), "doc_key").alias("d")).select("same", "n_shingles", "d.*"), "distinct-sets")
+    # Copies are left out from here on; the set's first row stands for them.
+    sets = with_words.groupBy("same", "n_shingles").agg(F.min("row").alias("stands"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    copies = saved(with_words.select("row", "same", "n_shingles").join(sets, ["same", "n_shingles"]).where("row <> stands").select("row", "stands"), "copies")
+    distinct = with_words.join(small(copies), "row", "left_anti")
     groups = saved(grouped(distinct), "groups")
-    opened = saved(openings(distinct, groups), "opened")
-    links = saved(similar_pairs(docs, opened, groups, size, percent), "links")
-    roots = connected(links)
-    # From each distinct set to its class, and from there to all documents with that set.
-    classes = distinct.select("same", "n_shingles", "doc_key").join(roots, F.col("doc_key") == F.col("node"), "left").select("same", "n_shingles", F.coalesce("root", "doc_key").alias("class"))
-    placed = all_docs.select("doc_id", "doc_key", "n_shingles", "same").join(classes, ["same", "n_shingles"], "left")
-    placed = saved(placed.select("doc_id", "doc_key", "n_shingles", F.coalesce("class", "doc_key").alias("class")), "classes")
+    opened = saved(openings(distinct, groups, percent), "opened")
+    roots = connected(saved(similar_pairs(docs, distinct, opened, groups, size, percent), "links"))
+    placed = (
+        all_docs.select("doc_id", "doc_key", "n_shingles", "row")
+        .join(copies, "row", "left")
+        .withColumn("node", F.coalesce("stands", "row"))
+        .join(roots, "node", "left")
+        .select("doc_id", "doc_key", "n_shingles", F.coalesce("root", "node").alias("class"))
+        .dropDuplicates(["doc_key"])
+    )
+    placed = saved(placed, "classes")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")
     firsts = placed.groupBy("class").agg(F.min(order).alias("least"))
     return placed.join(firsts, "class").select("doc_id", "doc_key", "n_shingles", F.col("least.doc_id").alias("component_id"), (F.col("least.doc_key") == F.col("doc_key")).alias("is_first"))
