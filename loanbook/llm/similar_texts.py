@@ -31,7 +31,7 @@ from loanbook.llm.language_model import lowered, words_of
 DOCS_AT_ONCE = 1024
 BANDS, HASHES_PER_BAND = 8, 3
 #: Shingles known to be frequent come last in the order; so many are told to the tasks.
-FREQUENT_SHINGLES = 200_000
+FREQUENT_SHINGLES = 1_000_000
 MEMBERS_PER_BLOCK = 2048
 QUERIES_PER_SLICE = 4096
 #: Up to so many rows of a few numbers are sent to all tasks, so that texts stay in place.
@@ -82,9 +82,9 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 4 * DOCS_AT_ONCE):
-                shingles, n = np.unique(shingle_sets(whole.column("text").slice(at, 4 * DOCS_AT_ONCE), size)[0], return_counts=True)
-                often = n > 2
+            for at in range(0, whole.num_rows, 2 * DOCS_AT_ONCE):
+                shingles, n = np.unique(shingle_sets(whole.column("text").slice(at, 2 * DOCS_AT_ONCE), size)[0], return_counts=True)
+                often = n > 1
                 yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
 
     counted = docs.select(lowered(docs)).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
