@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.parsing import DATE_TEXT_PATTERN
 
-_DATE_TEXT = re.compile(DATE_TEXT_PATTERN)
+_DATE_TEXT = re.compile(DATE_TEXT_PATTERN.strip("^$"))  # as a whole: $ would allow a final line break
 
 
 def parse_date_argument(text: str) -> dt.date:
@@ -20,7 +20,7 @@ def parse_date_argument(text: str) -> dt.date:
     with or without leading zeros, naming a real calendar date; anything else
     raises ``ValueError`` before any job starts.
     """
-    if not isinstance(text, str) or not _DATE_TEXT.match(text):
+    if not isinstance(text, str) or not _DATE_TEXT.fullmatch(text):
         raise ValueError(f"malformed date {text!r}: expected yyyy-M-d")
     year, month, day = (int(p) for p in text.split("-"))
     try:
@@ -46,12 +46,13 @@ def month_starts(start, end) -> list[dt.date]:
     arithmetic of a job's arguments; it touches no table.
     """
     first, last = as_date(start).replace(day=1), as_date(end)
-    months = []
-    year, month = first.year, first.month
-    while dt.date(year, month, 1) <= last:
-        months.append(dt.date(year, month, 1))
-        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
-    return months
+    numbers = range(_month_number(first), _month_number(last) + 1)
+    return [dt.date(n // 12, n % 12 + 1, 1) for n in numbers]
+
+
+def _month_number(day: dt.date) -> int:
+    """Months since the beginning of year 0."""
+    return day.year * 12 + day.month - 1
 
 
 def month_sequence(start: Column, end: Column) -> Column:

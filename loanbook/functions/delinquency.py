@@ -10,6 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+MOST_MONTHS_BACK = 60_000_000
+
+
 def installments_missed(overdue: Column, due: Column) -> Column:
     """Arrears in installments, rounded up.
 
@@ -29,13 +32,12 @@ def first_missed_date(snapshot: Column, missed: Column) -> Column:
 
     ``add_months`` clamps the day to the end of a shorter month: 2023-03-31
     minus one month is 2023-02-28, while 2023-02-28 minus one is 2023-01-28.
-    NULL unless ``missed`` is positive. A count that would reach before year 1
-    also gives NULL: ``add_months`` raises on such values, and one absurd
-    ratio must not stop the job.
+    NULL unless ``missed`` is positive. Beyond ``MOST_MONTHS_BACK``, about five
+    million years, a date no longer fits its type and is NULL as well, since
+    ``add_months`` would raise and one absurd ratio must not stop the job.
     """
-    months_back_to_year_one = (F.year(snapshot) - 1) * 12 + F.month(snapshot) - 1
     return F.when(
-        (missed > 0) & (missed <= months_back_to_year_one),
+        (missed > 0) & (missed <= MOST_MONTHS_BACK),
         F.add_months(snapshot, -missed),
     )
 

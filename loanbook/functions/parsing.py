@@ -23,9 +23,15 @@ def _trimmed(c: Column) -> Column:
     return F.trim(c)
 
 
+def _plain(c: Column) -> Column:
+    """Trimmed text, NULL for Java's other spellings of numbers: ``12d``, ``12f``, ``0x1p3``."""
+    text = _trimmed(c)
+    return F.when(~text.rlike(r"(?i)[0-9.][df]$|0x"), text)
+
+
 def parse_decimal(c: Column) -> Column:
     """Trimmed text as a decimal number, NULL when it is not one."""
-    return _trimmed(c).try_cast(_DECIMAL)
+    return _plain(c).try_cast(_DECIMAL)
 
 
 def parse_integer(c: Column) -> Column:
@@ -34,12 +40,14 @@ def parse_integer(c: Column) -> Column:
     ``'6'`` and ``'6.0'`` give 6, ``'3.7'`` gives 3, ``'-3.7'`` gives -3; junk,
     empty text, ``'NaN'`` and values outside int range give NULL.
     """
-    return parse_decimal(c).try_cast("int")
+    text = _plain(c)
+    # Digits after the point are cut off as text, since a cast would round long ones up first.
+    return F.regexp_replace(text, r"^([+-]?[0-9]+)\.[0-9]*$", "$1").try_cast(_DECIMAL).try_cast("int")
 
 
 def parse_float(c: Column) -> Column:
     """Trimmed text as a 32-bit float; ``'NaN'`` stays NaN, ``'12,500.00'`` is NULL."""
-    return _trimmed(c).try_cast("float")
+    return _plain(c).try_cast("float")
 
 
 def parse_date_text(c: Column) -> Column:

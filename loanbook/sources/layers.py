@@ -225,6 +225,16 @@ def read_bronze_date(spark: SparkSession, root: str, date) -> DataFrame:
     return _restore_bronze(text, F.lit(day))
 
 
+def _bronze_header(spark: SparkSession, root: str) -> list[str]:
+    """The columns of the stored files, extra source columns included."""
+    try:
+        found = spark.read.options(**BRONZE_READ_OPTIONS).option("inferSchema", "false").csv(root).columns
+    except AnalysisException:  # nothing stored yet
+        return list(BRONZE_FILE_COLUMNS)
+    named = [c for c in found if c != "snapshot_date"]
+    return named if set(BRONZE_FILE_COLUMNS) - {"snapshot_date"} <= set(named) else list(BRONZE_FILE_COLUMNS)
+
+
 def read_bronze(spark: SparkSession, root: str, dates=None) -> DataFrame:
     """Bronze partitions as one table, optionally only those of ``dates``.
 
@@ -234,7 +244,7 @@ def read_bronze(spark: SparkSession, root: str, dates=None) -> DataFrame:
     """
     # Only the file columns are declared; the date comes from the partition
     # paths, which also works for folders written by a streaming file sink.
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in BRONZE_FILE_COLUMNS])
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in _bronze_header(spark, root)])
     options = dict(BRONZE_READ_OPTIONS, enforceSchema="false")
     text = read_table(spark, root, schema, "csv", options)
     if "snapshot_date" not in text.columns:

@@ -61,14 +61,14 @@ def read_ledger_table(
     return read_ledger(spark, f"{data_dir.rstrip('/')}/{name}.parquet", spread)
 
 
-def read_ledger_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_ledger_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The raw ledger from CSV with a header, every column bound by name.
 
     No type is inferred, so ``'007'`` keeps its zeros, ``'6.0'`` stays text
     and outer spaces stay. Only the two timestamps are typed. Columns the
     declaration does not name come along as text. A missing declared column
-    raises ``ValueError`` naming it. ``multiline`` reads quoted values that
-    span lines, at the price of one task per file.
+    raises ``ValueError`` naming it. Quoted values may span lines, at the
+    price of one task per file; turn ``multiline`` off for files without any.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
     text = reader.option("multiLine", str(multiline).lower()).csv(path)
