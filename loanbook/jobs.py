@@ -10,6 +10,7 @@ checkpoint folder and return what they stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from loanbook.operators.labels import label_projection as project_labels
 from loanbook.operators.labels import mob_filter as keep_mob
 from loanbook.operators.silver import silver_rows
 from loanbook.plans import refresh
-from loanbook.plans.backfill import backfill_layers, monthly_backfill as run_backfill
+from loanbook.plans.backfill import backfill_layers, incomplete_dates, monthly_backfill as run_backfill
+from loanbook.plans.backfill import backfill_row_counts as count_layers
 from loanbook.plans.stages import (
     Datamart,
     build_gold,
@@ -44,7 +46,9 @@ from loanbook.schema import (
 )
 from loanbook.sources import layers
 from loanbook.sources.ledger import read_ledger_table
-from loanbook.workspace import checkpoint_root, fresh_store
+from loanbook.workspace import fresh_store
+
+log = logging.getLogger(__name__)
 
 DEFAULT_ROLLUP_DATE = "2024-12-01"
 DEFAULT_WATERMARK = dt.datetime(2024, 6, 30)
@@ -55,36 +59,30 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger for jobs whose first step after the scan is a shuffle or a write."""
+    """The raw ledger of the folder."""
     return read_ledger_table(spark, data_dir)
 
 
-def _scanned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger for jobs that type or aggregate rows right after the scan.
-
-    A scan with fewer splits than cores is spread first, so the per-row work
-    runs on every core.
-    """
-    return read_ledger_table(spark, data_dir, spread=True)
-
-
 def _mart(spark: SparkSession, name: str) -> Datamart:
     return Datamart(fresh_store(spark, name))
 
 
 def range_silver(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Silver rows of every first-of-month date from ``start``'s month to ``end``."""
-    return silver_rows(snapshot_filter(_scanned(spark, data_dir), month_starts(start, end)))
+    return silver_rows(snapshot_filter(_ledger(spark, data_dir), month_starts(start, end)))
 
 
 def all_dates_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows of every date on which the ledger has midnight rows."""
-    return silver_rows(midnight_rows(_scanned(spark, data_dir)))
+    return silver_rows(midnight_rows(_ledger(spark, data_dir)))
+
 
+def current_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The current version of every (loan, midnight observation date).
 
-def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of every (loan, midnight observation date)."""
-    return restatement.current_versions(_scanned(spark, data_dir))
+    With ``columns`` only those and the key are read and merged.
+    """
+    return restatement.current_versions(_ledger(spark, data_dir), columns or None)
 
 
 def range_labels(spark: SparkSession, data_dir: str, dpd: int = DEFAULT_DPD, mob: int = DEFAULT_MOB) -> DataFrame:
@@ -96,17 +94,17 @@ def range_labels(spark: SparkSession, data_dir: str, dpd: int = DEFAULT_DPD, mob
 
 def snapshot_filter_job(spark: SparkSession, data_dir: str, dates=(DEFAULT_DATE,)) -> DataFrame:
     """Ledger rows observed exactly at midnight of the given dates."""
-    return snapshot_filter(_scanned(spark, data_dir), list(dates))
+    return snapshot_filter(_ledger(spark, data_dir), list(dates))
 
 
 def enforce_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger row with its declared types, before any zero fill."""
-    return enforce_schema(_scanned(spark, data_dir))
+    return enforce_schema(_ledger(spark, data_dir))
 
 
 def fill_numeric_nulls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ledger rows with NULL and NaN set to 0 in every numeric column."""
-    return fill_numeric_nulls(enforce_schema(_scanned(spark, data_dir)))
+    return fill_numeric_nulls(enforce_schema(_ledger(spark, data_dir)))
 
 
 # ------------------------------------------------- row derivations ----
@@ -166,7 +164,7 @@ def final_installment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_projection(spark: SparkSession, data_dir: str, date=DEFAULT_DATE) -> DataFrame:
     """The five label-store columns of one date's labelled rows."""
-    silver = silver_rows(snapshot_filter(_scanned(spark, data_dir), [date]))
+    silver = silver_rows(snapshot_filter(_ledger(spark, data_dir), [date]))
     return project_labels(labelled_rows(silver, DEFAULT_DPD, DEFAULT_MOB))
 
 
@@ -175,7 +173,7 @@ def label_projection(spark: SparkSession, data_dir: str, date=DEFAULT_DATE) -> D
 def snapshot_row_counts(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Ledger rows per month of the range (0 when empty) and their total."""
     days = month_starts(start, end)
-    rows = snapshot_filter(_scanned(spark, data_dir), days).select(F.col("snapshot_date").cast("date"))
+    rows = snapshot_filter(_ledger(spark, data_dir), days).select(F.col("snapshot_date").cast("date"))
     return analysis.snapshot_row_counts(rows, month_spine(spark, start, end))
 
 
@@ -221,7 +219,7 @@ def approx_dpd_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borrowers holding at least one percent of all ledger rows."""
-    return analysis.heavy_customers(_scanned(spark, data_dir))
+    return analysis.heavy_customers(_ledger(spark, data_dir))
 
 
 def label_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,39 +253,44 @@ def label_definition_sensitivity(spark: SparkSession, data_dir: str) -> DataFram
 
 def latest_loan_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's most recent current observation."""
-    return restatement.latest_loan_state(current_rows(spark, data_dir))
+    return restatement.latest_loan_state(current_rows(spark, data_dir, "mob", "dpd", "overdue_amt", "balance"))
 
 
 def first_bad_mob(spark: SparkSession, data_dir: str) -> DataFrame:
     """First month on book and date at which each loan reached 30 dpd."""
-    return restatement.first_bad_mob(current_rows(spark, data_dir))
+    return restatement.first_bad_mob(current_rows(spark, data_dir, "mob", "dpd"))
 
 
 def cured_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans that reached 30 dpd and later returned to no arrears."""
-    return restatement.cured_loans(current_rows(spark, data_dir))
+    return restatement.cured_loans(current_rows(spark, data_dir, "dpd"))
 
 
 def roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-month dpd bucket transitions over the default range."""
-    return restatement.roll_rate_matrix(current_rows(spark, data_dir), DEFAULT_START, DEFAULT_END)
+    return restatement.roll_rate_matrix(current_rows(spark, data_dir, "dpd"), DEFAULT_START, DEFAULT_END)
 
 
 def roll_rate_forecast(spark: SparkSession, data_dir: str, date=DEFAULT_ROLLUP_DATE, horizons: int = 12) -> DataFrame:
     """Bucket mix of the loans at ``date`` projected 1 to 12 months ahead."""
-    # The slim bucket table serves both the matrix and the start vector; it is
-    # checkpointed so that the current versions are computed once.
-    checkpoint_root(spark)
-    buckets = restatement.monthly_buckets(current_rows(spark, data_dir)).checkpoint(eager=True)
-    in_range = buckets.where(F.col("snapshot_date").between(F.lit(as_date(DEFAULT_START)), F.lit(as_date(DEFAULT_END))))
-    matrix = restatement.roll_rate_matrix_of_buckets(in_range)
-    start = restatement.loans_per_bucket(buckets, date)
-    return project_buckets(spark, start, matrix, horizons)
+    current = current_rows(spark, data_dir, "dpd")
+    matrix = restatement.roll_rate_matrix(current, DEFAULT_START, DEFAULT_END)
+    return project_buckets(restatement.loans_per_bucket(current, date), matrix, horizons)
+
+
+def cohort_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative share of each vintage's principal lost, by month on book."""
+    return restatement.cohort_loss_curves(current_rows(spark, data_dir, "loan_start_date", "loan_amt", "balance", "mob", "dpd"))
+
+
+def loss_provision_matrix(spark: SparkSession, data_dir: str, date=DEFAULT_ROLLUP_DATE) -> DataFrame:
+    """Loss provision per dpd bucket on one date."""
+    return restatement.loss_provision_matrix(current_rows(spark, data_dir, "balance", "dpd"), date)
 
 
 def customer_delinquency_rollup(spark: SparkSession, data_dir: str, date=DEFAULT_ROLLUP_DATE) -> DataFrame:
     """Per borrower on one date: loans, bad loans, worst dpd, balance."""
-    return restatement.customer_delinquency_rollup(current_rows(spark, data_dir), date)
+    return restatement.customer_delinquency_rollup(current_rows(spark, data_dir, "Customer_ID", "dpd", "balance"), date)
 
 
 def top_customer_exposure(spark: SparkSession, data_dir: str, date=DEFAULT_ROLLUP_DATE) -> DataFrame:
@@ -297,39 +300,39 @@ def top_customer_exposure(spark: SparkSession, data_dir: str, date=DEFAULT_ROLLU
 
 def arrears_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rows whose arrears do not follow from the previous month."""
-    return restatement.arrears_reconciliation(current_rows(spark, data_dir))
+    return restatement.arrears_reconciliation(current_rows(spark, data_dir, "due_amt", "paid_amt", "overdue_amt"))
 
 
 # ----------------------------------------------------- data quality ----
 
 def ledger_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, exact repeats and conflicting loans per stored observation date."""
-    return quality.ledger_duplicate_audit(_scanned(spark, data_dir))
+    return quality.ledger_duplicate_audit(_ledger(spark, data_dir))
 
 
 def loan_customer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans whose rows disagree on the borrower key."""
-    return quality.loan_customer_conflicts(_scanned(spark, data_dir))
+    return quality.loan_customer_conflicts(_ledger(spark, data_dir))
 
 
 def customer_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borrower keys spelled in several raw ways."""
-    return quality.customer_key_variants(_scanned(spark, data_dir))
+    return quality.customer_key_variants(_ledger(spark, data_dir))
 
 
 def loan_panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months missing inside each loan's monthly series."""
-    return restatement.loan_panel_gaps(_scanned(spark, data_dir))
+    return restatement.loan_panel_gaps(_ledger(spark, data_dir))
 
 
 def late_row_report(spark: SparkSession, data_dir: str, lag_days: int = 3) -> DataFrame:
     """Rows exported late per monthly observation date."""
-    return quality.late_row_report(_scanned(spark, data_dir), lag_days)
+    return quality.late_row_report(_ledger(spark, data_dir), lag_days)
 
 
 def ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the ledger and return the rows set aside, with failing columns."""
-    _, quarantined = refresh.validate_ledger(spark, _scanned(spark, data_dir), _mart(spark, "quarantine"))
+    _, quarantined = refresh.validate_ledger(spark, _ledger(spark, data_dir), _mart(spark, "quarantine"))
     return refresh.read_quarantine(spark, quarantined)
 
 
@@ -378,7 +381,7 @@ def parquet_snapshot_sink(spark: SparkSession, data_dir: str, date=DEFAULT_DATE)
     """Write one date's silver rows as its partition and read it back."""
     mart = _mart(spark, "silver-sink")
     day = as_date(date)
-    rows = silver_rows(snapshot_filter(_scanned(spark, data_dir), [day]))
+    rows = silver_rows(snapshot_filter(_ledger(spark, data_dir), [day]))
     layers.write_silver(rows, mart.silver, [day])
     return layers.read_silver(spark, mart.silver, [day])
 
@@ -428,6 +431,19 @@ def multi_definition_label_store(spark: SparkSession, data_dir: str) -> DataFram
     return layers.read_gold(spark, mart.gold)
 
 
+def backfill_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per month in the ledger and in each layer after a default backfill.
+
+    Months whose bronze or silver rows differ from the ledger's are logged.
+    """
+    ledger, mart, days = _ledger(spark, data_dir), _mart(spark, "row-counts"), month_starts(DEFAULT_START, DEFAULT_END)
+    backfill_layers(spark, ledger, mart, days)
+    counts = count_layers(spark, ledger, mart, days)
+    for row in incomplete_dates(counts).collect():
+        log.warning("%s is incomplete: %s", row["snapshot_date"], row)
+    return counts
+
+
 def one_date_ingest(spark: SparkSession, data_dir: str, text: str = DEFAULT_DATE) -> DataFrame:
     """Check a typed date and land it into bronze only."""
     return refresh.one_date_ingest(spark, _ledger(spark, data_dir), _mart(spark, "one-date"), text)
@@ -441,21 +457,21 @@ def incremental_snapshot_refresh(spark: SparkSession, data_dir: str, watermark=D
 def ledger_restatement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the ledger into a keyed current-version table and read it back."""
     root = _mart(spark, "current").path("current")
-    refresh.merge_into_current(spark, _scanned(spark, data_dir), root)
+    refresh.merge_into_current(spark, _ledger(spark, data_dir), root)
     return refresh.read_current(spark, root)
 
 
 def label_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How later exports change the month-6 labels of the default range."""
-    versions = restatement.first_and_current_versions(_scanned(spark, data_dir))
+    versions = restatement.first_and_current_versions(_ledger(spark, data_dir))
     return restatement.label_stability(versions, DEFAULT_START, DEFAULT_END, DEFAULT_DPD, DEFAULT_MOB)
 
 
 def arrears_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolio arrears rolled forward month by month over the default range."""
-    return restatement.arrears_roll_forward(current_rows(spark, data_dir), DEFAULT_START, DEFAULT_END)
+    return restatement.arrears_roll_forward(current_rows(spark, data_dir, "due_amt", "paid_amt", "overdue_amt"), DEFAULT_START, DEFAULT_END)
 
 
 def vintage_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll-rate matrix per origination month over the default range."""
-    return restatement.vintage_roll_rates(current_rows(spark, data_dir), DEFAULT_START, DEFAULT_END)
+    return restatement.vintage_roll_rates(current_rows(spark, data_dir, "loan_start_date", "dpd"), DEFAULT_START, DEFAULT_END)

@@ -430,3 +430,36 @@ counts AS (SELECT vintage, from_bucket, to_bucket, count(*) AS loans FROM pairs
 SELECT vintage, from_bucket, to_bucket, loans,
        loans / sum(loans) OVER (PARTITION BY vintage, from_bucket) AS share
 FROM counts"""
+
+COHORT_LOSS_CURVES = f"""WITH {CURRENT_CTES},
+loans AS (SELECT loan_id, CAST(date_trunc('month', min(loan_start_date)) AS DATE) AS vintage,
+                 CAST(max(loan_amt) AS DOUBLE) AS principal FROM current GROUP BY 1),
+totals AS (SELECT vintage, sum(principal) AS principal FROM loans WHERE vintage IS NOT NULL GROUP BY 1),
+lost AS (SELECT vintage, mob, CAST(balance AS DOUBLE) AS balance
+         FROM (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY snapshot_date) AS n FROM current WHERE dpd >= 90)
+         JOIN loans USING (loan_id) WHERE n = 1),
+grid AS (SELECT DISTINCT vintage, mob FROM current JOIN loans USING (loan_id) WHERE vintage IS NOT NULL),
+summed AS (SELECT g.vintage, g.mob, coalesce(sum(l.balance), 0) AS lost_balance
+           FROM grid g LEFT JOIN lost l ON l.vintage = g.vintage AND l.mob <= g.mob GROUP BY 1, 2)
+SELECT vintage, mob, principal, lost_balance, lost_balance / nullif(principal, 0) AS loss_share
+FROM summed JOIN totals USING (vintage)"""
+
+LOSS_PROVISION_MATRIX = f"""WITH {CURRENT_CTES},
+bucketed AS (SELECT *, {_BUCKET} AS bucket FROM current),
+bad AS (SELECT DISTINCT loan_id FROM current
+        WHERE dpd >= 90 AND snapshot_date BETWEEN DATE '2023-12-01' AND DATE '2024-12-01'),
+past AS (SELECT bucket, count(*) AS past_loans, count(bad.loan_id) / count(*) AS default_rate
+         FROM bucketed LEFT JOIN bad USING (loan_id) WHERE snapshot_date = DATE '2023-12-01' GROUP BY 1),
+now AS (SELECT bucket, count(*) AS loans, sum(CAST(balance AS DOUBLE)) AS balance
+        FROM bucketed WHERE snapshot_date = DATE '2024-12-01' GROUP BY 1)
+SELECT bucket, loans, balance, coalesce(past_loans, 0) AS past_loans, default_rate, balance * default_rate AS provision
+FROM now LEFT JOIN past USING (bucket)"""
+
+BACKFILL_ROW_COUNTS = f"""WITH months AS (
+  SELECT CAST(unnest(generate_series(DATE '{DEFAULT_START}', DATE '{DEFAULT_END}', INTERVAL 1 MONTH)) AS DATE) AS snapshot_date),
+held AS (SELECT CAST(snapshot_date AS DATE) AS snapshot_date, count(*) AS n,
+                count(*) FILTER (WHERE coalesce({_int('installment_num')}, 0) = 6) AS labels
+         FROM lms_loan_daily WHERE {_MIDNIGHT} GROUP BY 1)
+SELECT snapshot_date, CAST(coalesce(sum(n), 0) AS BIGINT) AS source_rows, CAST(coalesce(sum(n), 0) AS BIGINT) AS bronze_rows,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS silver_rows, CAST(coalesce(sum(labels), 0) AS BIGINT) AS label_rows
+FROM months LEFT JOIN held USING (snapshot_date) GROUP BY ROLLUP (snapshot_date)"""

@@ -2,52 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark.sql import types as T
-
 from loanbook.schema import DPD_BUCKETS
-from loanbook.sources.frames import literal_frame
-from loanbook.workspace import checkpoint_root
 
 
-def roll_rate_forecast(spark: SparkSession, start: DataFrame, matrix: DataFrame, horizons: int = 12) -> DataFrame:
+def roll_rate_forecast(start: DataFrame, matrix: DataFrame, horizons: int = 12) -> DataFrame:
     """Bucket mix after 1 to ``horizons`` months of applying the matrix.
 
     ``start`` holds loans per bucket; ``matrix`` the ``share`` of each
     ``(from_bucket, to_bucket)``. A bucket with no outgoing pairs keeps all
-    its mass. Both inputs have at most one row per bucket or bucket pair (six
-    buckets, 36 pairs), so they are broadcast; each step is a join and a
-    grouped sum, and the result has a row for every horizon and bucket.
-    Each step's vector is checkpointed to the session's checkpoint folder,
-    so the plan does not grow with the horizon.
+    its mass. Both have at most one row per bucket or bucket pair (six
+    buckets, 36 pairs), so one aggregate gathers them into one row, on which
+    array functions repeat the step. The result has a row for every horizon
+    and bucket.
     """
-    buckets = literal_frame(spark, [(b,) for b in DPD_BUCKETS], T.StructType([T.StructField("bucket", T.StringType())]))
-    leaving = matrix.select("from_bucket").distinct()
-    stay = (
-        buckets.join(leaving, buckets.bucket == leaving.from_bucket, "left_anti")
-        .select(F.col("bucket").alias("from_bucket"), F.col("bucket").alias("to_bucket"), F.lit(1.0).alias("share"))
+    loans = start.select(F.col("bucket").alias("from_bucket"), F.lit(None).cast("string").alias("to_bucket"), F.col("loans").cast("double").alias("value"))
+    cells = loans.unionByName(matrix.select("from_bucket", "to_bucket", F.col("share").cast("double").alias("value")))
+
+    def share(source: str, target: str) -> F.Column:
+        leaving = (F.col("from_bucket") == source) & F.col("to_bucket").isNotNull()
+        stays = F.when(F.count_if(leaving) == 0, float(source == target)).otherwise(0.0)
+        return F.coalesce(F.sum(F.when(leaving & (F.col("to_bucket") == target), F.col("value"))), stays)
+
+    def held(bucket: str) -> F.Column:
+        return F.coalesce(F.sum(F.when((F.col("from_bucket") == bucket) & F.col("to_bucket").isNull(), F.col("value"))), F.lit(0.0))
+
+    gathered = cells.agg(
+        F.array(*[held(b) for b in DPD_BUCKETS]).alias("start"),
+        F.array(*[F.array(*[share(a, b) for a in DPD_BUCKETS]) for b in DPD_BUCKETS]).alias("arriving"),
     )
-    steps = F.broadcast(matrix.select("from_bucket", "to_bucket", F.col("share").cast("double")).unionByName(stay))
-    checkpoint_root(spark)
-    steps = steps.checkpoint(eager=True)
-    vector = F.broadcast(buckets).join(start.select("bucket", F.col("loans").cast("double")), "bucket", "left").select(
-        "bucket", F.coalesce("loans", F.lit(0.0)).alias("loans")
+
+    def next_month(mix: F.Column) -> F.Column:
+        moved = lambda shares: F.zip_with(shares, mix, lambda s, n: s * n)
+        return F.transform("arriving", lambda shares: F.aggregate(moved(shares), F.lit(0.0), lambda a, b: a + b))
+
+    months = F.aggregate(
+        F.sequence(F.lit(1), F.lit(horizons)),
+        F.array("start"),
+        lambda mixes, _: F.concat(mixes, F.array(next_month(F.element_at(mixes, -1)))),
     )
-    out = []
-    for h in range(1, horizons + 1):
-        moved = (
-            vector.join(steps, vector.bucket == steps.from_bucket, "inner")
-            .groupBy(F.col("to_bucket").alias("bucket"))
-            .agg(F.sum(F.col("loans") * F.col("share")).alias("loans"))
-        )
-        vector = F.broadcast(buckets).join(moved, "bucket", "left").select(
-            "bucket", F.coalesce("loans", F.lit(0.0)).alias("loans")
-        )
-        vector = vector.checkpoint(eager=True)
-        out.append(vector.select(F.lit(h).cast("int").alias("horizon"), "bucket", "loans"))
-    result = out[0]
-    for frame in out[1:]:
-        result = result.unionByName(frame)
-    return result
+    mixes = gathered.select(F.posexplode(months).alias("horizon", "mix")).where("horizon > 0")
+    named = F.arrays_zip(F.array(*[F.lit(b) for b in DPD_BUCKETS]).alias("bucket"), F.col("mix").alias("loans"))
+    return mixes.select("horizon", F.explode(named).alias("n")).select("horizon", F.col("n.bucket").alias("bucket"), F.col("n.loans").alias("loans"))

@@ -42,17 +42,20 @@ def latest_version(frame: DataFrame, key=KEY, order: str = "extracted_at") -> Da
     )
 
 
-def current_versions(raw: DataFrame) -> DataFrame:
+def current_versions(raw: DataFrame, columns=None) -> DataFrame:
     """Silver rows of the current version of every (loan, observation date).
 
     Rows with a NULL ``loan_id`` or a snapshot with a time of day are left
     out; any midnight is kept, not only the first of a month. Keys are
     compared byte for byte, so ``'LN1'`` and ``'LN1 '`` are different loans.
     The rows are typed and derived exactly as silver rows, then merged; the
-    output is hash-partitioned by ``loan_id``.
+    output is hash-partitioned by ``loan_id``. With ``columns`` only those
+    silver columns follow the key, and only what they need is read and merged.
     """
     keyed = raw.where(F.col("loan_id").isNotNull() & is_midnight(F.col("snapshot_date")))
-    return merge_versions(silver_rows(keyed))
+    if columns is None:
+        return merge_versions(silver_rows(keyed))
+    return latest_version(silver_rows(keyed).select(*KEY, "extracted_at", *columns)).drop("extracted_at")
 
 
 def merge_versions(*silver_frames: DataFrame) -> DataFrame:
@@ -240,19 +243,17 @@ def loan_panel_gaps(raw: DataFrame) -> DataFrame:
     return inner.where(~F.array_contains("seen", F.col("missing_date"))).select("loan_id", "missing_date")
 
 
-def first_and_current_versions(raw: DataFrame) -> DataFrame:
+def first_and_current_versions(raw: DataFrame, columns=("mob", "dpd")) -> DataFrame:
     """Per (loan, observation date): the first exported and the current silver row.
 
     Both are found in one aggregate (``min`` and ``max`` of a struct led by
     ``extracted_at``), which combines copies inside each task before the
     shuffle. Columns: ``loan_id``, ``snapshot_date``, ``first`` and
-    ``current``, the two rows as structs.
+    ``current``, the two rows as structs of ``extracted_at`` and ``columns``.
     """
     keyed = raw.where(F.col("loan_id").isNotNull() & is_midnight(F.col("snapshot_date")))
-    silver = silver_rows(keyed).select(*SILVER_COLUMNS)
-    rest = [c for c in SILVER_COLUMNS if c not in KEY and c != "extracted_at"]
-    version = F.struct(F.col("extracted_at"), *[F.col(c) for c in rest])
-    return silver.groupBy(*KEY).agg(F.min(version).alias("first"), F.max(version).alias("current"))
+    version = F.struct("extracted_at", *columns)
+    return silver_rows(keyed).groupBy(*KEY).agg(F.min(version).alias("first"), F.max(version).alias("current"))
 
 
 def label_stability(versions: DataFrame, start, end, dpd: int = DEFAULT_DPD, mob: int = 6) -> DataFrame:
@@ -303,3 +304,62 @@ def arrears_roll_forward(current: DataFrame, start, end) -> DataFrame:
         "unexplained",
         F.col("closing_arrears") - (F.col("opening_arrears") + F.col("due") - F.col("paid")),
     )
+
+
+def cohort_loss_curves(current: DataFrame, threshold: int = 90) -> DataFrame:
+    """Cumulative share of each vintage's principal lost, by month on book.
+
+    A loan's vintage is the month of its earliest start date (loans without
+    one drop out), its principal the greatest ``loan_amt`` among its rows. It
+    is lost once, at its first date with ``dpd`` at the threshold or above,
+    with the balance of that row, and stays lost if it cures later. One row
+    per vintage and month on book at which some loan of it has a row.
+    """
+    loans = current.groupBy("loan_id").agg(
+        F.trunc(F.min("loan_start_date"), "MM").alias("vintage"),
+        F.max("loan_amt").cast("double").alias("principal"),
+        F.min(F.when(F.col("dpd") >= threshold, F.struct("snapshot_date", "mob", "balance"))).alias("loss"),
+        F.collect_set("mob").alias("mobs"),
+    )
+    months = loans.where(F.col("vintage").isNotNull()).select("*", F.explode("mobs").alias("mob"))
+    # A loan brings its principal once, at the first of its months.
+    per_mob = months.groupBy("vintage", "mob").agg(
+        F.sum(F.when(F.col("mob") == F.array_min("mobs"), F.col("principal"))).alias("principal"),
+        F.sum(F.when(F.col("mob") == F.col("loss.mob"), F.col("loss.balance").cast("double"))).alias("lost"),
+    )
+    vintage = Window.partitionBy("vintage")
+    totals = per_mob.select(
+        "vintage",
+        "mob",
+        F.sum("principal").over(vintage).alias("principal"),
+        F.coalesce(F.sum("lost").over(vintage.orderBy("mob")), F.lit(0.0)).alias("lost_balance"),
+    )
+    return totals.withColumn("loss_share", F.try_divide("lost_balance", "principal"))
+
+
+def loss_provision_matrix(current: DataFrame, date, threshold: int = 90) -> DataFrame:
+    """Loss provision per dpd bucket: balance at ``date`` times past default rate.
+
+    The default rate of a bucket is the share of the loans in it one year
+    before ``date`` that reached the threshold between the two dates, both
+    included. It is NULL for a bucket that held no loan then.
+    """
+    end = F.lit(as_date(date))
+    begin = F.add_months(end, -12)
+    bucket = dpd_bucket(F.col("dpd"))
+    loans = current.where(F.col("snapshot_date").between(begin, end)).groupBy("loan_id").agg(
+        F.max(F.when(F.col("snapshot_date") == begin, bucket)).alias("past"),
+        F.coalesce(F.bool_or(F.col("dpd") >= threshold), F.lit(False)).alias("defaulted"),
+        F.max(F.when(F.col("snapshot_date") == end, bucket)).alias("now"),
+        F.max(F.when(F.col("snapshot_date") == end, F.col("balance").cast("double"))).alias("balance"),
+    )
+    past = F.struct(F.col("past").alias("bucket"), F.lit(True).alias("is_past"))
+    now = F.struct(F.col("now").alias("bucket"), F.lit(False).alias("is_past"))
+    sides = loans.select("defaulted", "balance", F.inline(F.array(past, now))).where(F.col("bucket").isNotNull())
+    per_bucket = sides.groupBy("bucket").agg(
+        F.count_if(~F.col("is_past")).alias("loans"),
+        F.sum(F.when(~F.col("is_past"), F.col("balance"))).alias("balance"),
+        F.count_if("is_past").alias("past_loans"),
+        F.avg(F.when(F.col("is_past"), F.col("defaulted").cast("double"))).alias("default_rate"),
+    )
+    return per_bucket.where("loans > 0").withColumn("provision", F.col("balance") * F.col("default_rate"))

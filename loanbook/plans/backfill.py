@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.functions.calendar import month_starts
+from loanbook.operators.cleaning import snapshot_filter
 from loanbook.plans.stages import Datamart, build_gold, build_silver, land_bronze
 from loanbook.schema import DEFAULT_DPD, DEFAULT_END, DEFAULT_MOB, DEFAULT_START
 from loanbook.sources import layers
@@ -61,6 +62,12 @@ def run_key(dates, dpd: int, mob: int, source: str = "") -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:32]
 
 
+def exports_mark(ledger: DataFrame, dates) -> str:
+    """The number of ledger rows of ``dates`` and the time of their last export."""
+    found = snapshot_filter(ledger, dates).agg(F.count(F.lit(1)).alias("rows"), F.max("extracted_at").alias("latest")).first()
+    return f"{found['rows']} rows until {found['latest']}"
+
+
 def resume_point(spark: SparkSession, mart: Datamart, key: str) -> tuple[str, set[str]]:
     """The attempt to continue and its finished layers, or a new attempt.
 
@@ -96,16 +103,18 @@ def backfill_layers(
     mob: int = DEFAULT_MOB,
     resume: bool = True,
     layers_to_run=LAYERS,
-    source: str = "",
+    source: str | None = None,
 ) -> BackfillRun:
     """Write bronze, silver and gold for ``dates``, one job per layer.
 
     With ``resume`` an unfinished attempt with the same inputs is continued
-    and its finished layers are skipped. Partitions of dates outside
+    and its finished layers are skipped. ``source`` identifies the rows to be
+    landed; by default it is taken from the ledger, so an attempt is only
+    continued if nothing was exported since. Partitions of dates outside
     ``dates`` are never touched.
     """
     days = sorted(set(dates))
-    key = run_key(days, dpd, mob, source)
+    key = run_key(days, dpd, mob, exports_mark(ledger, days) if source is None else source)
     attempt, done = resume_point(spark, mart, key) if resume else (uuid.uuid4().hex, set())
     run = BackfillRun(days, attempt)
     steps = {
@@ -122,7 +131,8 @@ def backfill_layers(
         written = steps[layer]() if days else None
         run.rows[layer] = written.rows if written else 0
         record_layer(spark, mart, key, attempt, layer, run.rows[layer])
-    record_layer(spark, mart, key, attempt, COMPLETE, sum(run.rows.values()))
+    if done.union(run.rows) >= set(LAYERS):
+        record_layer(spark, mart, key, attempt, COMPLETE, sum(run.rows.values()))
     return run
 
 
@@ -135,7 +145,7 @@ def monthly_backfill(
     dpd: int = DEFAULT_DPD,
     mob: int = DEFAULT_MOB,
     resume: bool = True,
-    source: str = "",
+    source: str | None = None,
 ) -> DataFrame:
     """Backfill every first-of-month date from ``start``'s month to ``end``.
 
@@ -144,3 +154,29 @@ def monthly_backfill(
     """
     backfill_layers(spark, ledger, mart, month_starts(start, end), dpd, mob, resume, source=source)
     return layers.read_gold(spark, mart.gold)
+
+
+def backfill_row_counts(spark: SparkSession, ledger: DataFrame, mart: Datamart, dates) -> DataFrame:
+    """Rows per observation date in the ledger and in each layer, and their totals.
+
+    Every date of ``dates`` has a row, also if nothing was found for it; the
+    row with a NULL ``snapshot_date`` holds the sums.
+    """
+    days = sorted(set(dates))
+    held = {
+        "source": snapshot_filter(ledger, days),
+        "bronze": layers.read_bronze(spark, mart.bronze, days),
+        "silver": layers.read_silver(spark, mart.silver, days),
+        "label": layers.read_gold(spark, mart.gold).where(F.col("snapshot_date").isin(days)),
+    }
+    found = literal_frame(spark, [(d, None) for d in days], T.StructType([T.StructField("day", T.DateType()), T.StructField("layer", T.StringType())]))
+    for layer, rows in held.items():
+        found = found.unionByName(rows.select(F.col("snapshot_date").cast("date").alias("day"), F.lit(layer).alias("layer")))
+    counts = found.rollup("day").agg(*[F.count_if(F.coalesce(F.col("layer") == layer, F.lit(False))).alias(f"{layer}_rows") for layer in held])
+    return counts.withColumnRenamed("day", "snapshot_date")
+
+
+def incomplete_dates(counts: DataFrame) -> DataFrame:
+    """The dates of ``backfill_row_counts`` whose bronze or silver rows differ from the ledger's."""
+    differs = (F.col("bronze_rows") != F.col("source_rows")) | (F.col("silver_rows") != F.col("source_rows"))
+    return counts.where(F.col("snapshot_date").isNotNull() & differs)

@@ -18,6 +18,7 @@ empty table with all its columns.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -38,7 +39,7 @@ from loanbook.schema import (
 )
 from loanbook.sources.frames import empty_frame
 from loanbook.sources.ledger import CSV_OPTIONS
-from loanbook.workspace import has_data_files, path_exists
+from loanbook.workspace import folder_names, has_data_files, path_exists
 
 BRONZE_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true")
 
@@ -288,6 +289,12 @@ def read_silver(spark: SparkSession, root: str, dates=None, extra: T.StructType
 
 # ------------------------------------------------------------------ gold ----
 
+def stored_definitions(spark: SparkSession, root: str) -> list[tuple[int, int]]:
+    """The ``(dpd, mob)`` pairs that have partitions in the label store."""
+    tags = [re.fullmatch(r"label_def=(-?\d+)dpd_(-?\d+)mob", name) for name in folder_names(spark, root)]
+    return sorted((int(t[1]), int(t[2])) for t in tags if t)
+
+
 def write_gold(rows: DataFrame, root: str, label_defs: Sequence[str], dates) -> PartitionWrite:
     """Replace the gold partitions of every ``(label_def, date)`` pair given.
 

@@ -105,7 +105,7 @@ def stream_snapshot_counts(stream: DataFrame, path: str, checkpoint: str, trigge
     counts = stream.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(path)
 
     return (
         counts.writeStream.outputMode("complete")

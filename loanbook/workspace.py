@@ -45,12 +45,22 @@ def layer_path(store: str, layer: str) -> str:
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked of the path's Hadoop file system.
 
-    Works for any scheme the session can read (local, HDFS, object stores).
+    Works for any scheme the session can read (local, HDFS, object stores) and
+    for patterns such as ``datamart/silver/*``.
     """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    return bool(fs.globStatus(hadoop_path))
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly below ``path``; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:

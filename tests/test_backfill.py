@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from loanbook.functions.calendar import month_starts
-from loanbook.plans.backfill import backfill_layers, monthly_backfill, record_layer, run_key
+from loanbook.plans.backfill import backfill_layers, exports_mark, monthly_backfill, record_layer, run_key
 from loanbook.plans.refresh import incremental_snapshot_refresh, merge_into_current, one_date_ingest, read_current
 from loanbook.plans.stages import Datamart, build_gold, build_silver, build_gold_for_definitions, land_bronze
 from loanbook.sources import layers
 from loanbook.sources.ledger import read_ledger_table
 from loanbook.operators.restatement import current_versions
+from tests.rows import raw_frame, raw_row
 
 START, END = "2024-01-01", "2024-06-01"
 
@@ -52,7 +54,7 @@ def test_restart_after_stop_matches_uninterrupted(spark, tiny, scratch_dir):
     clean = monthly_backfill(spark, ledger, Datamart(f"{scratch_dir}/clean"), START, END)
     stopped = Datamart(f"{scratch_dir}/stopped")
     written = land_bronze(ledger, stopped, days)
-    record_layer(spark, stopped, run_key(days, 30, 6), "stopped-attempt", "bronze", written.rows)
+    record_layer(spark, stopped, run_key(days, 30, 6, exports_mark(ledger, days)), "stopped-attempt", "bronze", written.rows)
     build_silver(spark, stopped, days[:2])
     run = backfill_layers(spark, ledger, stopped, days)
     assert run.skipped == ["bronze"] and run.attempt == "stopped-attempt"
@@ -156,21 +158,65 @@ def test_validation_splits_rows_without_losing_any(spark, odd, scratch_dir):
     assert bad.where(F.size("bad_columns") == 0).count() == 0
 
 
-def test_refresh_stopped_part_way_resumes_from_recorded_watermark(spark, tiny, scratch_dir):
-    from loanbook.functions.parsing import is_midnight
+def test_refresh_stopped_after_bronze_loses_no_row_exported_since(spark, scratch_dir, monkeypatch):
+    from loanbook.plans import backfill
     from loanbook.plans.refresh import recorded_watermark
 
-    ledger = read_ledger_table(spark, tiny)
-    mark = dt.datetime(2024, 6, 30)
-    clean = incremental_snapshot_refresh(spark, ledger, Datamart(f"{scratch_dir}/clean"), mark)
-    # A first attempt that stopped after landing bronze: same inputs, no
-    # recorded watermark yet.
-    stopped = Datamart(f"{scratch_dir}/stopped")
-    late = ledger.where((F.col("extracted_at") > F.lit(mark)) & is_midnight(F.col("snapshot_date")))
-    dates = sorted(r[0] for r in late.select(F.col("snapshot_date").cast("date")).distinct().collect())
-    backfill_layers(spark, ledger, stopped, dates, layers_to_run=("bronze",), source=f"refresh>{mark}")
-    assert recorded_watermark(spark, stopped) is None
-    resumed = incremental_snapshot_refresh(spark, ledger, stopped, mark)
-    assert _same(resumed, clean)
-    assert _same(layers.read_gold(spark, stopped.gold), layers.read_gold(spark, f"{scratch_dir}/clean/gold"))
-    assert recorded_watermark(spark, stopped) == recorded_watermark(spark, Datamart(f"{scratch_dir}/clean"))
+    mark, late = dt.datetime(2024, 6, 30), lambda hour: dt.datetime(2024, 7, 1, hour)
+    rows = [raw_row(loan_id=f"LN{i}", overdue_amt="3000.0", extracted_at=late(9)) for i in range(3)]
+    mart = Datamart(scratch_dir)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(backfill, "build_silver", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental_snapshot_refresh(spark, raw_frame(spark, rows), mart, mark)
+    assert recorded_watermark(spark, mart) is None
+    # Between the attempts one row arrives with a later and one with an equal export time.
+    rows += [raw_row(loan_id="LN8", extracted_at=late(9)), raw_row(loan_id="LN9", extracted_at=late(10))]
+    resumed = incremental_snapshot_refresh(spark, raw_frame(spark, rows), mart, mark)
+    assert sorted(r["loan_id"] for r in resumed.collect()) == ["LN0", "LN1", "LN2", "LN8", "LN9"]
+    assert recorded_watermark(spark, mart) == late(10)
+    assert incremental_snapshot_refresh(spark, raw_frame(spark, rows), mart, mark).count() == 0
+
+
+def test_stopped_run_is_continued_only_for_the_same_exports(spark, scratch_dir):
+    days = [dt.date(2023, 7, 1)]
+    first, mart = raw_frame(spark, [raw_row()]), Datamart(scratch_dir)
+    backfill_layers(spark, first, mart, days, layers_to_run=("bronze",))
+    more = raw_frame(spark, [raw_row(), raw_row(loan_id="LN2")])
+    assert backfill_layers(spark, more, mart, days, layers_to_run=("bronze",)).skipped == []
+    assert backfill_layers(spark, more, mart, days).skipped == ["bronze"]
+    assert layers.read_gold(spark, mart.gold).count() == 2
+
+
+def test_refresh_rebuilds_every_stored_label_definition(spark, scratch_dir):
+    mart, days = Datamart(scratch_dir), [dt.date(2023, 7, 1)]
+    rows = [raw_row()]
+    backfill_layers(spark, raw_frame(spark, rows), mart, days, dpd=60, mob=6)
+    rows.append(raw_row(loan_id="LN2", extracted_at=dt.datetime(2024, 7, 1)))
+    incremental_snapshot_refresh(spark, raw_frame(spark, rows), mart, dt.datetime(2024, 6, 30))
+    labels = {(r["label_def"], r["loan_id"]) for r in layers.read_gold(spark, mart.gold).collect()}
+    assert labels == {(tag, loan) for tag in ("30dpd_6mob", "60dpd_6mob") for loan in ("LN000000000001", "LN2")}
+
+
+def test_row_counts_name_a_month_that_came_out_short(spark, scratch_dir):
+    from loanbook.plans.backfill import backfill_row_counts, incomplete_dates
+
+    july, august, september = dt.date(2023, 7, 1), dt.date(2023, 8, 1), dt.date(2023, 9, 1)
+    rows = [raw_row(), raw_row(), raw_row(snapshot_date=dt.datetime(2023, 8, 1), installment_num="7")]
+    mart = Datamart(scratch_dir)
+    backfill_layers(spark, raw_frame(spark, rows[1:]), mart, [july, august, september])
+    counts = backfill_row_counts(spark, raw_frame(spark, rows), mart, [july, august, september])
+    assert {tuple(r) for r in counts.collect()} == {(july, 2, 1, 1, 1), (august, 1, 1, 1, 0), (september, 0, 0, 0, 0), (None, 3, 2, 2, 1)}
+    assert [r["snapshot_date"] for r in incomplete_dates(counts).collect()] == [july]
+
+
+def test_tables_are_read_through_a_path_pattern(spark, scratch_dir):
+    days = [dt.date(2023, 7, 1)]
+    backfill_layers(spark, raw_frame(spark, [raw_row()]), Datamart(scratch_dir), days)
+    flat = spark.read.parquet(f"{scratch_dir}/silver").withColumn("snapshot_date", F.to_date("snapshot_date"))
+    flat.write.parquet(f"{scratch_dir}/flat/silver_loan_daily_2023_07_01.parquet")
+    assert layers.read_silver(spark, f"{scratch_dir}/flat/*").count() == 1

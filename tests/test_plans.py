@@ -76,3 +76,14 @@ def test_bronze_date_read_lists_only_its_partition(spark, tiny, scratch_dir):
     locations = [line for line in plan.splitlines() if "Location:" in line]
     assert locations and all("snapshot_date=2024-01-01" in line for line in locations)
     assert not any("snapshot_date=2024-02-01" in line for line in locations)
+
+
+def test_current_version_reports_read_only_their_columns(spark, small):
+    needed = {
+        jobs.cured_loans: "loan_id due_amt overdue_amt snapshot_date extracted_at",
+        jobs.roll_rate_matrix: "loan_id due_amt overdue_amt snapshot_date extracted_at",
+        jobs.customer_delinquency_rollup: "loan_id Customer_ID due_amt overdue_amt balance snapshot_date extracted_at",
+    }
+    for job, columns in needed.items():
+        read = _formatted(job(spark, small)).split("ReadSchema: struct<")[1].split(">")[0]
+        assert [c.split(":")[0] for c in read.split(",")] == columns.split()

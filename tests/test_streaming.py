@@ -48,7 +48,7 @@ def _run_in_two_parts(spark, ledger, scratch, start):
 
 @pytest.fixture(scope="module")
 def ledger(spark, tiny):
-    return read_ledger_table(spark, tiny, spread=False)
+    return read_ledger_table(spark, tiny)
 
 
 def test_stream_bronze(spark, ledger, scratch_dir):
