@@ -58,13 +58,6 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return empty_frame(spark, schema)
 
 
-def _key_condition(keys: dict) -> F.Column:
-    cond = F.lit(True)
-    for name, value in keys.items():
-        cond = cond & (F.col(name) == F.lit(value))
-    return cond
-
-
 @dataclass(frozen=True)
 class PartitionWrite:
     """Outcome of replacing a set of partitions.
@@ -77,9 +70,6 @@ class PartitionWrite:
     filled: frozenset
     cleared: tuple
 
-    def has_rows(self, *key) -> bool:
-        return tuple(key) in self.filled
-
 
 # Without adaptive execution a rebalance is a plain hash repartition, which
 # would send each date to a single task; rows are then spread over this many
@@ -156,6 +146,18 @@ def overwrite_partitions(
     return PartitionWrite(rows, frozenset(filled), tuple(cleared))
 
 
+def write_part(rows: DataFrame, root: str, part, partition_by: Sequence[str] = ()) -> None:
+    """Add ``rows`` to a table as the part named ``part``, in a folder of its own.
+
+    Other parts are never touched. Writing a part again replaces it, so a
+    write that stopped halfway is made good by repeating it.
+    """
+    if partition_by:
+        rows = _rebalanced(rows, list(partition_by), False)
+    target = partition_path(root, part=part)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(target)
+
+
 def read_table(spark: SparkSession, root: str, schema: T.StructType, fmt: str, options=None) -> DataFrame:
     """A table read with an explicit schema; a folder not yet written reads as empty."""
     if not path_exists(spark, root):

@@ -6,9 +6,9 @@ stop it restarts from the last committed batch:
 
 * the append-only layers (bronze, silver, labels) use Spark's file sink,
   whose commit log makes each batch visible exactly once;
-* keyed tables (current versions, latest loan state, counts per date) are
-  upserted in ``foreachBatch`` by merges that give the same table when a
-  batch is replayed.
+* keyed tables (current versions, latest loan state) get each batch as a part
+  of its own, which a replay replaces, and are merged when read;
+* the counts per date are small and written whole with each batch.
 
 By default a stream processes everything that has arrived and stops
 (``run_until_caught_up`` waits for that), which is how a scheduled job or a
@@ -24,7 +24,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanbook.functions.parsing import is_midnight
 from loanbook.operators.labels import gold_rows
-from loanbook.operators.restatement import latest_version
 from loanbook.operators.silver import silver_rows
 from loanbook.plans.refresh import merge_into_current
 from loanbook.schema import DEFAULT_DPD, DEFAULT_MOB, GOLD_COLUMNS, RAW_LEDGER_SCHEMA, SILVER_COLUMNS
@@ -36,10 +35,6 @@ from loanbook.sources.ledger import CSV_OPTIONS
 # has arrived, then stop (a scheduled run after each export).
 CATCH_UP = {"availableNow": True}
 
-# Partitions of the latest-state table: loans are spread over this many
-# hash buckets so that a batch only rewrites the buckets it touches.
-STATE_BUCKETS = 64
-
 
 def ledger_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw ledger rows from the export files in ``landing``, as a stream."""
@@ -117,15 +112,10 @@ def stream_snapshot_counts(stream: DataFrame, path: str, checkpoint: str, trigge
 
 
 def stream_restatement_merge(stream: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Upsert each batch into the keyed current-version table at ``path``."""
+    """Add each batch to the current-version table at ``path`` (see ``read_current``)."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (touched dates, then the merge).
-        batch.persist()
-        try:
-            merge_into_current(batch.sparkSession, batch, path)
-        finally:
-            batch.unpersist()
+        merge_into_current(batch.sparkSession, batch, path, batch_id)
 
     return (
         stream.writeStream.foreachBatch(upsert)
@@ -156,14 +146,7 @@ def stream_latest_loan_state(stream: DataFrame, path: str, checkpoint: str, trig
     changed = state.select("loan_id", "_s.*")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        update = batch.withColumn("bucket", F.pmod(F.xxhash64("loan_id"), F.lit(STATE_BUCKETS)).cast("int"))
-        # The changed loans are read twice (touched buckets, then the upsert).
-        update.persist()
-        try:
-            _upsert_latest(spark, update, path)
-        finally:
-            update.unpersist()
+        layers.write_part(batch, path, batch_id)
 
     return (
         changed.writeStream.outputMode("update")
@@ -174,24 +157,11 @@ def stream_latest_loan_state(stream: DataFrame, path: str, checkpoint: str, trig
     )
 
 
-def _upsert_latest(spark: SparkSession, update: DataFrame, path: str) -> None:
-    """Replace the touched buckets of the latest-state table with merged rows."""
-    buckets = sorted(r["bucket"] for r in update.select("bucket").distinct().collect())
-    if not buckets:
-        return
-    stored = layers.read_table(spark, path, update.schema, "parquet").where(F.col("bucket").isin(*buckets))
-    merged = latest_version(
-        stored.unionByName(update).select("bucket", *[c for c in update.columns if c != "bucket"]),
-        key=["bucket", "loan_id"],
-        order="snapshot_date",
-    )
-    layers.overwrite_partitions(merged, path, ["bucket"], [{"bucket": b} for b in buckets], "parquet")
-
-
 def read_latest_state(spark: SparkSession, path: str) -> DataFrame:
     """The latest-state table in the columns of ``latest_loan_state``."""
-    frame = spark.read.parquet(path)
-    return frame.select("loan_id", "snapshot_date", "mob", "dpd", "overdue_amt", "balance")
+    stored = layers.read_silver(spark, path)
+    latest = stored.groupBy("loan_id").agg(F.max(_latest_key(stored)).alias("_s"))
+    return latest.select("loan_id", "_s.snapshot_date", "_s.mob", "_s.dpd", "_s.overdue_amt", "_s.balance")
 
 
 def read_snapshot_counts(spark: SparkSession, path: str) -> DataFrame:

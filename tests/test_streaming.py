@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from loanbook.operators.cleaning import midnight_rows
 from loanbook.operators.labels import gold_rows
 from loanbook.operators.restatement import current_versions, latest_loan_state
 from loanbook.operators.silver import silver_rows
+from loanbook.plans.refresh import compact_current, merge_into_current, read_current
 from loanbook.sources import layers
 from loanbook.sources.ledger import read_ledger_table
 from loanbook.streaming import ledger_stream as ls
@@ -71,9 +73,23 @@ def test_stream_counts(spark, ledger, scratch_dir):
 
 def test_stream_restatement_merge(spark, ledger, scratch_dir):
     out = _run_in_two_parts(spark, ledger, scratch_dir, ls.stream_restatement_merge)
-    assert _same(layers.read_silver(spark, out), current_versions(ledger))
+    assert _same(read_current(spark, out), current_versions(ledger))
 
 
 def test_stream_latest_state(spark, ledger, scratch_dir):
     out = _run_in_two_parts(spark, ledger, scratch_dir, ls.stream_latest_loan_state)
     assert _same(ls.read_latest_state(spark, out), latest_loan_state(current_versions(ledger)))
+
+
+def test_stopped_batch_is_made_good_by_its_replay(spark, ledger, scratch_dir):
+    early, late = ledger.where(F.col("extracted_at") <= F.lit(CUTS[1])), ledger.where(F.col("extracted_at") > F.lit(CUTS[1]))
+    table = f"{scratch_dir}/current"
+    merge_into_current(spark, early, table, 0)
+    stored = set(Path(table).rglob("*.parquet"))
+    merge_into_current(spark, late.limit(5), table, 1)  # as far as the stopped attempt came
+    merge_into_current(spark, late, table, 1)
+    assert stored <= set(Path(table).rglob("*.parquet"))
+    assert _same(read_current(spark, table), current_versions(ledger))
+    compact_current(spark, table, f"{scratch_dir}/compacted")
+    merge_into_current(spark, late, f"{scratch_dir}/compacted", 1)
+    assert _same(read_current(spark, f"{scratch_dir}/compacted"), current_versions(ledger))
