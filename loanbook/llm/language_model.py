@@ -1,17 +1,21 @@
-"""Scoring texts with a smoothed n-gram model run as a weighted automaton.
-
-The model reads a text as its lower-cased words, each followed by a space, and
-an end mark, byte by byte. Every context that makes up at least ``RAREST`` of
-all training positions is a state. A state has an arc for each byte seen after
-it, weighted by its smoothed probability, and a failure arc to the state of the
-next shorter context, weighted by what the smoothing reserves for bytes not seen
-(Witten-Bell). At most 1 / ``RAREST`` contexts of one length can be that frequent,
-however much text they are counted from, so tasks can carry the automaton.
-Failure arcs are followed in advance, which leaves one table look-up per byte.
-
-A word-frequency score with add-one-half smoothing comes with it as a baseline.
-Frequent words' counts travel with the tasks as well; all other words are
-looked up by a join, in which no word can be hot.
+"""Scoring texts with a smoothed word n-gram model, a weighted automaton kept as a table.
+
+The model reads a text as its lower-cased words and an end mark. Its states are
+the words of the training texts. A state has an arc for every word that followed
+it at least ``LEAST_SEEN`` times, however large the corpus is, and a failure arc
+to the state without context, whose arcs are the words' own frequencies (with
+add-one-half smoothing). Absolute discounting takes ``DISCOUNT`` from every arc's
+count and gives it, with all that was seen less often, to the failure arc.
+
+A text's probability is the weight of its path. It is the sum of one look-up per
+word and per pair of neighbours: a word's weight holds its failure arc, and a
+pair's what its arc gains over the way by the failure arc. So the table of
+weights may grow with the corpus: it stays distributed and is joined with the
+texts' words and pairs. Only frequent ones travel with the tasks, of which there
+are at most 1 / ``FREQUENT`` each; of all others, none can be hot in the join.
+
+The sum over the words' frequencies alone comes with it as a baseline. In both,
+all words that training has not seen count as one.
 """
 
 from __future__ import annotations
@@ -23,21 +27,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.common import ascii_lower, saved, table
 from loanbook.llm.language import held_out
 
-ORDER = 6  # bytes of the longest n-gram; at most 7, so that one fits a positive long
-RAREST = 1 / 100_000
-FREQUENT_WORD = 1 / 100_000
-STRETCH = 512
-STRETCHES_AT_ONCE = 4096
+LEAST_SEEN = 2
+DISCOUNT = 0.75
+FREQUENT = 1 / 100_000
 DOCS_AT_ONCE = 1024
-BYTES_AT_ONCE = 1 << 22
-KEYS_HELD = 1 << 22
-END = 10  # a line feed can't occur within a word
+NO_CONTEXT = 0
+END = np.uint64(xxhash.xxh3_64_intdigest(b"\n")).view(np.int64)  # a line feed can't occur within a word
+TURN = 21
 
 
 class Words(NamedTuple):
@@ -46,7 +48,6 @@ class Words(NamedTuple):
     hashes: np.ndarray
     codes: np.ndarray
     counts: np.ndarray
-    joined: pa.Array
 
 
 def words_of(lowered: pa.Array) -> Words:
@@ -57,168 +58,87 @@ def words_of(lowered: pa.Array) -> Words:
     distinct = flat.filter(real).dictionary_encode()
     hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in pc.cast(distinct.dictionary, pa.binary()).to_pylist()], np.uint64).view(np.int64)
     counts = np.bincount(owner[real.to_numpy(zero_copy_only=False)], minlength=len(lowered))
-    spaced = pc.utf8_trim(pc.binary_join(split, " "), " ")
-    joined = pc.binary_join_element_wise(spaced, pc.if_else(pc.greater(pc.binary_length(spaced), 0), " \\n", "\\n"), "")
-    return Words(hashes, distinct.indices.to_numpy(zero_copy_only=False), counts, joined)
-
-
-def text_bytes(joined: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of all texts, each after ``ORDER - 1`` leading ones (zeros and an
-    end mark), then some zeros; and where each text begins and how long it is."""
-    lengths = pc.binary_length(joined).to_numpy(zero_copy_only=False).astype(np.int64)
-    lead = bytes(ORDER - 2) + bytes([END])
-    data = b"".join(x for text in pc.cast(joined, pa.binary()).to_pylist() for x in (lead, text))
-    begin = np.cumsum(lengths + len(lead)) - lengths
-    return np.frombuffer(data + bytes(STRETCH + ORDER), np.uint8), begin, lengths
-
-
-def ngrams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct runs of ``ORDER`` bytes as numbers, and how often each occurs.
-
-    A run begins at every byte of a text and at the end mark before it; beyond
-    the text's own end mark it holds zeros."""
-    found = []
-    for at in range(0, len(data) - ORDER, BYTES_AT_ONCE):
-        body = data[at : at + BYTES_AT_ONCE + ORDER - 1]
-        size = min(BYTES_AT_ONCE, len(body) - ORDER + 1)
-        runs, alive = np.zeros(size, np.int64), np.ones(size, bool)
-        for i in range(ORDER):
-            alive &= body[i : i + size] != 0
-            runs <<= 8
-            runs |= np.where(alive, body[i : i + size], 0)
-        found.append(np.unique(runs[runs != 0], return_counts=True))
-    return merged(found)
-
-
-def merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Several lists of keys and counts as one."""
-    if len(counts) == 1:
-        return counts[0]
-    keys, places = np.unique(np.concatenate([np.empty(0, np.int64), *(k for k, _ in counts)]), return_inverse=True)
-    n = np.concatenate([np.empty(0, np.int64), *(n for _, n in counts)])
-    return keys, np.bincount(places, n, len(keys)).astype(np.int64)
+    return Words(hashes, distinct.indices.to_numpy(zero_copy_only=False), counts)
 
 
-def count_text(docs: DataFrame) -> DataFrame:
-    """How often each word (kind 0, by hash), each run of bytes (kind 1) and a text
-    (kind 2) occurs in ``text``: kind, key, n."""
+class Steps(NamedTuple):
+    """The words of some texts, each text closed by an end mark, which also leads it in.
 
-    def rows(words: list, runs: list, texts: int) -> pa.RecordBatch:
-        parts = [merged(words), merged(runs), (np.zeros(1, np.int64), np.array([texts]))]
-        kinds = np.repeat(np.arange(3, dtype=np.int8), [len(k) for k, _ in parts])
-        keys, n = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
-        return pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(keys), pa.array(n)], ["kind", "key", "n"])
+    ``words`` and ``pairs`` hold the places in ``hashes`` of each word, and of
+    each word and the one before, as one number; ``owner`` is the word's text."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, runs, texts, held = [], [], 0, 0
-        for whole in batches:
-            for at in range(0, whole.num_rows, DOCS_AT_ONCE):
-                part = words_of(whole.column("text").slice(at, DOCS_AT_ONCE))
-                words.append((part.hashes, np.bincount(part.codes, minlength=len(part.hashes))))
-                runs.append(ngrams(text_bytes(part.joined)[0]))
-                texts += len(part.counts)
-                held += len(words[-1][0]) + len(runs[-1][0])
-                if held > KEYS_HELD:
-                    words, runs = [merged(words)], [merged(runs)]
-                    held = len(words[0][0]) + len(runs[0][0])
-                    if held > KEYS_HELD / 2:
-                        yield rows(words, runs, texts)
-                        words, runs, texts, held = [], [], 0, 0
-        if texts:
-            yield rows(words, runs, texts)
-
-    counted = docs.select(lowered(docs)).mapInArrow(count, "kind byte, key long, n long")
-    return counted.groupBy("kind", "key").agg(F.sum("n").alias("n"))
-
-
-def lowered(docs: DataFrame):
+    hashes: np.ndarray
+    words: np.ndarray
+    pairs: np.ndarray
+    owner: np.ndarray
+
+    def pair_hashes(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        before, word = np.divmod(pairs, len(self.hashes))
+        return self.hashes[before], self.hashes[word]
+
+
+def steps_of(lowered: pa.Array) -> Steps:
+    hashes, codes, counts = words_of(lowered)
+    sizes, end = counts + 1, len(hashes)
+    words = np.full(int(sizes.sum()), end, np.int64)
+    inner = np.ones(len(words), bool)
+    inner[np.cumsum(sizes) - 1] = False
+    words[inner] = codes
+    before = np.concatenate([[end], words[:-1]])[: len(words)]
+    return Steps(np.append(hashes, END), words, before * (end + 1) + words, np.repeat(np.arange(len(sizes)), sizes))
+
+
+def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for two hashes; ``pair_column`` is the same for columns."""
+    turned = before.view(np.uint64)
+    return (turned << np.uint64(TURN) | turned >> np.uint64(64 - TURN)).view(np.int64) ^ word
+
+
+def pair_column(before: str, word: str) -> Column:
+    return F.shiftleft(before, TURN).bitwiseOR(F.shiftrightunsigned(before, 64 - TURN)).bitwiseXOR(F.col(word))
+
+
+def lowered(docs: DataFrame) -> Column:
     return F.coalesce(ascii_lower(docs["text"]), F.lit("")).alias("text")
 
 
-class Automaton(NamedTuple):
-    """``step[state, code]`` and ``weight[state, code]`` for the byte with that code."""
+def count_text(docs: DataFrame) -> DataFrame:
+    """How often each word occurs in ``text`` (with ``NO_CONTEXT``) and after each other
+    word (its context): context, word, n. Words are hashes, the end mark is one."""
 
-    codes: np.ndarray
-    step: np.ndarray
-    weight: np.ndarray
-
-
-def context_arcs(runs: DataFrame) -> DataFrame:
-    """Every frequent context's followers: size (of context and byte), key, n."""
-    prefixes = saved(
-        runs.select(F.explode(F.sequence(F.lit(1), F.lit(ORDER))).alias("size"), "key", "n")
-        .select("size", F.expr(f"shiftright(key, 8 * ({ORDER} - size))").alias("key"), "n")
-        .where("key % 256 != 0")
-        .groupBy("size", "key")
-        .agg(F.sum("n").alias("n")),
-        "prefixes",
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, DOCS_AT_ONCE):
+                steps = steps_of(whole.column("text").slice(at, DOCS_AT_ONCE))
+                pairs, n = np.unique(steps.pairs, return_counts=True)
+                before, word = steps.pair_hashes(pairs)
+                single = np.bincount(steps.words, minlength=len(steps.hashes))
+                columns = [np.concatenate([np.full(len(single), NO_CONTEXT), before]), np.concatenate([steps.hashes, word]), np.concatenate([single, n])]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["context", "word", "n"])
+
+    counted = docs.select(lowered(docs)).mapInArrow(count, "context long, word long, n long")
+    return counted.groupBy("context", "word").agg(F.sum("n").alias("n"))
+
+
+def weights(counts: DataFrame, below: float) -> DataFrame:
+    """The automaton: key (of a word or a pair), n, base (a word's log10 frequency, null
+    for pairs) and gain (what the key adds to the sum of frequencies).
+
+    ``below`` is what smoothed counts of words are divided by."""
+    arcs = counts.where((F.col("context") != NO_CONTEXT) & (F.col("n") >= LEAST_SEEN))
+    taken = arcs.groupBy(F.col("context").alias("word")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
+    states = saved(
+        counts.where(F.col("context") == NO_CONTEXT)
+        .join(taken, "word", "left")
+        .select("word", "n", ((F.col("n") + 0.5) / below).alias("chance"), (1 - F.coalesce("taken", F.lit(0.0)) / F.col("n")).alias("failure")),
+        "word-states",
+    )
+    origin = states.select(F.col("word").alias("context"), (F.col("n") * F.col("failure")).alias("left_over"))
+    gain = F.log10(1 + (F.col("n") - DISCOUNT) / (F.col("left_over") * F.col("chance")))
+    pairs = arcs.join(origin, "context").join(states.select("word", "chance"), "word")
+    return states.select(F.col("word").alias("key"), "n", F.log10("chance").alias("base"), F.log10("failure").alias("gain")).unionByName(
+        pairs.select(pair_column("context", "word").alias("key"), "n", F.lit(None).cast("double").alias("base"), gain.alias("gain"))
     )
-    positions = prefixes.where("size = 1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequent = prefixes.where(F.col("n") >= positions * RAREST).select((F.col("size") + 1).alias("size"), F.col("key").alias("context"))
-    longer = prefixes.withColumn("context", F.shiftright("key", 8)).join(frequent, ["size", "context"], "left_semi")
-    return prefixes.where("size = 1").select("size", "key", "n").unionByName(longer.select("size", "key", "n"))
-
-
-def compile_automaton(size: np.ndarray, key: np.ndarray, n: np.ndarray) -> Automaton:
-    """The automaton of the given arcs, shortest contexts first.
-
-    A state's row starts as its failure state's row, made less likely by what
-    the failure arc weighs; its own arcs are then added."""
-    seen = np.unique(key & 255) if len(key) else np.empty(0, np.int64)
-    codes = np.full(256, len(seen), np.int64)  # one code for all bytes never seen
-    codes[seen] = np.arange(len(seen))
-    states = {(1, 0): 0}
-    for k in range(2, ORDER + 1):
-        for context in np.unique(key[size == k] >> 8).tolist():
-            states[(k, context)] = len(states)
-    step = np.zeros((len(states), len(seen) + 1), np.int32)
-    chance = np.full((len(states), len(seen) + 1), 1 / 256, np.float32)
-    for k in range(1, ORDER + 1):
-        own = np.flatnonzero(size == k)
-        own = own[np.argsort(key[own], kind="stable")]
-        if not len(own):
-            continue
-        contexts, first = np.unique(key[own] >> 8, return_index=True)
-        for context, arcs in zip(contexts.tolist(), np.split(own, first[1:])):
-            state = states[(k, context)]
-            shorter = states.get((k - 1, context & ((1 << 8 * max(0, k - 2)) - 1)), 0)
-            if k > 1:
-                step[state], chance[state] = step[shorter], chance[shorter]
-            total = n[arcs].sum() + len(arcs)
-            chance[state] *= len(arcs) / total
-            to = codes[key[arcs] & 255]
-            chance[state, to] += n[arcs] / total
-            if k < ORDER:
-                for c, longer in zip(to.tolist(), key[arcs].tolist()):
-                    step[state, c] = states.get((k + 1, longer), step[state, c])
-    return Automaton(codes, step, np.log10(chance, out=chance))
-
-
-def text_scores(automaton: Automaton, joined: pa.Array) -> np.ndarray:
-    """Log10 probability of each text.
-
-    No state looks back further than ``ORDER - 1`` bytes, so stretches of a text
-    are read side by side, each led in by the bytes before it."""
-    data, begin, lengths = text_bytes(joined)
-    counts = -(-lengths // STRETCH)
-    owner = np.repeat(np.arange(len(lengths)), counts)
-    turn = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    start, held = begin[owner] + turn * STRETCH, np.minimum(lengths[owner] - turn * STRETCH, STRETCH)
-    order = np.argsort(-held, kind="stable")
-    step, weight, width = automaton.step.reshape(-1), automaton.weight.reshape(-1), automaton.step.shape[1]
-    sums = np.zeros(len(owner))
-    for at in range(0, len(order), STRETCHES_AT_ONCE):
-        rows = order[at : at + STRETCHES_AT_ONCE]
-        state = np.zeros(len(rows), np.int64)
-        alive = len(rows)
-        for i in range(1 - ORDER, int(held[rows[0]])):
-            while alive and i >= held[rows[alive - 1]]:
-                alive -= 1
-            arc = state[:alive] * width + automaton.codes[data[start[rows[:alive]] + i]]
-            if i >= 0:
-                sums[rows[:alive]] += weight[arc]
-            state[:alive] = step[arc]
-    return np.bincount(owner, sums, len(lengths))
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -228,59 +148,64 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     training), train_tokens, base_score (by word frequencies) and score (by the
     automaton), both log10 probabilities. Null texts count as empty ones, which
     hold the end only. Repeated rows are scored each on its own; other columns
-    are ignored. Without training texts all bytes are equally likely.
+    are ignored. Without training texts every word is the unknown one, and certain.
     """
-    counts = saved(count_text(training), "text-counts")
-    words = counts.where("kind = 0").select("key", "n")
-    n_texts = counts.where("kind = 2").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("key")).first()
-    total = n_words + n_texts
-    below = total + 0.5 * (distinct + (n_texts > 0) + 1)
-    arcs = context_arcs(counts.where("kind = 1")).toPandas()
-    common = words.where(F.col("n") > total * FREQUENT_WORD).toPandas().sort_values("key")  # at most 1 / FREQUENT_WORD
-    automaton = compile_automaton(*(arcs[c].to_numpy(np.int64) for c in ("size", "key", "n")))
-    carried = docs.sparkSession.sparkContext.broadcast((automaton, common["key"].to_numpy(), common["n"].to_numpy()))
-    end = float(np.log10((n_texts + 0.5) / below)) if below else 0.0
-    below = below or 0.5
+    counts = saved(count_text(training).where((F.col("context") == NO_CONTEXT) | (F.col("n") >= LEAST_SEEN)), "text-counts")
+    total, distinct = counts.where(F.col("context") == NO_CONTEXT).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    below = total + 0.5 * (distinct + 1)
+    unknown = float(np.log10(0.5 / below))
+    model = saved(weights(counts, below), "text-weights")
+    common = model.where(F.col("n") > total * FREQUENT).toPandas().sort_values("key")
+    carried = docs.sparkSession.sparkContext.broadcast(tuple(common[c].to_numpy() for c in ("key", "base", "gain")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, keys, n = carried.value
+        keys, base, gain = carried.value
         for whole in batches:
             for at in range(0, whole.num_rows, DOCS_AT_ONCE):
                 batch = whole.slice(at, DOCS_AT_ONCE)
-                part = words_of(batch.column("text"))
-                place = np.searchsorted(keys, part.hashes).clip(0, max(0, len(keys) - 1))
-                known = keys[place] == part.hashes if len(keys) else np.zeros(len(part.hashes), bool)
-                gain = np.where(known, np.log10((n[place] + 0.5) / below), 0) if len(keys) else np.zeros(len(known))
-                owner = np.repeat(np.arange(len(part.counts)), part.counts)
-                rare = ~known[part.codes]
-                edges = np.concatenate([[0], np.cumsum(np.bincount(owner[rare], minlength=len(part.counts)))])
+                steps = steps_of(batch.column("text"))
+                sums, rest = np.zeros((3, batch.num_rows)), []
+                pairs, places = np.unique(steps.pairs, return_inverse=True)
+                for wanted, codes in ((steps.hashes, steps.words), (pair_key(*steps.pair_hashes(pairs)), places)):
+                    at_key = np.searchsorted(keys, wanted).clip(0, max(0, len(keys) - 1))
+                    held = keys[at_key] == wanted if len(keys) else np.zeros(len(wanted), bool)
+                    here = held[codes]
+                    found, owner = at_key[codes[here]], steps.owner[here]
+                    for i, values in enumerate((~np.isnan(base[found]), np.nan_to_num(base[found]), gain[found])):
+                        sums[i] += np.bincount(owner, values, batch.num_rows)
+                    rest.append((steps.owner[~here], wanted[codes[~here]]))
+                owner, wanted = (np.concatenate(x) for x in zip(*rest))
+                edges = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=batch.num_rows))])
                 columns = {
                     "doc_id": batch.column("doc_id"),
-                    "n_tokens": pa.array(part.counts + 1),
-                    "known": pa.array(np.bincount(owner, known[part.codes], len(part.counts)).astype(np.int64) + int(n_texts > 0)),
-                    "base": pa.array(np.bincount(owner, gain[part.codes], len(part.counts)) + end),
-                    "score": pa.array(text_scores(automaton, part.joined)),
-                    "rare": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(part.hashes[part.codes[rare]], pa.int64())),
+                    "n_tokens": pa.array(np.bincount(steps.owner, minlength=batch.num_rows)),
+                    "known": pa.array(sums[0].astype(np.int64)),
+                    "base": pa.array(sums[1]),
+                    "gain": pa.array(sums[2]),
+                    "rest": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(wanted[np.argsort(owner, kind="stable")], pa.int64())),
                 }
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    scored = docs.select("doc_id", lowered(docs)).mapInArrow(score, "doc_id long, n_tokens long, known long, base double, score double, rare array<long>")
-    scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+    read = docs.select("doc_id", lowered(docs)).mapInArrow(score, "doc_id long, n_tokens long, known long, base double, gain double, rest array<long>")
+    # What is known of a text travels with its first look-up, which is for its own number and finds nothing.
+    own = F.struct("doc_id", "n_tokens", "known", "base", "gain")
     looked_up = (
-        scored.select("row", F.explode("rare").alias("key"))
-        .join(words, "key", "left")
-        .groupBy("row")
-        .agg(F.count("n").alias("more"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / below)).alias("rest"))
+        read.withColumn("row", F.monotonically_increasing_id())
+        .select("row", own.alias("own"), F.posexplode(F.concat(F.array("row"), "rest")).alias("turn", "key"))
+        .select("row", "key", F.when(F.col("turn") == 0, F.col("own")).alias("own"))
+        .join(model.where(F.col("n") <= total * FREQUENT).select("key", "base", "gain"), "key", "left")
+        .where("own is not null or gain is not null")
     )
-    return scored.drop("rare").join(looked_up, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"),
-        "score",
+    both = lambda name: F.sum(F.coalesce(f"own.{name}", F.lit(0.0)) + F.coalesce(name, F.lit(0.0)))
+    summed = looked_up.groupBy("row").agg(
+        F.max("own.doc_id").alias("doc_id"),
+        F.sum("own.n_tokens").alias("n_tokens"),
+        (F.sum("own.known") + F.count("base")).alias("n_known"),
+        both("base").alias("base"),
+        both("gain").alias("gain"),
     )
+    base_score = F.col("base") + (F.col("n_tokens") - F.col("n_known")) * unknown
+    return summed.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), base_score.alias("base_score"), (base_score + F.col("gain")).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -142,16 +143,32 @@ def test_language_model_scores(docs):
     assert empty.train_tokens == 0 and empty.n_known == 0
 
 
-def test_automaton_probabilities_add_up_to_one():
-    joined = pa.array(["the cat the hat \n", "the bat \n", "\n"])
-    keys, n = language_model.ngrams(language_model.text_bytes(joined)[0])
-    rows: dict = {}
-    for key, count in zip(keys.tolist(), n.tolist()):
-        for size in range(1, language_model.ORDER + 1):
-            prefix = key >> 8 * (language_model.ORDER - size)
-            if prefix % 256:
-                rows[size, prefix] = rows.get((size, prefix), 0) + count
-    automaton = language_model.compile_automaton(*(np.array(x) for x in zip(*((s, k, c) for (s, k), c in rows.items()))))
-    seen = int((automaton.codes < automaton.weight.shape[1] - 1).sum())
-    chance = 10 ** automaton.weight.astype(float)
-    assert np.allclose(chance[:, :-1].sum(axis=1) + chance[:, -1] * (256 - seen), 1, atol=1e-4)
+def test_automaton_matches_plain_probabilities(spark):
+    """Every word's chances after every other, which add up to one, and texts scored by them."""
+    texts = ["the cat the hat", "The cat", "the bat", "", "a cat sat"]
+    frame = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    read = [["$", *t.lower().split(), "$"] for t in texts]
+    single = Counter(w for t in read for w in t[1:])
+    pairs = {p: n for p, n in Counter(p for t in read for p in zip(t, t[1:])).items() if n >= 2}
+    total, words = sum(single.values()), [*single, "unknown"]
+
+    def chance(before, word):
+        own = {w: n - 0.75 for (b, w), n in pairs.items() if b == before}
+        seen = single[before] or 1
+        return own.get(word, 0) / seen + (1 - sum(own.values()) / seen) * (single[word] + 0.5) / (total + 0.5 * len(words))
+
+    assert all(abs(sum(chance(b, w) for w in words) - 1) < 1e-9 for b in words)
+    asked = [*texts, "the unknown cat", "cat the the", "sat"]
+    scores = {r.doc_id: r for r in language_model.score_documents(frame(asked), frame(texts)).collect()}
+    for i, text in enumerate(asked):
+        path = ["$", *text.lower().split(), "$"]
+        assert abs(scores[i].score - sum(np.log10(chance(*p)) for p in zip(path, path[1:]))) < 1e-6
+
+
+def test_rare_phrases_count_in_a_large_corpus(spark):
+    """A pair of words seen three times among 600,000 others."""
+    rows = [(i, prose(6000, 1000 + i)) for i in range(100)] + [(200 + i, "violet quartz") for i in range(3)]
+    training = spark.createDataFrame(rows, "doc_id long, text string")
+    asked = spark.createDataFrame([(1, f"{WORDS[0]} violet quartz {WORDS[1]}"), (2, f"{WORDS[0]} quartz violet {WORDS[1]}")], "doc_id long, text string")
+    scores = {r.doc_id: r for r in language_model.score_documents(asked, training).collect()}
+    assert abs(scores[1].base_score - scores[2].base_score) < 1e-6 and scores[1].score > scores[2].score + 3
