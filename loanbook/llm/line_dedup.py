@@ -1,4 +1,4 @@
-"""Deleting runs of lines that an earlier document already holds.
+"""Deleting lines, alone or in runs, that an earlier document already holds.
 
 Lines are compared by hash. A *gram* is a line with as many of its successors
 as it takes to reach 20 words. Of all grams that begin within 30 words, the one
@@ -8,6 +8,11 @@ joined with their first occurrence in the corpus; where there is an earlier one,
 the match is extended line by line in both directions as long as each two
 neighbouring lines have also been neighbours before, and the run is deleted.
 
+Headers and footers are shorter and stand beside lines of a document's own. So a
+line of ``LINE_WORDS`` words or more that at least ``SEVERAL`` documents hold is
+a fingerprint by itself, and is deleted from all but the first. Shorter lines
+are often equal by chance and go only as part of a run.
+
 Only first occurrences are joined, never all pairs, so a line that a third of
 all documents share costs as little as any other.
 """
@@ -21,6 +26,8 @@ from loanbook.llm.common import WORD, saved, table
 
 GRAM_WORDS = 20
 GUARANTEED_WORDS = 50
+LINE_WORDS = 4
+SEVERAL = 3
 
 
 def document_key(docs: DataFrame):
@@ -41,7 +48,9 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 def fingerprints(lines: DataFrame) -> DataFrame:
     """``lines`` plus ``start`` (words before the line), ``pair`` (hash of the line and
-    the one before, null for the first) and ``gram`` (null unless it is a fingerprint)."""
+    the one before, null for the first), ``gram`` (null unless it is a fingerprint),
+    ``alone`` (the hash, null if the line or its text is too short to be judged by
+    itself) and ``turn`` (1 for the first such line of its document)."""
     own = Window.partitionBy("doc_key")
     in_turn = own.orderBy("line")
     by_start = own.orderBy("start")
@@ -53,29 +62,34 @@ def fingerprints(lines: DataFrame) -> DataFrame:
         .withColumn("start", F.sum("words").over(in_turn) - F.col("words"))
         .withColumn("pair", F.xxhash64(F.lag("hash").over(in_turn), F.col("hash"), F.lit(2)))
         .withColumn("pair", F.when(F.col("start") > 0, F.col("pair")))
+        .withColumn("alone", F.when((F.col("words") >= LINE_WORDS) & (F.sum("words").over(own) >= GRAM_WORDS), F.col("hash")))
+        .withColumn("turn", F.row_number().over(Window.partitionBy("doc_key", "hash").orderBy("line")))
         .withColumn("whole", F.sum("words").over(own) - F.col("start") >= GRAM_WORDS)
         .withColumn("gram", F.when(F.col("whole"), gram))
         .withColumn("least", F.when(F.col("whole"), least))
         .withColumn("gram", F.when(F.array_contains(chosen, F.col("start")), F.col("gram")))
-        .select("doc_id", "doc_key", "line", "start", "pair", "gram")
+        .select("doc_id", "doc_key", "line", "start", "pair", "gram", "alone", "turn")
     )
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines to delete: doc_key and ``lines``, an array of line numbers.
 
-    Of equal runs the one in the document of the smallest doc_id stays (null
+    Of equal runs or lines the one in the document of the smallest doc_id stays (null
     first), and within a document the first."""
     marked = saved(fingerprints(document_lines(docs)), "line-marks")
     place = F.struct("doc_id", "doc_key", "line")
-    probes = marked.select("doc_key", "line", place.alias("place"), F.explode(F.array(F.struct(F.lit(True).alias("is_gram"), F.col("gram").alias("key")), F.struct(F.lit(False).alias("is_gram"), F.col("pair").alias("key")))).alias("p"))
+    common = saved(marked.where("alone is not null and turn = 1").groupBy("alone").count().where(F.col("count") >= SEVERAL).select("alone"), "common-lines")
+    probe = lambda kind, key: F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key"))
+    probes = marked.select("doc_key", "line", place.alias("place"), F.explode(F.array(probe("gram", "gram"), probe("pair", "pair"))).alias("p"))
+    probes = probes.unionByName(marked.join(common, "alone").select("doc_key", "line", place.alias("place"), probe("line", "alone").alias("p")))
     probes = probes.select("doc_key", "line", "place", "p.*").where("key is not null")
     first = probes.groupBy("key").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "first")
     seen = (
         probes.join(first, "key")
         .where(F.col("place") > F.col("first"))
         .groupBy("doc_key", "line")
-        .agg(F.bool_or("is_gram").alias("gram_seen"), F.bool_or(~F.col("is_gram")).alias("pair_seen"))
+        .agg(*[F.bool_or(F.col("kind") == kind).alias(f"{kind}_seen") for kind in ("gram", "pair", "line")])
     )
     in_turn = Window.partitionBy("doc_key").orderBy("line")
     reach = F.max(F.when(F.col("gram_seen"), F.col("start") + GRAM_WORDS)).over(in_turn)
@@ -85,14 +99,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .withColumn("matched", F.coalesce(F.col("start") < reach, F.lit(False)))
         .withColumn("run", F.sum(F.when(F.coalesce("pair_seen", F.lit(False)), 0).otherwise(1)).over(in_turn))
         .withColumn("repeated", F.bool_or("matched").over(Window.partitionBy("doc_key", "run")))
-        .where("repeated")
+        .where("repeated or line_seen")
         .groupBy("doc_key")
         .agg(F.sort_array(F.collect_list("line")).alias("lines"))
     )
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without repeated runs in ``text``, and ``deleted_lines``, their line numbers.
+    """``docs`` without repeated lines in ``text``, and ``deleted_lines``, their line numbers.
 
     Every row stays, even if no line of it does (its text is then empty). Null
     texts stay null, texts under 20 words are never touched, repeated rows are
@@ -107,5 +121,5 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without the runs of lines that an earlier one holds."""
+    """Every document's text without the lines and runs of lines that an earlier one holds."""
     return drop_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))

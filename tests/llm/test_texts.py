@@ -99,6 +99,20 @@ def test_repeated_lines_go_from_the_later_document(docs):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_headers_and_footers_go_where_several_documents_hold_them(spark):
+    """Short shared lines between lines of each text's own; clean texts stay as they are."""
+    header, footer = "all news of the day", "printed on recycled paper"
+    own = lambda i: f"{prose(30, 300 + i)}\n{prose(8, 400 + i)}\n{prose(30, 500 + i)}"
+    rows = [(i, f"{header}\n{own(i)}\n{footer}") for i in range(5)] + [(i, own(i)) for i in range(10, 20)]
+    rows += [(20, f"shared by only two\n{own(20)}"), (21, f"shared by only two\n{own(21)}")]
+    rows += [(22, "\n".join(["a refrain of one text", own(22), "a refrain of one text", own(23), "a refrain of one text"]))]
+    rows += [(i, f"Yes.\n{own(i)}") for i in range(30, 35)]
+    texts = dict(rows)
+    kept = {r.doc_id: r for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(kept[i].text == own(i) and kept[i].deleted_lines == [0, 4] for i in range(1, 5))
+    assert all(kept[i].text == texts[i] and kept[i].deleted_lines == [] for i in texts if i not in range(1, 5))
+
+
 def test_repeated_passages_are_reported_with_their_place(docs):
     texts = {r.doc_id: r.text for r in docs.collect()}
     found = {r.doc_id: r for r in passage_dedup.repeated_passages(docs).collect()}
