@@ -15,12 +15,19 @@ from pyspark.sql import functions as F
 from loanbook.llm import language, line_dedup, mixing, packing, similar_texts
 from loanbook.llm.common import saved, table
 
+LEAST_SCORE = 0.5  # one language is likelier than all others together
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; texts that are null or have no letter go."""
+    """Documents whose language can be told with a probability of ``LEAST_SCORE``.
+
+    Texts that are null or have no letter go. Where no document has a label to
+    learn from, all others stay."""
     reader = language.train_reader(docs.select("doc_id", "text", "lang"))
+    if reader is None:
+        return docs.where(language.has_letter(docs["text"]))
     labelled = language.label_languages(docs, reader)
-    return labelled.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    return labelled.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loanbook.llm import language, language_model, line_dedup, mixing, packing, passage_dedup, similar_texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string"
@@ -134,6 +135,18 @@ def test_language_is_told_for_texts_not_seen(spark):
     assert language.train_reader(labelled.limit(0)) is None
 
 
+def test_texts_of_no_clear_language_go_and_unlabelled_ones_stay(spark):
+    """Three made-up languages of different letters, and a text with a third of each."""
+    draw, letters = random.Random(4), ("aeionr", "kuywzx", "bcdfgh")
+    text = lambda kind, n=40: " ".join("".join(draw.choices(letters[kind], k=6)) for _ in range(n))
+    rows = [(i, text(i % 3), f"l{i % 3}") for i in range(120)]
+    rows += [(200, " ".join(text(kind, 30) for kind in range(3)), None), (201, "12 !", None), (202, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = lambda frame: {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, frame, "").collect()}
+    assert kept(docs) == set(range(120))
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == {*range(120), 200}
+
+
 def test_gradients_match_differences():
     reader = language.ByteReader(["a", "b"])
     rows, held, wanted = np.random.default_rng(0).integers(0, 255, (4, 64)).astype("u1"), np.array([64, 9, 64, 1]), np.array([0, 1, 1, 0])
