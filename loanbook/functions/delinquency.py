@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-MOST_MONTHS_BACK = 60_000_000
+# The earliest date that Spark's date type holds is 23 June of this year.
+EARLIEST_YEAR, EARLIEST_MONTH, EARLIEST_DAY = -5_877_641, 6, 23
+MOST_DAYS = 2**31 - 1
 
 
 def installments_missed(overdue: Column, due: Column) -> Column:
@@ -32,14 +33,13 @@ def first_missed_date(snapshot: Column, missed: Column) -> Column:
 
     ``add_months`` clamps the day to the end of a shorter month: 2023-03-31
     minus one month is 2023-02-28, while 2023-02-28 minus one is 2023-01-28.
-    NULL unless ``missed`` is positive. Beyond ``MOST_MONTHS_BACK``, about five
-    million years, a date no longer fits its type and is NULL as well, since
-    ``add_months`` would raise and one absurd ratio must not stop the job.
+    NULL unless ``missed`` is positive. A date before the earliest one that
+    the date type holds is NULL as well, since ``add_months`` would raise and
+    one absurd ratio must not stop the job.
     """
-    return F.when(
-        (missed > 0) & (missed <= MOST_MONTHS_BACK),
-        F.add_months(snapshot, -missed),
-    )
+    months_left = (F.year(snapshot) - EARLIEST_YEAR) * 12 + F.month(snapshot) - EARLIEST_MONTH - missed
+    fits = (months_left > 0) | ((months_left == 0) & (F.dayofmonth(snapshot) >= EARLIEST_DAY))
+    return F.when((missed > 0) & fits, F.add_months(snapshot, -missed))
 
 
 def days_past_due(overdue: Column, snapshot: Column, first_missed: Column) -> Column:
@@ -48,8 +48,10 @@ def days_past_due(overdue: Column, snapshot: Column, first_missed: Column) -> Co
     Computed only while arrears are positive, otherwise 0. Positive arrears
     without a first missed date (nothing, or a negative amount, due) give
     NULL. ``overdue`` must already be zero-filled, since ``NaN > 0`` is true.
+    More days than an int holds count as the greatest int.
     """
-    return F.when(overdue > 0, F.datediff(snapshot, first_missed)).otherwise(F.lit(0))
+    days = F.unix_date(snapshot).cast("bigint") - F.unix_date(first_missed)
+    return F.when(overdue > 0, F.when(days.isNotNull(), F.least(days, F.lit(MOST_DAYS)).cast("int"))).otherwise(F.lit(0))
 
 
 def dpd_flag(dpd: Column, threshold: int) -> Column:

@@ -34,15 +34,34 @@ def parse_decimal(c: Column) -> Column:
     return _plain(c).try_cast(_DECIMAL)
 
 
+# Sign, digits before the point, digits after it, exponent.
+_NUMBER = r"^([+-]?)(?=\.?[0-9])([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+
+
+def _whole_part(text: Column) -> Column:
+    """Text such as ``.5`` or ``6.99e1`` as an int, cut off at the shifted point digit by digit."""
+    sign, whole, rest, exponent = (F.regexp_extract(text, _NUMBER, i) for i in range(1, 5))
+    digits = F.concat(whole, rest)
+    shift = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("int"))
+    point = F.length(whole) + shift.cast("bigint")
+    kept = (
+        F.when((point <= 0) | exponent.startswith("-") & shift.isNull() | ~digits.rlike("[1-9]"), F.lit("0"))
+        .when(point <= F.length(digits), F.substr(digits, F.lit(1), point.cast("int")))
+        .when(point <= F.length(digits) + 10, F.concat(digits, F.repeat(F.lit("0"), (point - F.length(digits)).cast("int"))))
+    )
+    return F.when(text.rlike(_NUMBER), F.concat(sign, kept).try_cast("int"))
+
+
 def parse_integer(c: Column) -> Column:
-    """Trimmed text read as a decimal and truncated toward zero to an int.
+    """Trimmed text read as a decimal number and truncated toward zero to an int.
 
-    ``'6'`` and ``'6.0'`` give 6, ``'3.7'`` gives 3, ``'-3.7'`` gives -3; junk,
-    empty text, ``'NaN'`` and values outside int range give NULL.
+    ``'6'`` and ``'6.0'`` give 6, ``'3.7'`` gives 3, ``'-3.7'`` gives -3 and
+    ``'.9999999999'`` gives 0; junk, empty text, ``'NaN'`` and values outside
+    int range give NULL. No digit is rounded, however many there are.
     """
     text = _plain(c)
-    # Digits after the point are cut off as text, since a cast would round long ones up first.
-    return F.regexp_replace(text, r"^([+-]?[0-9]+)\.[0-9]*$", "$1").try_cast(_DECIMAL).try_cast("int")
+    usual = F.regexp_replace(text, r"\.[0-9]*$", "").try_cast("int")
+    return F.when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?$"), usual).otherwise(_whole_part(text))
 
 
 def parse_float(c: Column) -> Column:

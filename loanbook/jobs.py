@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.calendar import as_date, month_spine, month_starts
 from loanbook.functions.delinquency import label_definition_tag as tag
-from loanbook.operators import analysis, quality, requests, restatement
+from loanbook.operators import analysis, early_scores, quality, requests, restatement
+from loanbook.operators.borrowers import resolve_borrowers
 from loanbook.operators.cleaning import enforce_schema, fill_numeric_nulls, midnight_rows, snapshot_filter
 from loanbook.operators.forecast import roll_rate_forecast as project_buckets
 from loanbook.operators.labels import gold_rows, labelled_rows, with_dpd_flag
 from loanbook.operators.labels import label_projection as project_labels
 from loanbook.operators.labels import mob_filter as keep_mob
+from loanbook.operators.returns import loan_effective_rates
 from loanbook.operators.silver import silver_rows
-from loanbook.plans import refresh
+from loanbook.operators.survival import default_survival_curves as survival_curves
+from loanbook.plans import history, reach, refresh
 from loanbook.plans.backfill import backfill_layers, incomplete_dates, monthly_backfill as run_backfill
 from loanbook.plans.backfill import backfill_row_counts as count_layers
 from loanbook.plans.stages import (
@@ -46,7 +49,7 @@ from loanbook.schema import (
 )
 from loanbook.sources import layers
 from loanbook.sources.ledger import read_ledger_table
-from loanbook.workspace import fresh_store
+from loanbook.workspace import fresh_store, stored
 
 log = logging.getLogger(__name__)
 
@@ -475,3 +478,51 @@ def arrears_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 def vintage_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll-rate matrix per origination month over the default range."""
     return restatement.vintage_roll_rates(current_rows(spark, data_dir, "loan_start_date", "dpd"), DEFAULT_START, DEFAULT_END)
+
+
+# ------------------------------------------- borrowers, versions, scores ----
+
+def borrower_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One borrower per loan, however its borrower keys are written."""
+    return resolve_borrowers(_ledger(spark, data_dir))
+
+
+def ledger_version_history(spark: SparkSession, data_dir: str, watermark=DEFAULT_WATERMARK) -> DataFrame:
+    """Store the exports up to ``watermark``, then the later ones; return all versions with their validity."""
+    ledger, root = _ledger(spark, data_dir), fresh_store(spark, "history")
+    late = F.col("extracted_at") > F.lit(watermark).cast("timestamp_ntz")
+    history.add_exports(spark, ledger.where(~late), root)
+    history.add_exports(spark, ledger.where(late), root)
+    return history.read_history(spark, root)
+
+
+def _early_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = current_rows(spark, data_dir, "mob", "dpd")
+    return stored(early_scores.early_histories(current, DEFAULT_START, DEFAULT_END), "early-histories")[0]
+
+
+def early_default_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of a bad month-6 label for every loan that has none yet."""
+    return early_scores.early_default_scores(_early_histories(spark, data_dir))
+
+
+def early_default_backtest(spark: SparkSession, data_dir: str, start="2024-01-01", end=DEFAULT_END) -> DataFrame:
+    """How well early scores would have foretold each month's labels, learning only from earlier ones."""
+    return early_scores.early_default_backtest(_early_histories(spark, data_dir), month_starts(start, end))
+
+
+def default_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each origination month's loans without default by month on book."""
+    return survival_curves(current_rows(spark, data_dir, "loan_start_date", "tenure", "mob", "dpd"))
+
+
+def loan_effective_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each finished loan earned or lost per month."""
+    return loan_effective_rates(current_rows(spark, data_dir, "loan_start_date", "tenure", "loan_amt", "paid_amt"))
+
+
+def borrower_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the borrowers of each month, then estimate those of every range of months."""
+    root = fresh_store(spark, "reach")
+    reach.summarise_months(_ledger(spark, data_dir), root, month_starts(DEFAULT_START, DEFAULT_END))
+    return reach.borrower_reach(spark, root, DEFAULT_START, DEFAULT_END)

@@ -15,7 +15,7 @@ from loanbook.functions.calendar import month_starts
 from loanbook.schema import DEFAULT_END, DEFAULT_START
 
 _MIDNIGHT = "snapshot_date = CAST(CAST(snapshot_date AS DATE) AS TIMESTAMP)"
-_RANGE = "snapshot_date IN ({})".format(
+DEFAULT_RANGE = "snapshot_date IN ({})".format(
     ", ".join(f"TIMESTAMP '{d.isoformat()} 00:00:00'" for d in month_starts(DEFAULT_START, DEFAULT_END))
 )
 
@@ -75,7 +75,7 @@ silver AS (
   FROM dated)"""
 
 
-RANGE_SILVER_CTES = silver_ctes(_RANGE)
+RANGE_SILVER_CTES = silver_ctes(DEFAULT_RANGE)
 MIDNIGHT_SILVER_CTES = silver_ctes(_MIDNIGHT)
 ONE_DATE_SILVER_CTES = silver_ctes("snapshot_date = TIMESTAMP '2024-01-01 00:00:00'")
 
@@ -157,7 +157,7 @@ SNAPSHOT_ROW_COUNTS = f"""
 WITH spine AS (SELECT CAST(d AS DATE) AS snapshot_date
                FROM generate_series(DATE '{DEFAULT_START}', DATE '{DEFAULT_END}', INTERVAL 1 MONTH) t(d)),
 counts AS (SELECT CAST(snapshot_date AS DATE) AS snapshot_date, count(*) AS rows
-           FROM lms_loan_daily WHERE {_RANGE} GROUP BY 1),
+           FROM lms_loan_daily WHERE {DEFAULT_RANGE} GROUP BY 1),
 per_date AS (SELECT spine.snapshot_date, CAST(coalesce(counts.rows, 0) AS BIGINT) AS rows
              FROM spine LEFT JOIN counts USING (snapshot_date))
 SELECT * FROM per_date
@@ -463,3 +463,47 @@ held AS (SELECT CAST(snapshot_date AS DATE) AS snapshot_date, count(*) AS n,
 SELECT snapshot_date, CAST(coalesce(sum(n), 0) AS BIGINT) AS source_rows, CAST(coalesce(sum(n), 0) AS BIGINT) AS bronze_rows,
        CAST(coalesce(sum(n), 0) AS BIGINT) AS silver_rows, CAST(coalesce(sum(labels), 0) AS BIGINT) AS label_rows
 FROM months LEFT JOIN held USING (snapshot_date) GROUP BY ROLLUP (snapshot_date)"""
+
+BORROWER_RESOLUTION = r"""WITH RECURSIVE
+keyed AS (SELECT DISTINCT loan_id, nullif(upper(regexp_replace(Customer_ID, '^\s+|\s+$', '', 'g')), '') AS key
+          FROM lms_loan_daily WHERE loan_id IS NOT NULL),
+links AS (SELECT DISTINCT a.key AS a, b.key AS b FROM keyed a JOIN keyed b USING (loan_id) WHERE a.key <> b.key),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b),
+roots AS (SELECT a AS key, min(b) AS root FROM reached GROUP BY 1),
+named AS (SELECT loan_id, min(coalesce(least(root, key), key)) AS borrower_id FROM keyed LEFT JOIN roots USING (key) GROUP BY 1)
+SELECT loan_id, borrower_id,
+       CASE WHEN borrower_id IS NULL THEN 1 ELSE count(*) OVER (PARTITION BY borrower_id) END AS borrower_loans
+FROM named"""
+
+LEDGER_VERSION_HISTORY = (
+    "WITH "
+    + silver_ctes(f"loan_id IS NOT NULL AND {_MIDNIGHT}", "(SELECT DISTINCT * FROM lms_loan_daily)")
+    + """,
+times AS (SELECT loan_id, snapshot_date, extracted_at,
+                 CAST(row_number() OVER w AS INTEGER) AS version, lead(extracted_at) OVER w AS valid_to
+          FROM (SELECT DISTINCT loan_id, snapshot_date, extracted_at FROM silver)
+          WINDOW w AS (PARTITION BY loan_id, snapshot_date ORDER BY extracted_at))
+SELECT loan_id, Customer_ID, loan_start_date, tenure, installment_num, loan_amt, due_amt, paid_amt, overdue_amt, balance,
+       snapshot_date, mob, installments_missed, first_missed_date, dpd, version, extracted_at AS valid_from, valid_to
+FROM silver JOIN times USING (loan_id, snapshot_date, extracted_at)"""
+)
+
+DEFAULT_SURVIVAL_CURVES = f"""WITH {CURRENT_CTES},
+loans AS (SELECT loan_id, CAST(date_trunc('month', min(loan_start_date)) AS DATE) AS vintage,
+                 min(mob) FILTER (WHERE dpd >= 30) AS default_mob, max(mob) AS last_mob, max(tenure) AS term
+          FROM current GROUP BY 1),
+grid AS (SELECT DISTINCT vintage, mob FROM current JOIN loans USING (loan_id) WHERE vintage IS NOT NULL),
+risks AS (
+  SELECT g.vintage, g.mob,
+         count(*) FILTER (WHERE coalesce(default_mob, CASE WHEN last_mob < term THEN last_mob END, g.mob) >= g.mob) AS at_risk,
+         count(*) FILTER (WHERE default_mob = g.mob) AS defaults
+  FROM grid g JOIN loans l ON l.vintage = g.vintage GROUP BY 1, 2)
+SELECT vintage, mob, at_risk, defaults, product(1 - defaults / at_risk) OVER (PARTITION BY vintage ORDER BY mob) AS survival
+FROM risks WHERE at_risk > 0"""
+
+MISSING_OBSERVATION_ALERTS = f"""WITH {silver_ctes(f"loan_id IS NOT NULL AND {_MIDNIGHT} AND day(snapshot_date) = 1")},
+punctual AS (SELECT * FROM silver WHERE extracted_at <= snapshot_date + INTERVAL 3 DAY),
+expected AS (SELECT DISTINCT loan_id, CAST(snapshot_date + INTERVAL 1 MONTH AS DATE) AS missing_date FROM punctual WHERE mob < tenure)
+SELECT loan_id, missing_date FROM expected e
+WHERE missing_date + INTERVAL 3 DAY < (SELECT max(extracted_at) FROM lms_loan_daily)
+  AND NOT EXISTS (SELECT 1 FROM punctual p WHERE p.loan_id = e.loan_id AND p.snapshot_date = e.missing_date)"""

@@ -17,7 +17,9 @@ empty table with all its columns.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import functools
 import re
 import uuid
 from collections.abc import Sequence
@@ -33,13 +35,14 @@ from loanbook.schema import (
     GOLD_COLUMNS,
     GOLD_SCHEMA,
     LEDGER_COLUMNS,
+    RAW_LEDGER_SCHEMA,
     SILVER_COLUMNS,
     SILVER_SCHEMA,
     require_columns,
 )
 from loanbook.sources.frames import empty_frame
-from loanbook.sources.ledger import CSV_OPTIONS
-from loanbook.workspace import folder_names, has_data_files, path_exists
+from loanbook.sources.ledger import CSV_OPTIONS, escape_null_marks, restore_null_marks
+from loanbook.workspace import data_folders, first_line, folder_names, path_exists
 
 BRONZE_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true")
 
@@ -172,9 +175,10 @@ def read_table(spark: SparkSession, root: str, schema: T.StructType, fmt: str, o
 
 # ---------------------------------------------------------------- bronze ----
 
-def _bronze_content(rows: DataFrame) -> DataFrame:
+def bronze_content(rows: DataFrame) -> DataFrame:
+    """Raw ledger rows as bronze files hold them, columns in the fixed order."""
     extras = [c for c in rows.columns if c not in LEDGER_COLUMNS]
-    return rows.select(
+    return escape_null_marks(rows).select(
         *BRONZE_FILE_COLUMNS,
         *extras,
         F.col("snapshot_date").cast("date").alias("snapshot_date"),
@@ -191,7 +195,7 @@ def write_bronze(rows: DataFrame, root: str, dates) -> PartitionWrite:
     """
     days = sorted({as_date(d) for d in dates})
     return overwrite_partitions(
-        _bronze_content(rows),
+        bronze_content(rows),
         root,
         ["snapshot_date"],
         [{"snapshot_date": d} for d in days],
@@ -200,9 +204,25 @@ def write_bronze(rows: DataFrame, root: str, dates) -> PartitionWrite:
     )
 
 
+def append_bronze(rows: DataFrame, root: str, part: str) -> None:
+    """Add raw ledger rows to the bronze partitions of their dates, as the part named ``part``.
+
+    Adding a part again replaces it, so a write that stopped halfway can be
+    repeated. ``write_bronze`` replaces a date with all its parts.
+    """
+    content = bronze_content(rows).withColumn("part", F.lit(part))
+    (
+        content.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**CSV_OPTIONS)
+        .partitionBy("snapshot_date", "part")
+        .csv(root)
+    )
+
+
 def _restore_bronze(text: DataFrame, snapshot) -> DataFrame:
     extras = [c for c in text.columns if c not in LEDGER_COLUMNS]
-    return text.select(
+    return restore_null_marks(text).select(
         *[F.col(c) for c in BRONZE_FILE_COLUMNS if c != "extracted_at"],
         snapshot.cast("timestamp_ntz").alias("snapshot_date"),
         F.col("extracted_at").try_cast("timestamp_ntz").alias("extracted_at"),
@@ -210,53 +230,57 @@ def _restore_bronze(text: DataFrame, snapshot) -> DataFrame:
     ).select(*LEDGER_COLUMNS, *extras)
 
 
+def no_ledger_rows(spark: SparkSession) -> DataFrame:
+    """A raw ledger without rows."""
+    return _empty(spark, RAW_LEDGER_SCHEMA)
+
+
+def read_csv_by_header(spark: SparkSession, paths: Sequence[str], what: str) -> list[DataFrame]:
+    """CSV files below ``paths`` as text, one table for each header found among them.
+
+    All files of a folder have the header of its first one; a file that
+    differs raises when read. Each table has ``_path``, the path of each
+    row's file. A missing declared column raises ``ValueError`` naming it.
+    """
+    headers: dict[tuple, list[str]] = {}
+    for path in paths:
+        for folder, file in data_folders(spark, path).items():
+            headers.setdefault(tuple(next(csv.reader([first_line(spark, file)]), ())), []).append(folder)
+    tables = []
+    for names, folders in headers.items():
+        require_columns(list(names), BRONZE_FILE_COLUMNS, what)
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in names])
+        reader = spark.read.schema(schema).options(**BRONZE_READ_OPTIONS, enforceSchema="false", recursiveFileLookup="true")
+        tables.append(reader.csv(folders).select("*", F.col("_metadata.file_path").alias("_path")))
+    return tables
+
+
 def read_bronze_date(spark: SparkSession, root: str, date) -> DataFrame:
     """One date's bronze partition, bound by that partition's own header.
 
     Only that directory is read. Columns come back as text except the two
-    timestamps; an empty text may come back as NULL. A partition without
-    rows reads as an empty table with the ledger columns.
+    timestamps. A partition without rows reads as an empty table with the
+    ledger columns.
     """
-    day = as_date(date)
-    path = partition_path(root, snapshot_date=day)
-    empty = T.StructType([T.StructField(c, T.StringType()) for c in BRONZE_FILE_COLUMNS])
-    if not has_data_files(spark, path):
-        text = _empty(spark, empty)
-    else:
-        text = spark.read.options(**BRONZE_READ_OPTIONS).option("inferSchema", "false").csv(path)
-    require_columns(text.columns, BRONZE_FILE_COLUMNS, f"bronze partition {day}")
-    return _restore_bronze(text, F.lit(day))
-
-
-def _bronze_header(spark: SparkSession, root: str) -> list[str]:
-    """The columns of the stored files, extra source columns included."""
-    try:
-        found = spark.read.options(**BRONZE_READ_OPTIONS).option("inferSchema", "false").csv(root).columns
-    except AnalysisException:  # nothing stored yet
-        return list(BRONZE_FILE_COLUMNS)
-    named = [c for c in found if c != "snapshot_date"]
-    return named if set(BRONZE_FILE_COLUMNS) - {"snapshot_date"} <= set(named) else list(BRONZE_FILE_COLUMNS)
+    return read_bronze(spark, root, [date])
 
 
 def read_bronze(spark: SparkSession, root: str, dates=None) -> DataFrame:
     """Bronze partitions as one table, optionally only those of ``dates``.
 
-    Every file's header is checked against the fixed column order, so a
-    partition written in another order raises instead of swapping values.
-    The date filter prunes partitions, so only the named dates are read.
+    Every partition is bound by its own header, so dates stored before the
+    export gained a column, or with columns in another order, read together
+    with the others; a column that a date lacks is NULL there. Only the
+    folders of the named dates are opened.
     """
-    # Only the file columns are declared; the date comes from the partition
-    # paths, which also works for folders written by a streaming file sink.
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in _bronze_header(spark, root)])
-    options = dict(BRONZE_READ_OPTIONS, enforceSchema="false")
-    text = read_table(spark, root, schema, "csv", options)
-    if "snapshot_date" not in text.columns:
-        text = text.withColumn("snapshot_date", F.lit(None).cast("date"))
-    text = text.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
-    if dates is not None:
-        days = sorted({as_date(d) for d in dates})
-        text = text.where(F.col("snapshot_date").isin(*[F.lit(d) for d in days]) if days else F.lit(False))
-    return _restore_bronze(text, F.col("snapshot_date"))
+    stored = {name.removeprefix("snapshot_date="): name for name in folder_names(spark, root) if name.startswith("snapshot_date=")}
+    wanted = sorted(stored) if dates is None else sorted({as_date(d).isoformat() for d in dates} & set(stored))
+    tables = read_csv_by_header(spark, [f"{root.rstrip('/')}/{stored[d]}" for d in wanted], "bronze partition")
+    day = F.substring_index(F.substring_index("_path", "snapshot_date=", -1), "/", 1).cast("date")
+    parts = [_restore_bronze(t, day).drop("_path") for t in tables]
+    if not parts:
+        return no_ledger_rows(spark)
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 # ---------------------------------------------------------------- silver ----

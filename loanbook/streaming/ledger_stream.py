@@ -4,10 +4,12 @@ The source is a folder into which the export drops Parquet files of raw
 ledger rows. Every job keeps its progress in a checkpoint folder, so after a
 stop it restarts from the last committed batch:
 
-* the append-only layers (bronze, silver, labels) use Spark's file sink,
-  whose commit log makes each batch visible exactly once;
-* keyed tables (current versions, latest loan state) get each batch as a part
-  of its own, which a replay replaces, and are merged when read;
+* bronze and the keyed tables (current versions, latest loan state) get each
+  batch as a part of its own, named by stream and batch, which a replay
+  replaces; the keyed tables are merged when read, and a batch run may replace
+  dates of a streamed bronze table;
+* silver rows and labels use Spark's file sink, whose commit log makes each
+  batch visible exactly once; only the stream may write to such a table;
 * the counts per date are small and written whole with each batch.
 
 By default a stream processes everything that has arrived and stops
@@ -28,8 +30,6 @@ from loanbook.operators.silver import silver_rows
 from loanbook.plans.refresh import merge_into_current
 from loanbook.schema import DEFAULT_DPD, DEFAULT_MOB, GOLD_COLUMNS, RAW_LEDGER_SCHEMA, SILVER_COLUMNS
 from loanbook.sources import layers
-from loanbook.sources.layers import BRONZE_FILE_COLUMNS
-from loanbook.sources.ledger import CSV_OPTIONS
 
 # How streams are triggered unless a caller says otherwise: process all that
 # has arrived, then stop (a scheduled run after each export).
@@ -51,13 +51,30 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def part_name(batch: DataFrame, batch_id: int) -> str:
+    """A name that no other stream and no other batch has, the same when the batch is replayed.
+
+    The stream's id is kept in its checkpoint, so it outlives restarts.
+    """
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
+def start_batches(stream: DataFrame, handle, checkpoint: str, trigger=None, mode: str = "append") -> StreamingQuery:
+    """Call ``handle(batch, part name)`` for every batch."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, part_name(batch, batch_id))
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(each).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or CATCH_UP)).start()
+
+
 def _start_files(
-    frame: DataFrame, path: str, checkpoint: str, fmt: str, partition_by, options=None, trigger=None
+    frame: DataFrame, path: str, checkpoint: str, partition_by, trigger=None
 ) -> StreamingQuery:
     writer = (
-        frame.writeStream.format(fmt)
+        frame.writeStream.format("parquet")
         .outputMode("append")
-        .options(**(options or {}))
         .option("checkpointLocation", checkpoint)
         .partitionBy(*partition_by)
         .trigger(**(trigger or CATCH_UP))
@@ -68,15 +85,13 @@ def _start_files(
 def stream_bronze(stream: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Append midnight rows to bronze partitions, values unchanged."""
     rows = stream.where(is_midnight(F.col("snapshot_date")))
-    extras = [c for c in rows.columns if c not in RAW_LEDGER_SCHEMA.fieldNames()]
-    content = rows.select(*BRONZE_FILE_COLUMNS, *extras, F.col("snapshot_date").cast("date").alias("snapshot_date"))
-    return _start_files(content, path, checkpoint, "csv", ["snapshot_date"], CSV_OPTIONS, trigger)
+    return start_batches(rows, lambda batch, part: layers.append_bronze(batch, path, part), checkpoint, trigger)
 
 
 def stream_silver(stream: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Append typed rows with delinquency measures to silver partitions."""
     rows = silver_rows(stream.where(is_midnight(F.col("snapshot_date"))))
-    return _start_files(rows.select(*SILVER_COLUMNS), path, checkpoint, "parquet", ["snapshot_date"], trigger=trigger)
+    return _start_files(rows.select(*SILVER_COLUMNS), path, checkpoint, ["snapshot_date"], trigger)
 
 
 def stream_labels(
@@ -85,7 +100,7 @@ def stream_labels(
     """Append the labels of arriving rows at month on book ``mob``."""
     rows = gold_rows(silver_rows(stream.where(is_midnight(F.col("snapshot_date")))), dpd, mob)
     return _start_files(
-        rows.select(*GOLD_COLUMNS), path, checkpoint, "parquet", ["label_def", "snapshot_date"], trigger=trigger
+        rows.select(*GOLD_COLUMNS), path, checkpoint, ["label_def", "snapshot_date"], trigger
     )
 
 
@@ -113,16 +128,7 @@ def stream_snapshot_counts(stream: DataFrame, path: str, checkpoint: str, trigge
 
 def stream_restatement_merge(stream: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Add each batch to the current-version table at ``path`` (see ``read_current``)."""
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(batch.sparkSession, batch, path, batch_id)
-
-    return (
-        stream.writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or CATCH_UP))
-        .start()
-    )
+    return start_batches(stream, lambda batch, part: merge_into_current(batch.sparkSession, batch, path, part), checkpoint, trigger)
 
 
 _LATEST_FIELDS = [c for c in SILVER_COLUMNS if c not in ("loan_id", "snapshot_date", "extracted_at")]
@@ -138,23 +144,12 @@ def stream_latest_loan_state(stream: DataFrame, path: str, checkpoint: str, trig
 
     A streaming aggregate keeps, per loan, the greatest (date, export time,
     values) seen so far, in the state store; in update mode each batch emits
-    only the loans it changed, and those are upserted into a table hashed
-    into ``STATE_BUCKETS`` partitions, rewriting only the touched buckets.
+    only the loans it changed, and those are added as a part of their own.
     """
     rows = silver_rows(stream.where(F.col("loan_id").isNotNull() & is_midnight(F.col("snapshot_date"))))
     state = rows.groupBy("loan_id").agg(F.max(_latest_key(rows)).alias("_s"))
     changed = state.select("loan_id", "_s.*")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        layers.write_part(batch, path, batch_id)
-
-    return (
-        changed.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or CATCH_UP))
-        .start()
-    )
+    return start_batches(changed, lambda batch, part: layers.write_part(batch, path, part), checkpoint, trigger, "update")
 
 
 def read_latest_state(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Folders that ``fresh_store`` gave out in this process; only these may be discarded.
+_given_out: set[str] = set()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,7 +37,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def fresh_store(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run's datamart under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/loanbook/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/loanbook/{name}-{uuid.uuid4().hex}"
+    _given_out.add(path)
+    return path
+
+
+def stored(frame: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """The same rows, written once to the shared folder and read back, and their path.
+
+    Steps that follow neither repeat the work nor depend on the executors that did it.
+    """
+    path = fresh_store(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``fresh_store`` gave out in this process; any other path is an error."""
+    if path not in _given_out:
+        raise ValueError(f"{path} was not made by this run")
+    folder, fs = _opened(spark, path)
+    fs.delete(folder, True)
+    _given_out.discard(path)
 
 
 def layer_path(store: str, layer: str) -> str:
@@ -42,36 +66,62 @@ def layer_path(store: str, layer: str) -> str:
     return f"{store.rstrip('/')}/{layer}"
 
 
+def _opened(spark: SparkSession, path: str):
+    """The Hadoop path object of ``path`` and its file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked of the path's Hadoop file system.
 
     Works for any scheme the session can read (local, HDFS, object stores) and
     for patterns such as ``datamart/silver/*``.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _opened(spark, path)
     return bool(fs.globStatus(hadoop_path))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the files and folders that match a pattern such as ``datamart/*/*.csv``."""
+    hadoop_path, fs = _opened(spark, pattern)
+    return sorted(status.getPath().toString() for status in fs.globStatus(hadoop_path) or [])
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders directly below ``path``; none if it does not exist."""
     if not path_exists(spark, path):
         return []
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _opened(spark, path)
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds at least one visible, non-empty file."""
+def data_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """Folders at or below ``path`` that hold visible, non-empty files, each with one of them.
+
+    ``path`` may also be such a file itself.
+    """
     if not path_exists(spark, path):
-        return False
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return {}
+    hadoop_path, fs = _opened(spark, path)
+    found: dict[str, str] = {}
     for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith((".", "_")) and status.getLen() > 0:
-            return True
-    return False
+        at = status.getPath()
+        if at.getName().startswith((".", "_")):
+            continue
+        if status.isDirectory():
+            found |= data_folders(spark, at.toString())
+        elif status.getLen() > 0:
+            found.setdefault(at.toString() if at.toString() == hadoop_path.toString() else at.getParent().toString(), at.toString())
+    return found
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file."""
+    hadoop_path, fs = _opened(spark, path)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hadoop_path), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()

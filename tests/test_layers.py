@@ -98,19 +98,28 @@ def test_definitions_do_not_overwrite_each_other(spark, scratch_dir):
     assert counts == {"30dpd_6mob": 3, "90dpd_6mob": 1}
 
 
-def test_partitions_with_other_column_order_are_refused(spark, scratch_dir):
-    # A partition written with its columns in another order must not be read
-    # with values silently swapped across columns.
+def test_every_partition_is_read_by_its_own_header(spark, scratch_dir):
+    # January has one more column than February, whose columns are in reverse order.
     rows = raw_frame(spark, [raw_row(snapshot_date=JAN)])
-    layers.write_bronze(rows, scratch_dir, [JAN.date()])
+    layers.write_bronze(rows.withColumn("branch", F.lit("north")), scratch_dir, [JAN.date()])
     content = rows.drop("snapshot_date")
-    odd_order = list(reversed(content.columns))
-    content.select(*odd_order).write.options(header="true").csv(f"{scratch_dir}/snapshot_date=2024-02-01")
-    # Read one date by its own header: values stay in their columns.
+    content.select(*reversed(content.columns)).write.options(header="true").csv(f"{scratch_dir}/snapshot_date=2024-02-01")
     feb = layers.read_bronze_date(spark, scratch_dir, FEB.date()).first()
     assert feb["loan_id"] == "LN000000000001" and feb["due_amt"] == "1000.0"
-    with pytest.raises(Exception):
-        layers.read_bronze(spark, scratch_dir).collect()
+    both = layers.read_bronze(spark, scratch_dir).orderBy("snapshot_date").collect()
+    assert [(r["snapshot_date"], r["loan_id"], r["due_amt"], r["branch"]) for r in both] == [
+        (JAN, "LN000000000001", "1000.0", "north"), (FEB, "LN000000000001", "1000.0", None)
+    ]
+
+
+def test_text_that_looks_like_the_null_mark_stays_text(spark, scratch_dir):
+    # Made-up keys that read like the mark for NULL, with one to three backslashes.
+    keys = ["\\N", "\\\\N", "\\\\\\N", "a\\N", "N", "", None]
+    ledger = raw_frame(spark, [raw_row(loan_id=f"L{i}", Customer_ID=k, snapshot_date=JAN) for i, k in enumerate(keys)])
+    layers.write_bronze(ledger, f"{scratch_dir}/bronze", [JAN.date()])
+    write_ledger_csv(ledger, f"{scratch_dir}/export")
+    for back in (layers.read_bronze(spark, f"{scratch_dir}/bronze"), read_ledger_csv(spark, f"{scratch_dir}/export")):
+        assert [r["Customer_ID"] for r in back.orderBy("loan_id").collect()] == keys
 
 
 def test_csv_source_binds_by_name(spark, scratch_dir):
