@@ -25,59 +25,113 @@ from loanbook.llm.common import saved, table
 
 PIECES_PER_GROUP = 16_384
 VOCABULARY = "word_bpe_49k.json"
-#: Stands between words that are encoded together; words that hold it are encoded alone.
+#: Ends each of several words that are encoded together; words that hold it are encoded alone.
 SEPARATOR = "\x01"
+WORDS_TOGETHER = 256
 CACHED_WORDS = 400_000
+SLICE_BYTES = 4 << 20
+
+_SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_UPPER = (np.arange(256) >= ord("A")) & (np.arange(256) <= ord("Z"))
+_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?"))
+_ALPHANUMERIC = np.isin(np.arange(256), [b for b in range(128) if chr(b).isalnum()])
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Parts of the texts that can be encoded one by one, and the number of parts before each text's end.
+
+    Texts are cut at white space, and before a stop or comma after a letter or
+    digit of ASCII, where a tokenizer for words cuts anyway; so a word is the
+    same with and without punctuation. A-Z become lower case unless a combining
+    mark or a special token might depend on it.
+    """
+    texts = texts.cast(pa.large_binary())
+    _, edges, data = texts.buffers()
+    edges = np.frombuffer(edges, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    if not len(texts) or edges[0] == edges[-1]:
+        return pa.array([], pa.string()), np.zeros(len(texts), np.int64)
+    letters = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]]
+    edges = edges - edges[0]
+    if not np.isin(letters, (0xCC, 0xCD)).any() and b"<|" not in letters.tobytes():
+        letters = letters + (_UPPER[letters] * 32).astype(np.uint8)
+    inside = ~_SPACES[letters]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1] | (_PUNCTUATION[letters[1:]] & _ALPHANUMERIC[letters[:-1]])
+    firsts = edges[:-1][edges[:-1] < len(letters)]
+    begins[firsts] = inside[firsts]
+    offsets = np.append(np.flatnonzero(begins[inside]), np.count_nonzero(inside)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(letters[inside])])
+    return words, np.searchsorted(np.flatnonzero(begins), edges[1:])
 
 
 class WordEncoder:
     """Token ids of texts, encoding each distinct word once.
 
-    Only for tokenizers that drop white space and never join what it separates,
-    so that a text's ids are those of its words in turn."""
+    Only for tokenizers that work in lower case, drop white space and never join
+    what white space or a stop or comma separates, so that a text's ids are
+    those of its words in turn. All ids lie in one array; a word is known by its
+    number, for which ``starts`` and ``sizes`` give its place there."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.separator = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
-        self.known: dict[str, np.ndarray] = {}
-
-    def words(self, words: list[str]) -> list[np.ndarray]:
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
+        separator = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        self.separator = separator[0] if len(separator) == 1 else None
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.pool, self.starts, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in turn and how many each has."""
+        if self.separator is None or any(SEPARATOR in w for w in words):
+            found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            return np.concatenate(found), np.array([len(f) for f in found], np.int64)
+        end = f" {SEPARATOR} "
+        joined = [end.join(words[i : i + WORDS_TOGETHER]) + end for i in range(0, len(words), WORDS_TOGETHER)]
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+        ends = np.flatnonzero(ids == self.separator)
+        return ids[ids != self.separator], np.diff(ends, prepend=-1) - 1
+
+    def numbers(self, words: list[str], repeated: np.ndarray) -> np.ndarray:
+        """Each word's number; of new words only the ``repeated`` ones are remembered for later."""
+        if len(self.starts) > CACHED_WORDS:
+            self._forget()
         known = self.known
-        new = [w for w in words if w not in known]
-        alone = [w for w in new if SEPARATOR in w or len(self.separator) != 1]
-        together = [w for w in new if SEPARATOR not in w] if len(self.separator) == 1 else []
-        for w in alone:
-            known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32)
-        for i in range(0, len(together), 256):
-            part = together[i : i + 256]
-            ids = np.array(self.tokenizer.encode(f" {SEPARATOR} ".join(part), add_special_tokens=False).ids, np.uint32)
-            ends = np.flatnonzero(ids == self.separator[0])
-            known.update(zip(part, np.split(ids, ends)))  # all but the first begin with the separator
-            for w in part[1:]:
-                known[w] = known[w][1:]
-        return [known[w] for w in words]
+        numbers = np.array([known.get(w, -1) for w in words], np.int64)
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            ids, sizes = self._encode([words[i] for i in new])
+            numbers[new] = len(self.starts) + np.arange(len(new))
+            self.starts = np.append(self.starts, len(self.pool) + np.cumsum(sizes) - sizes)
+            self.sizes = np.append(self.sizes, sizes)
+            self.pool = np.append(self.pool, ids)
+            known.update((words[i], int(numbers[i])) for i in new[repeated[new]])
+        return numbers
 
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in turn, and where each text's ids end."""
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        encoded = self.words(words.dictionary.to_pylist())
-        sizes = np.array([len(e) for e in encoded], np.int64)
-        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
-        pool = np.concatenate(encoded) if encoded else np.empty(0, np.uint32)
-        codes = words.indices.to_numpy(zero_copy_only=False)
-        lengths = sizes[codes] if len(codes) else np.empty(0, np.int64)
+        words, word_ends = split_words(texts)
+        if not len(words):
+            return np.empty(0, np.uint32), np.zeros(len(texts), np.int64)
+        coded = words.dictionary_encode()
+        codes = coded.indices.to_numpy()
+        numbers = self.numbers(coded.dictionary.to_pylist(), np.bincount(codes) > 1)
+        lengths = self.sizes[numbers][codes]
         ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        within = np.arange(total) - np.repeat(ends - lengths, lengths)
-        ids = pool[np.repeat(starts[codes], lengths) + within] if total else np.empty(0, np.uint32)
-        word_ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
-        return ids, np.concatenate([[0], ends])[word_ends.astype(np.int64)].astype(np.int64)
+        ids = self.pool[np.repeat(self.starts[numbers][codes] - (ends - lengths), lengths) + np.arange(ends[-1])]
+        return ids, np.append(0, ends)[word_ends]
+
+
+def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in turn, ``SLICE_BYTES`` of text or a single text at a time."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64)
+    cuts = np.append(np.unique(ends // SLICE_BYTES, return_index=True)[1], batch.num_rows)
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        yield batch.slice(start, end - start)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int, with_ids: bool = False) -> DataFrame:
@@ -92,8 +146,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int, with
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer)
         for whole in batches:
-            for at in range(0, whole.num_rows, 1024):
-                batch = whole.slice(at, 1024)
+            for batch in text_slices(whole):
                 texts = pc.fill_null(batch.column("text"), "")
                 ids, ends = encoder.texts(texts)
                 rows, start = [], 0
