@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,7 @@ _PROGRESS_SCHEMA = T.StructType(
         T.StructField("layer", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("finished_at", T.TimestampNTZType()),
+        T.StructField("exports", T.StringType()),
     ]
 )
 
@@ -62,16 +64,21 @@ def run_key(dates, dpd: int, mob: int, source: str = "") -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:32]
 
 
-def exports_mark(ledger: DataFrame, dates) -> str:
-    """The number of ledger rows of ``dates`` and the time of their last export."""
-    found = snapshot_filter(ledger, dates).agg(F.count(F.lit(1)).alias("rows"), F.max("extracted_at").alias("latest")).first()
-    return f"{found['rows']} rows until {found['latest']}"
+def exports_mark(rows: int, latest) -> str:
+    """What tells a set of exports from later ones: its size and its last export."""
+    return f"{rows} rows until {latest}"
 
 
-def resume_point(spark: SparkSession, mart: Datamart, key: str) -> tuple[str, set[str]]:
+def current_exports(ledger: DataFrame, dates) -> str:
+    """The mark of the ledger's rows of ``dates``."""
+    return exports_mark(*snapshot_filter(ledger, dates).agg(F.count(F.lit(1)), F.max("extracted_at")).first())
+
+
+def resume_point(spark: SparkSession, mart: Datamart, key: str, exports: Callable[[], str] | None = None) -> tuple[str, set[str]]:
     """The attempt to continue and its finished layers, or a new attempt.
 
-    The latest attempt with this key is resumed unless it completed.
+    The latest attempt with this key is resumed unless it completed, or
+    landed other rows than ``exports`` describes; only then is that asked.
     """
     fresh = (uuid.uuid4().hex, set())
     if not path_exists(spark, mart.path("_progress")):
@@ -80,16 +87,16 @@ def resume_point(spark: SparkSession, mart: Datamart, key: str) -> tuple[str, se
     latest = records.groupBy("attempt").agg(F.max("finished_at").alias("at")).orderBy(F.col("at").desc()).first()
     if latest is None:
         return fresh
-    layers_done = {r["layer"] for r in records.where(F.col("attempt") == latest["attempt"]).select("layer").collect()}
-    if COMPLETE in layers_done:
+    done = {r["layer"]: r["exports"] for r in records.where(F.col("attempt") == latest["attempt"]).select("layer", "exports").collect()}
+    if COMPLETE in done or (exports is not None and done.get("bronze") != exports()):
         return fresh
-    return latest["attempt"], layers_done
+    return latest["attempt"], set(done)
 
 
-def record_layer(spark: SparkSession, mart: Datamart, key: str, attempt: str, layer: str, rows: int) -> None:
+def record_layer(spark: SparkSession, mart: Datamart, key: str, attempt: str, layer: str, rows: int, exports: str | None = None) -> None:
     """Append the progress record of a finished layer (or of the whole run)."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    literal_frame(spark, [(key, attempt, layer, int(rows), now)], _PROGRESS_SCHEMA).write.mode("append").parquet(
+    literal_frame(spark, [(key, attempt, layer, int(rows), now, exports)], _PROGRESS_SCHEMA).write.mode("append").parquet(
         mart.path("_progress")
     )
 
@@ -109,13 +116,15 @@ def backfill_layers(
 
     With ``resume`` an unfinished attempt with the same inputs is continued
     and its finished layers are skipped. ``source`` identifies the rows to be
-    landed; by default it is taken from the ledger, so an attempt is only
-    continued if nothing was exported since. Partitions of dates outside
-    ``dates`` are never touched.
+    landed. By default the rows are watched while bronze is written, and an
+    attempt is only continued if the ledger still has the same ones; so the
+    ledger is read once unless there is such an attempt. Partitions of dates
+    outside ``dates`` are never touched.
     """
     days = sorted(set(dates))
-    key = run_key(days, dpd, mob, exports_mark(ledger, days) if source is None else source)
-    attempt, done = resume_point(spark, mart, key) if resume else (uuid.uuid4().hex, set())
+    key = run_key(days, dpd, mob, source or "")
+    exports = (lambda: current_exports(ledger, days)) if source is None else None
+    attempt, done = resume_point(spark, mart, key, exports) if resume else (uuid.uuid4().hex, set())
     run = BackfillRun(days, attempt)
     steps = {
         "bronze": lambda: land_bronze(ledger, mart, days),
@@ -130,7 +139,8 @@ def backfill_layers(
             continue
         written = steps[layer]() if days else None
         run.rows[layer] = written.rows if written else 0
-        record_layer(spark, mart, key, attempt, layer, run.rows[layer])
+        landed = exports_mark(written.rows, written.latest) if written and layer == "bronze" else None
+        record_layer(spark, mart, key, attempt, layer, run.rows[layer], landed)
     if done.union(run.rows) >= set(LAYERS):
         record_layer(spark, mart, key, attempt, COMPLETE, sum(run.rows.values()))
     return run

@@ -67,11 +67,14 @@ class PartitionWrite:
 
     ``rows`` is the number of rows written, ``filled`` the requested
     partitions that received rows and ``cleared`` those left empty.
+    ``latest`` is the greatest value of the column that the writer was asked
+    to watch.
     """
 
     rows: int
     filled: frozenset
     cleared: tuple
+    latest: object = None
 
 
 # Without adaptive execution a rebalance is a plain hash repartition, which
@@ -97,6 +100,7 @@ def overwrite_partitions(
     options: dict | None = None,
     rebalance: bool = True,
     few_partitions: bool = False,
+    watch: str | None = None,
 ) -> PartitionWrite:
     """Replace the ``requested`` partitions of a table with the rows of ``frame``.
 
@@ -110,7 +114,8 @@ def overwrite_partitions(
     While writing, two metrics are observed with constant work per
     row: the number of rows and the set of partition keys seen (bounded by
     the number of requested partitions). Requested partitions that received
-    no rows are then overwritten with an empty file.
+    no rows are then overwritten with an empty file. The greatest value of the
+    column ``watch`` is observed as well.
     """
     options = dict(options or {})
     requested = [dict(r) for r in requested]
@@ -119,13 +124,14 @@ def overwrite_partitions(
     if rebalance:
         frame = _rebalanced(frame, partition_by, few_partitions)
     filled: set[tuple] = set()
-    rows = 0
+    rows, latest = 0, None
     if requested:
         observation = Observation(f"partition_write_{uuid.uuid4().hex}")
         observed = frame.observe(
             observation,
             F.count(F.lit(1)).alias("rows"),
             F.collect_set(F.struct(*[F.col(c) for c in partition_by])).alias("keys"),
+            F.max(watch or F.lit(None).cast("int")).alias("latest"),
         )
         (
             observed.write.mode("overwrite")
@@ -136,7 +142,7 @@ def overwrite_partitions(
             .save(root)
         )
         metrics = observation.get
-        rows = int(metrics.get("rows") or 0)
+        rows, latest = int(metrics.get("rows") or 0), metrics.get("latest")
         filled = {tuple(k) for k in (metrics.get("keys") or [])}
     content_schema = T.StructType([f for f in frame.schema.fields if f.name not in partition_by])
     cleared = []
@@ -146,7 +152,7 @@ def overwrite_partitions(
             target = partition_path(root, **{c: keys[c] for c in partition_by})
             _empty(spark, content_schema).write.mode("overwrite").options(**options).format(fmt).save(target)
             cleared.append(key)
-    return PartitionWrite(rows, frozenset(filled), tuple(cleared))
+    return PartitionWrite(rows, frozenset(filled), tuple(cleared), latest)
 
 
 def write_part(rows: DataFrame, root: str, part, partition_by: Sequence[str] = ()) -> None:
@@ -201,6 +207,7 @@ def write_bronze(rows: DataFrame, root: str, dates) -> PartitionWrite:
         [{"snapshot_date": d} for d in days],
         "csv",
         CSV_OPTIONS,
+        watch="extracted_at",
     )
 
 

@@ -54,7 +54,7 @@ def test_restart_after_stop_matches_uninterrupted(spark, tiny, scratch_dir):
     clean = monthly_backfill(spark, ledger, Datamart(f"{scratch_dir}/clean"), START, END)
     stopped = Datamart(f"{scratch_dir}/stopped")
     written = land_bronze(ledger, stopped, days)
-    record_layer(spark, stopped, run_key(days, 30, 6, exports_mark(ledger, days)), "stopped-attempt", "bronze", written.rows)
+    record_layer(spark, stopped, run_key(days, 30, 6), "stopped-attempt", "bronze", written.rows, exports_mark(written.rows, written.latest))
     build_silver(spark, stopped, days[:2])
     run = backfill_layers(spark, ledger, stopped, days)
     assert run.skipped == ["bronze"] and run.attempt == "stopped-attempt"
