@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.calendar import as_date, month_spine, month_starts
 from loanbook.functions.delinquency import label_definition_tag as tag
-from loanbook.operators import analysis, early_scores, quality, requests, restatement
+from loanbook.operators import analysis, drift, early_scores, quality, requests, restatement
 from loanbook.operators.borrowers import resolve_borrowers
 from loanbook.operators.cleaning import enforce_schema, fill_numeric_nulls, midnight_rows, snapshot_filter
 from loanbook.operators.forecast import roll_rate_forecast as project_buckets
@@ -30,6 +30,7 @@ from loanbook.operators.survival import default_survival_curves as survival_curv
 from loanbook.plans import history, reach, refresh
 from loanbook.plans.backfill import backfill_layers, incomplete_dates, monthly_backfill as run_backfill
 from loanbook.plans.backfill import backfill_row_counts as count_layers
+from loanbook.plans.retention import purge_expired
 from loanbook.plans.stages import (
     Datamart,
     build_gold,
@@ -526,3 +527,15 @@ def borrower_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_store(spark, "reach")
     reach.summarise_months(_ledger(spark, data_dir), root, month_starts(DEFAULT_START, DEFAULT_END))
     return reach.borrower_reach(spark, root, DEFAULT_START, DEFAULT_END)
+
+
+def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's values have shifted from the month before."""
+    return drift.snapshot_drift(range_silver(spark, data_dir))
+
+
+def retention_purge(spark: SparkSession, data_dir: str, retention_date="2024-01-01") -> DataFrame:
+    """Backfill the default range, then delete the borrowers not seen since ``retention_date``."""
+    ledger, mart, days = _ledger(spark, data_dir), _mart(spark, "retention"), month_starts(DEFAULT_START, DEFAULT_END)
+    backfill_layers(spark, ledger, mart, days)
+    return purge_expired(spark, ledger, mart, days, retention_date)

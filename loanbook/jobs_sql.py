@@ -507,3 +507,31 @@ expected AS (SELECT DISTINCT loan_id, CAST(snapshot_date + INTERVAL 1 MONTH AS D
 SELECT loan_id, missing_date FROM expected e
 WHERE missing_date + INTERVAL 3 DAY < (SELECT max(extracted_at) FROM lms_loan_daily)
   AND NOT EXISTS (SELECT 1 FROM punctual p WHERE p.loan_id = e.loan_id AND p.snapshot_date = e.missing_date)"""
+
+_DRIFTING = ["tenure", "installment_num", "loan_amt", "due_amt", "paid_amt", "overdue_amt", "balance", "dpd"]
+_VALUES = " UNION ALL ".join(f"SELECT '{c}' AS column_name, snapshot_date, CAST({c} AS DOUBLE) AS value FROM silver WHERE {c} IS NOT NULL" for c in _DRIFTING)
+
+SNAPSHOT_DRIFT = f"""WITH {RANGE_SILVER_CTES},
+shown AS ({_VALUES}),
+sides AS (SELECT column_name, snapshot_date, value, 1 AS own FROM shown
+          UNION ALL SELECT column_name, CAST(snapshot_date + INTERVAL 1 MONTH AS DATE), value, 0 FROM shown),
+running AS (SELECT column_name, snapshot_date, sum(own) OVER upto AS now, sum(1 - own) OVER upto AS earlier,
+                   sum(own) OVER whole AS all_now, sum(1 - own) OVER whole AS all_earlier
+            FROM sides WINDOW upto AS (PARTITION BY column_name, snapshot_date ORDER BY value),
+                              whole AS (PARTITION BY column_name, snapshot_date))
+SELECT column_name, snapshot_date, max(abs(now / all_now - earlier / all_earlier)) AS shift
+FROM running WHERE all_now > 0 AND all_earlier > 0 GROUP BY 1, 2"""
+
+RETENTION_PURGE = rf"""WITH borrowers AS ({BORROWER_RESOLUTION}),
+named AS (SELECT loan_id, coalesce('key ' || borrower_id, 'loan ' || loan_id) AS borrower FROM borrowers),
+ledger AS (SELECT loan_id, nullif(upper(regexp_replace(Customer_ID, '^\s+|\s+$', '', 'g')), '') AS key, snapshot_date,
+                  coalesce({_int('installment_num')}, 0) AS mob FROM lms_loan_daily),
+key_names AS (SELECT DISTINCT key, borrower FROM ledger JOIN named USING (loan_id) WHERE key IS NOT NULL),
+owned AS (SELECT l.*, CASE WHEN l.loan_id IS NOT NULL THEN n.borrower ELSE k.borrower END AS borrower
+          FROM ledger l LEFT JOIN named n USING (loan_id) LEFT JOIN key_names k USING (key)),
+expired AS (SELECT borrower, coalesce(max(snapshot_date) < TIMESTAMP '2024-01-01', true) AS gone FROM owned WHERE borrower IS NOT NULL GROUP BY 1),
+held AS (SELECT CAST(snapshot_date AS DATE) AS day, mob, coalesce(gone, false) AS gone FROM owned LEFT JOIN expired USING (borrower) WHERE {DEFAULT_RANGE}),
+months AS (SELECT CAST(unnest(generate_series(DATE '{DEFAULT_START}', DATE '{DEFAULT_END}', INTERVAL 1 MONTH)) AS DATE) AS snapshot_date),
+layers AS (SELECT unnest(['bronze', 'silver', 'gold']) AS layer)
+SELECT layer, snapshot_date, count(*) FILTER (WHERE gone) AS deleted, count(*) FILTER (WHERE NOT gone) AS kept
+FROM months CROSS JOIN layers LEFT JOIN held ON day = snapshot_date AND (layer <> 'gold' OR mob = 6) GROUP BY 1, 2"""

@@ -320,6 +320,14 @@ def read_silver(spark: SparkSession, root: str, dates=None, extra: T.StructType
     return frame.select(*SILVER_COLUMNS, *(extra.fieldNames() if extra is not None else []))
 
 
+def extra_silver_columns(spark: SparkSession, root: str) -> T.StructType:
+    """The stored columns beyond the silver ones, of all dates together."""
+    if not data_folders(spark, root):
+        return T.StructType([])
+    held = spark.read.option("mergeSchema", "true").parquet(root).schema
+    return T.StructType([f for f in held.fields if f.name not in SILVER_COLUMNS])
+
+
 # ------------------------------------------------------------------ gold ----
 
 def stored_definitions(spark: SparkSession, root: str) -> list[tuple[int, int]]:
