@@ -27,6 +27,7 @@ from loanbook.operators.labels import mob_filter as keep_mob
 from loanbook.operators.returns import loan_effective_rates
 from loanbook.operators.silver import silver_rows
 from loanbook.operators.survival import default_survival_curves as survival_curves
+from loanbook.operators.training_set import label_training_set as join_known_past
 from loanbook.plans import history, reach, refresh
 from loanbook.plans.backfill import backfill_layers, incomplete_dates, monthly_backfill as run_backfill
 from loanbook.plans.backfill import backfill_row_counts as count_layers
@@ -539,3 +540,9 @@ def retention_purge(spark: SparkSession, data_dir: str, retention_date="2024-01-
     ledger, mart, days = _ledger(spark, data_dir), _mart(spark, "retention"), month_starts(DEFAULT_START, DEFAULT_END)
     backfill_layers(spark, ledger, mart, days)
     return purge_expired(spark, ledger, mart, days, retention_date)
+
+
+def label_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month-6 label with what the ledger had shown of its borrower before the loan began."""
+    current = current_rows(spark, data_dir, "Customer_ID", "loan_start_date", "mob", "dpd")
+    return join_known_past(_ledger(spark, data_dir), current, DEFAULT_START, DEFAULT_END)

@@ -535,3 +535,24 @@ months AS (SELECT CAST(unnest(generate_series(DATE '{DEFAULT_START}', DATE '{DEF
 layers AS (SELECT unnest(['bronze', 'silver', 'gold']) AS layer)
 SELECT layer, snapshot_date, count(*) FILTER (WHERE gone) AS deleted, count(*) FILTER (WHERE NOT gone) AS kept
 FROM months CROSS JOIN layers LEFT JOIN held ON day = snapshot_date AND (layer <> 'gold' OR mob = 6) GROUP BY 1, 2"""
+
+_KEY = r"nullif(upper(regexp_replace(Customer_ID, '^\s+|\s+$', '', 'g')), '')"
+
+LABEL_TRAINING_SET = f"""WITH {CURRENT_CTES},
+starts AS (SELECT loan_id, min(loan_start_date) AS start_date FROM current GROUP BY 1),
+labels AS (SELECT loan_id, snapshot_date, start_date, {_KEY} AS key, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS label
+           FROM current JOIN starts USING (loan_id)
+           WHERE mob = 6 AND day(snapshot_date) = 1 AND start_date IS NOT NULL
+             AND snapshot_date BETWEEN DATE '{DEFAULT_START}' AND DATE '{DEFAULT_END}'
+           QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY snapshot_date DESC) = 1),
+keyed AS (SELECT *, {_KEY} AS key FROM silver),
+asked AS (SELECT DISTINCT key, start_date FROM labels),
+known AS (SELECT a.key, a.start_date, r.loan_id, r.snapshot_date, r.dpd, r.balance, r.key AS own_key
+          FROM asked a JOIN (SELECT DISTINCT key, loan_id FROM keyed) p ON p.key = a.key
+          JOIN keyed r ON r.loan_id = p.loan_id AND r.extracted_at < a.start_date
+          QUALIFY row_number() OVER (PARTITION BY a.key, a.start_date, r.loan_id, r.snapshot_date ORDER BY r.extracted_at DESC) = 1),
+loans AS (SELECT key, start_date, loan_id, max(dpd) AS worst, arg_max(CAST(balance AS DOUBLE), snapshot_date) AS balance
+          FROM known WHERE own_key = key GROUP BY 1, 2, 3),
+past AS (SELECT key, start_date, count(*) AS past_loans, max(worst) AS worst_dpd, sum(balance) AS past_balance FROM loans GROUP BY 1, 2)
+SELECT loan_id, snapshot_date, start_date, coalesce(past_loans, 0) AS past_loans, worst_dpd, coalesce(past_balance, 0) AS past_balance, label
+FROM labels LEFT JOIN past USING (key, start_date)"""
