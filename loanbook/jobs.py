@@ -336,8 +336,10 @@ def late_row_report(spark: SparkSession, data_dir: str, lag_days: int = 3) -> Da
 
 
 def ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the ledger and return the rows set aside, with failing columns."""
-    _, quarantined = refresh.validate_ledger(spark, _ledger(spark, data_dir), _mart(spark, "quarantine"))
+    """Validate the ledger, land what passes into bronze, and return the rows set aside with their failing columns."""
+    mart = _mart(spark, "quarantine")
+    passed, quarantined = refresh.validate_ledger(spark, _ledger(spark, data_dir), mart)
+    refresh.land_validated(spark, passed, mart)
     return refresh.read_quarantine(spark, quarantined)
 
 

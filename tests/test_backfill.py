@@ -148,7 +148,8 @@ def test_empty_range_writes_nothing_and_reads_empty(spark, tiny, scratch_dir):
 
 
 def test_validation_splits_rows_without_losing_any(spark, odd, scratch_dir):
-    from loanbook.plans.refresh import read_quarantine, read_validated, validate_ledger
+    from loanbook.operators.cleaning import midnight_rows
+    from loanbook.plans.refresh import land_validated, read_quarantine, read_validated, validate_ledger
 
     ledger = read_ledger_table(spark, odd)
     passed, quarantined = validate_ledger(spark, ledger, Datamart(scratch_dir))
@@ -156,6 +157,8 @@ def test_validation_splits_rows_without_losing_any(spark, odd, scratch_dir):
     assert good.count() + bad.count() == ledger.count()
     assert _same(good.unionByName(bad.drop("bad_columns")), ledger)
     assert bad.where(F.size("bad_columns") == 0).count() == 0
+    land_validated(spark, passed, Datamart(scratch_dir))
+    assert _same(layers.read_bronze(spark, Datamart(scratch_dir).bronze), midnight_rows(good))
 
 
 def test_refresh_stopped_after_bronze_loses_no_row_exported_since(spark, scratch_dir, monkeypatch):
