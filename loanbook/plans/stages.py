@@ -85,7 +85,7 @@ def read_bronze_dates(spark: SparkSession, mart: Datamart, dates) -> DataFrame:
 def build_silver(spark: SparkSession, mart: Datamart, dates) -> layers.PartitionWrite:
     """Type the bronze rows of ``dates``, derive delinquency, replace silver."""
     days = _days(dates)
-    return layers.write_silver(silver_rows(read_bronze_dates(spark, mart, days)), mart.silver, days)
+    return layers.write_silver(silver_rows(read_bronze_dates(spark, mart, days)), mart.silver, days, rebalance=False)
 
 
 def build_gold(spark: SparkSession, mart: Datamart, dates, dpd: int, mob: int) -> layers.PartitionWrite:

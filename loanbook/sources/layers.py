@@ -292,16 +292,17 @@ def read_bronze(spark: SparkSession, root: str, dates=None) -> DataFrame:
 
 # ---------------------------------------------------------------- silver ----
 
-def write_silver(rows: DataFrame, root: str, dates) -> PartitionWrite:
+def write_silver(rows: DataFrame, root: str, dates, rebalance: bool = True) -> PartitionWrite:
     """Replace the silver partitions of ``dates`` with silver rows, as Parquet.
 
     Columns beyond the silver ones (extra source columns) are stored too,
-    after the silver columns.
+    after the silver columns. Rows that come grouped by date, as from bronze,
+    need no ``rebalance``.
     """
     days = sorted({as_date(d) for d in dates})
     extras = [c for c in rows.columns if c not in SILVER_COLUMNS]
     return overwrite_partitions(
-        rows.select(*SILVER_COLUMNS, *extras), root, ["snapshot_date"], [{"snapshot_date": d} for d in days], "parquet"
+        rows.select(*SILVER_COLUMNS, *extras), root, ["snapshot_date"], [{"snapshot_date": d} for d in days], "parquet", rebalance=rebalance
     )
 
 
