@@ -1,18 +1,20 @@
-"""Scoring texts with a smoothed word n-gram model, a weighted automaton kept as a table.
+"""Scoring texts with a smoothed word n-gram model, a weighted automaton with failure arcs.
 
 The model reads a text as its lower-cased words and an end mark. Its states are
-the words of the training texts. A state has an arc for every word that followed
-it at least ``LEAST_SEEN`` times, however large the corpus is, and a failure arc
-to the state without context, whose arcs are the words' own frequencies (with
-add-one-half smoothing). Absolute discounting takes ``DISCOUNT`` from every arc's
-count and gives it, with all that was seen less often, to the failure arc.
-
-A text's probability is the weight of its path. It is the sum of one look-up per
-word and per pair of neighbours: a word's weight holds its failure arc, and a
-pair's what its arc gains over the way by the failure arc. So the table of
-weights may grow with the corpus: it stays distributed and is joined with the
-texts' words and pairs. Only frequent ones travel with the tasks, of which there
-are at most 1 / ``FREQUENT`` each; of all others, none can be hot in the join.
+the words and word pairs of the training texts. A state has an arc for every word
+that ever followed it there; for any other word its failure arc leads to the state
+that remembers one word less, and at last to one without memory, whose arcs are the
+words' own frequencies (with add-one-half smoothing). The failure arc of a state
+seen n times counts as much as ``shorter(n)`` sightings: the more often a state was
+seen, the more words are still to come after it, though ever fewer for each sighting.
+So the chances after every state add up to one.
+
+The automaton grows with the corpus and is never in one place. Texts are dealt into
+blocks of a bounded size. Each block asks for the counts of its own distinct
+n-grams; the questions are grouped by parts of the n-grams' hashes, where the counts
+of all blocks are added up, and the sums go back. A block then holds every state and
+arc that its texts can reach, and reads them from left to right. However common an
+n-gram is, a block asks for it once, so no group gets more of it than there are blocks.
 
 The sum over the words' frequencies alone comes with it as a baseline. In both,
 all words that training has not seen count as one.
@@ -33,13 +35,22 @@ from pyspark.sql import functions as F
 from loanbook.llm.common import ascii_lower, saved, table
 from loanbook.llm.language import held_out
 
-LEAST_SEEN = 2
-DISCOUNT = 0.75
-FREQUENT = 1 / 100_000
-DOCS_AT_ONCE = 1024
-NO_CONTEXT = 0
-END = np.uint64(xxhash.xxh3_64_intdigest(b"\n")).view(np.int64)  # a line feed can't occur within a word
-TURN = 21
+#: A failure arc's weight after one sighting, for states of one word and of two, and how it grows with more.
+SHORTER = (10.0, 1.0)
+GROWTH = 0.7
+#: A block ends after so many bytes of text; a group of questions has about so many n-grams.
+BLOCK_BYTES = 16 << 20
+GROUP_KEYS = 4_000_000
+#: Bytes of its hash by which a group knows a word, and a longer n-gram. Words are told apart by all
+#: eight, so their counts are exact; one longer n-gram in some 250,000 shares its count with another.
+WORD_BYTES, GRAM_BYTES = 8, 5
+END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))  # a line feed can't occur within a word
+TURN = np.uint64(0x9E3779B97F4A7C15)  # an odd number, so that the order of words matters
+
+BLOCKS = "doc_id array<long>, learned array<boolean>, n_tokens array<int>, words binary, hashes binary"
+QUESTIONS = "block long, width int, part long, size int, hashes binary, n binary"
+ANSWERS = "block long, width int, part long, size int, n binary, total long, distinct long"
+SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 class Words(NamedTuple):
@@ -61,154 +72,180 @@ def words_of(lowered: pa.Array) -> Words:
     return Words(hashes, distinct.indices.to_numpy(zero_copy_only=False), counts)
 
 
-class Steps(NamedTuple):
-    """The words of some texts, each text closed by an end mark, which also leads it in.
-
-    ``words`` and ``pairs`` hold the places in ``hashes`` of each word, and of
-    each word and the one before, as one number; ``owner`` is the word's text."""
-
-    hashes: np.ndarray
-    words: np.ndarray
-    pairs: np.ndarray
-    owner: np.ndarray
-
-    def pair_hashes(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        before, word = np.divmod(pairs, len(self.hashes))
-        return self.hashes[before], self.hashes[word]
+def lowered(docs: DataFrame) -> Column:
+    return F.coalesce(ascii_lower(docs["text"]), F.lit("")).alias("text")
 
 
-def steps_of(lowered: pa.Array) -> Steps:
-    hashes, codes, counts = words_of(lowered)
-    sizes, end = counts + 1, len(hashes)
-    words = np.full(int(sizes.sum()), end, np.int64)
-    inner = np.ones(len(words), bool)
-    inner[np.cumsum(sizes) - 1] = False
-    words[inner] = codes
-    before = np.concatenate([[end], words[:-1]])[: len(words)]
-    return Steps(np.append(hashes, END), words, before * (end + 1) + words, np.repeat(np.arange(len(sizes)), sizes))
+def small(numbers: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the greatest one needs; ``spread`` reads them."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
 
 
-def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One number for two hashes; ``pair_column`` is the same for columns."""
-    turned = before.view(np.uint64)
-    return (turned << np.uint64(TURN) | turned >> np.uint64(64 - TURN)).view(np.int64) ^ word
+def spread(packed: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(packed, f"<u{len(packed) // count}" if count else "u1").astype(np.int64)
 
 
-def pair_column(before: str, word: str) -> Column:
-    return F.shiftleft(before, TURN).bitwiseOR(F.shiftrightunsigned(before, 64 - TURN)).bitwiseXOR(F.col(word))
+def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts, as places of their words among the block's distinct ones.
 
+    An end mark closes each text; its place comes after those of all words."""
+    for whole in batches:
+        parts = np.cumsum(pc.binary_length(whole.column("text")).to_numpy(zero_copy_only=False).astype(np.int64)) // BLOCK_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(parts)) + 1), whole.num_rows]
+        for start, end in zip(edges, edges[1:]):
+            batch = whole.slice(start, end - start)
+            if batch.num_rows:
+                found = words_of(batch.column("text"))
+                sizes = found.counts + 1
+                words = np.full(int(sizes.sum()), len(found.hashes), np.int64)
+                inner = np.ones(len(words), bool)
+                inner[np.cumsum(sizes) - 1] = False
+                words[inner] = found.codes
+                row = [batch.column("doc_id").to_pylist(), batch.column("learned").to_pylist(), sizes, small(words), np.append(found.hashes.view(np.uint64), END).tobytes()]
+                kinds = [pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip(row, kinds)], ["doc_id", "learned", "n_tokens", "words", "hashes"])
 
-def lowered(docs: DataFrame) -> Column:
-    return F.coalesce(ascii_lower(docs["text"]), F.lit("")).alias("text")
 
+class Grams(NamedTuple):
+    """Distinct n-grams of a block by rising hash, how often its training texts hold each,
+    and for each length the place of the n-gram that ends at each word (-1: there is none)."""
 
-def count_text(docs: DataFrame) -> DataFrame:
-    """How often each word occurs in ``text`` (with ``NO_CONTEXT``) and after each other
-    word (its context): context, word, n. Words are hashes, the end mark is one."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, DOCS_AT_ONCE):
-                steps = steps_of(whole.column("text").slice(at, DOCS_AT_ONCE))
-                pairs, n = np.unique(steps.pairs, return_counts=True)
-                before, word = steps.pair_hashes(pairs)
-                single = np.bincount(steps.words, minlength=len(steps.hashes))
-                columns = [np.concatenate([np.full(len(single), NO_CONTEXT), before]), np.concatenate([steps.hashes, word]), np.concatenate([single, n])]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["context", "word", "n"])
-
-    counted = docs.select(lowered(docs)).mapInArrow(count, "context long, word long, n long")
-    return counted.groupBy("context", "word").agg(F.sum("n").alias("n"))
-
-
-def weights(counts: DataFrame, below: float) -> DataFrame:
-    """The automaton: key (of a word or a pair), n, base (a word's log10 frequency, null
-    for pairs) and gain (what the key adds to the sum of frequencies).
-
-    ``below`` is what smoothed counts of words are divided by."""
-    arcs = counts.where((F.col("context") != NO_CONTEXT) & (F.col("n") >= LEAST_SEEN))
-    taken = arcs.groupBy(F.col("context").alias("word")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
-    states = saved(
-        counts.where(F.col("context") == NO_CONTEXT)
-        .join(taken, "word", "left")
-        .select("word", "n", ((F.col("n") + 0.5) / below).alias("chance"), (1 - F.coalesce("taken", F.lit(0.0)) / F.col("n")).alias("failure")),
-        "word-states",
-    )
-    origin = states.select(F.col("word").alias("context"), (F.col("n") * F.col("failure")).alias("left_over"))
-    gain = F.log10(1 + (F.col("n") - DISCOUNT) / (F.col("left_over") * F.col("chance")))
-    pairs = arcs.join(origin, "context").join(states.select("word", "chance"), "word")
-    return states.select(F.col("word").alias("key"), "n", F.log10("chance").alias("base"), F.log10("failure").alias("gain")).unionByName(
-        pairs.select(pair_column("context", "word").alias("key"), "n", F.lit(None).cast("double").alias("base"), gain.alias("gain"))
-    )
-
-
-def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """``docs`` scored by a model of ``training``; both have doc_id and text.
-
-    Returns doc_id, n_tokens (words and one end), n_known (those that occur in
-    training), train_tokens, base_score (by word frequencies) and score (by the
-    automaton), both log10 probabilities. Null texts count as empty ones, which
-    hold the end only. Repeated rows are scored each on its own; other columns
-    are ignored. Without training texts every word is the unknown one, and certain.
+    width: int
+    hashes: np.ndarray
+    n: np.ndarray
+    places: list[np.ndarray]
+
+
+class Block(NamedTuple):
+    sizes: np.ndarray
+    first: np.ndarray  # where each text begins
+    grams: tuple[Grams, Grams]
+
+
+def opened(block: dict) -> Block:
+    """A block's n-grams: the words, and all longer ones up to one word more than a state remembers."""
+    sizes = np.array(block["n_tokens"], np.int64)
+    first = np.cumsum(sizes) - sizes
+    words = spread(block["words"], int(sizes.sum()))
+    learned = np.repeat(np.array(block["learned"], bool), sizes)
+    hashes = np.frombuffer(block["hashes"], np.uint64)
+    order = np.argsort(hashes)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    single = Grams(WORD_BYTES, hashes[order], np.bincount(place[words[learned]], minlength=len(order)), [place[words]])
+
+    own = hashes[words]
+    longer, present = own, np.ones(len(own), bool)
+    keys, there = [], []
+    for length in range(2, 2 + len(SHORTER)):
+        before = np.roll(longer, 1)
+        if length == 2:
+            before[first] = END  # an end mark also leads a text in
+        else:
+            present = np.roll(present, 1)
+            present[first] = False
+        longer = before * TURN + own
+        keys.append(longer[present])
+        there.append(present)
+    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    n = np.bincount(places[np.concatenate([learned[p] for p in there])], minlength=len(distinct))
+    ends_at = []
+    for part, present in zip(np.split(places, np.cumsum([len(k) for k in keys])[:-1]), there):
+        ends_at.append(np.full(len(own), -1))
+        ends_at[-1][present] = part
+    return Block(sizes, first, (single, Grams(GRAM_BYTES, distinct, n, ends_at)))
+
+
+def ask(groups: int):
+    """The questions of each block, cut where the next group of hashes begins."""
+
+    def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                block = batch.slice(i, 1).to_pylist()[0]
+                for grams in opened(block).grams:
+                    among = np.uint64(groups if grams.width == GRAM_BYTES else 1 + groups // 32)
+                    part = (grams.hashes >> np.uint64(32)) * among >> np.uint64(32)
+                    edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+                    cut = grams.hashes.view(np.uint8).reshape(-1, 8)[:, : grams.width]
+                    rows = [(block["block"], grams.width, int(part[a]), b - a, cut[a:b].tobytes(), small(grams.n[a:b])) for a, b in zip(edges, edges[1:])]
+                    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["block", "width", "part", "size", "hashes", "n"])
+
+    return questions
+
+
+def answer(asked: pa.Table) -> pa.Table:
+    """The sums over all blocks for one group of n-grams, in the order in which each block asked.
+
+    ``total`` and ``distinct`` count the n-grams that training holds, in one row of the group."""
+    width = asked["width"][0].as_py()
+    sizes = asked["size"].to_pylist()
+    hashes = np.zeros((sum(sizes), 8), np.uint8)
+    hashes[:, :width] = np.frombuffer(b"".join(asked["hashes"].to_pylist()), np.uint8).reshape(-1, width)
+    n = np.concatenate([spread(p, size) for p, size in zip(asked["n"].to_pylist(), sizes)])
+    distinct, places = np.unique(hashes.view(np.uint64).ravel(), return_inverse=True)
+    sums = np.bincount(places, n, len(distinct)).astype(np.int64)
+    back = [small(part) for part in np.split(sums[places], np.cumsum(sizes)[:-1])]
+    once = np.zeros((2, len(sizes)), np.int64)
+    once[:, 0] = sums.sum(), np.count_nonzero(sums)
+    return pa.table({**{c: asked[c] for c in ("block", "width", "part", "size")}, "n": pa.array(back, pa.binary()), "total": once[0], "distinct": once[1]})
+
+
+def shorter(seen: np.ndarray, once: float) -> np.ndarray:
+    """How many sightings the failure arc counts as, for states seen so often."""
+    return np.where(seen > 0, once * np.maximum(seen, 1.0) ** GROWTH, 1.0)
+
+
+def follow(block: Block, sums: list[np.ndarray], total: int, distinct: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Reads a block's texts from left to right: for each word how often training holds it,
+    its chance by frequency alone and its chance in the state that the words before lead to.
+
+    ``sums`` are the counts of the block's n-grams. Where a state was never seen, it
+    has no arcs and its failure arc costs nothing."""
+    ends = [np.where(places >= 0, n[places], 0) for grams, n in zip(block.grams, sums) for places in grams.places]
+    start = sums[0][block.grams[0].hashes == END][0]
+    base = chance = (ends[0] + 0.5) / (total + 0.5 * (distinct + 1))
+    for once, state, arcs, at_start in zip(SHORTER, ends, ends[1:], (start, *[0] * len(SHORTER))):
+        carried = np.roll(state, 1)
+        carried[block.first] = at_start
+        failure = shorter(carried, once)
+        chance = (arcs + failure * chance) / (carried + failure)
+    return ends[0], base, chance
+
+
+def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
+    """All of ``docs`` scored by a model of those for which ``learned`` is true.
+
+    ``docs`` has doc_id and text. Returns doc_id, n_tokens (words and one end),
+    n_known (those that occur in training), train_tokens, base_score (by word
+    frequencies) and score (by the automaton), both log10 probabilities. Null
+    texts count as empty ones, which hold the end only. Repeated rows are scored
+    each on its own; other columns are ignored. Without training texts every word
+    is the unknown one, and certain.
     """
-    counts = saved(count_text(training).where((F.col("context") == NO_CONTEXT) | (F.col("n") >= LEAST_SEEN)), "text-counts")
-    total, distinct = counts.where(F.col("context") == NO_CONTEXT).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    below = total + 0.5 * (distinct + 1)
-    unknown = float(np.log10(0.5 / below))
-    model = saved(weights(counts, below), "text-weights")
-    common = model.where(F.col("n") > total * FREQUENT).toPandas().sort_values("key")
-    carried = docs.sparkSession.sparkContext.broadcast(tuple(common[c].to_numpy() for c in ("key", "base", "gain")))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, base, gain = carried.value
-        for whole in batches:
-            for at in range(0, whole.num_rows, DOCS_AT_ONCE):
-                batch = whole.slice(at, DOCS_AT_ONCE)
-                steps = steps_of(batch.column("text"))
-                sums, rest = np.zeros((3, batch.num_rows)), []
-                pairs, places = np.unique(steps.pairs, return_inverse=True)
-                for wanted, codes in ((steps.hashes, steps.words), (pair_key(*steps.pair_hashes(pairs)), places)):
-                    at_key = np.searchsorted(keys, wanted).clip(0, max(0, len(keys) - 1))
-                    held = keys[at_key] == wanted if len(keys) else np.zeros(len(wanted), bool)
-                    here = held[codes]
-                    found, owner = at_key[codes[here]], steps.owner[here]
-                    for i, values in enumerate((~np.isnan(base[found]), np.nan_to_num(base[found]), gain[found])):
-                        sums[i] += np.bincount(owner, values, batch.num_rows)
-                    rest.append((steps.owner[~here], wanted[codes[~here]]))
-                owner, wanted = (np.concatenate(x) for x in zip(*rest))
-                edges = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=batch.num_rows))])
-                columns = {
-                    "doc_id": batch.column("doc_id"),
-                    "n_tokens": pa.array(np.bincount(steps.owner, minlength=batch.num_rows)),
-                    "known": pa.array(sums[0].astype(np.int64)),
-                    "base": pa.array(sums[1]),
-                    "gain": pa.array(sums[2]),
-                    "rest": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(wanted[np.argsort(owner, kind="stable")], pa.int64())),
-                }
-                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
-
-    read = docs.select("doc_id", lowered(docs)).mapInArrow(score, "doc_id long, n_tokens long, known long, base double, gain double, rest array<long>")
-    # What is known of a text travels with its first look-up, which is for its own number and finds nothing.
-    own = F.struct("doc_id", "n_tokens", "known", "base", "gain")
-    looked_up = (
-        read.withColumn("row", F.monotonically_increasing_id())
-        .select("row", own.alias("own"), F.posexplode(F.concat(F.array("row"), "rest")).alias("turn", "key"))
-        .select("row", "key", F.when(F.col("turn") == 0, F.col("own")).alias("own"))
-        .join(model.where(F.col("n") <= total * FREQUENT).select("key", "base", "gain"), "key", "left")
-        .where("own is not null or gain is not null")
-    )
-    both = lambda name: F.sum(F.coalesce(f"own.{name}", F.lit(0.0)) + F.coalesce(name, F.lit(0.0)))
-    summed = looked_up.groupBy("row").agg(
-        F.max("own.doc_id").alias("doc_id"),
-        F.sum("own.n_tokens").alias("n_tokens"),
-        (F.sum("own.known") + F.count("base")).alias("n_known"),
-        both("base").alias("base"),
-        both("gain").alias("gain"),
-    )
-    base_score = F.col("base") + (F.col("n_tokens") - F.col("n_known")) * unknown
-    return summed.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), base_score.alias("base_score"), (base_score + F.col("gain")).alias("score"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(learned, F.lit(False)).alias("learned"), lowered(docs))
+    blocks = saved(texts.mapInArrow(encode, BLOCKS).withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+    tokens = blocks.agg(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
+    asked = blocks.mapInArrow(ask(1 + tokens * len(SHORTER) // GROUP_KEYS), QUESTIONS)
+    answers = saved(asked.groupBy("width", "part").applyInArrow(answer, ANSWERS), "gram-counts")
+    total, distinct = answers.where(F.col("width") == WORD_BYTES).agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+
+    def score(rows: pa.Table, answered: pa.Table) -> pa.Table:
+        row = rows.to_pylist()[0]
+        block = opened(row)
+        parts = sorted(answered.select(["width", "part", "size", "n"]).to_pylist(), key=lambda a: a["part"])
+        sums = [np.concatenate([spread(a["n"], a["size"]) for a in parts if a["width"] == grams.width]) for grams in block.grams]
+        seen, base, chance = follow(block, sums, total, distinct)
+        whole = lambda values: np.add.reduceat(values, block.first)
+        found = [block.sizes, whole((seen > 0).astype(np.int64)), np.full(len(block.sizes), total), whole(np.log10(base)), whole(np.log10(chance))]
+        names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+        return pa.table({"doc_id": pa.array(row["doc_id"], pa.int64())} | dict(zip(names, found)))
+
+    return blocks.groupBy("block").cogroup(answers.select("block", "width", "part", "size", "n").groupBy("block")).applyInArrow(score, SCORES)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability by a model of four fifths of them."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return score_documents(docs, docs.where(~held_out(5, 1))).withColumn("held_out", held_out(5, 1))
+    return score_documents(docs, ~held_out(5, 1)).withColumn("held_out", held_out(5, 1))

@@ -163,39 +163,50 @@ def test_gradients_match_differences():
 
 
 def test_language_model_scores(docs):
-    scores = {r.doc_id: r for r in language_model.score_documents(docs, docs.where("doc_id < 100")).collect()}
+    scores = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") < 100).collect()}
     assert scores[103].n_tokens == scores[104].n_tokens == 1 and scores[103].score == scores[104].score < 0
     assert scores[110].n_known == 1 and scores[110].n_tokens == 3
-    empty = language_model.score_documents(docs, docs.limit(0)).where("doc_id = 104").first()
+    empty = language_model.score_documents(docs, F.lit(False)).where("doc_id = 104").first()
     assert empty.train_tokens == 0 and empty.n_known == 0
+    assert len(scores) + 1 == language_model.score_documents(docs, F.lit(True)).count() and scores[None].n_tokens == 51
+    assert language_model.score_documents(docs.limit(0), F.lit(True)).count() == 0
 
 
-def test_automaton_matches_plain_probabilities(spark):
-    """Every word's chances after every other, which add up to one, and texts scored by them."""
-    texts = ["the cat the hat", "The cat", "the bat", "", "a cat sat"]
-    frame = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+def test_automaton_matches_plain_probabilities(spark, monkeypatch):
+    """Every word's chances in every state, which add up to one, and texts scored by them, in one block and in many."""
+    texts = ["the cat the hat", "The cat", "the bat", "", "a cat sat", "the cat sat the cat sat"]
     read = [["$", *t.lower().split(), "$"] for t in texts]
     single = Counter(w for t in read for w in t[1:])
-    pairs = {p: n for p, n in Counter(p for t in read for p in zip(t, t[1:])).items() if n >= 2}
+    grams = Counter(tuple(t[i : i + n]) for t in read for n in (2, 3) for i in range(len(t) - n + 1))
     total, words = sum(single.values()), [*single, "unknown"]
 
-    def chance(before, word):
-        own = {w: n - 0.75 for (b, w), n in pairs.items() if b == before}
-        seen = single[before] or 1
-        return own.get(word, 0) / seen + (1 - sum(own.values()) / seen) * (single[word] + 0.5) / (total + 0.5 * len(words))
+    def chance(*path):
+        *state, word = path
+        if not state:
+            return (single[word] + 0.5) / (total + 0.5 * len(words))
+        seen, once = (single[state[0]], 10) if len(state) == 1 else (grams[tuple(state)], 1)
+        failure = once * seen**0.7 if seen else 1
+        return (grams[path] + failure * chance(*path[1:])) / (seen + failure)
 
-    assert all(abs(sum(chance(b, w) for w in words) - 1) < 1e-9 for b in words)
+    states = [(w,) for w in words] + [g for g in grams if len(g) == 2 and g[1] != "$"]
+    assert all(abs(sum(chance(*state, w) for w in words) - 1) < 1e-9 for state in states)
     asked = [*texts, "the unknown cat", "cat the the", "sat"]
-    scores = {r.doc_id: r for r in language_model.score_documents(frame(asked), frame(texts)).collect()}
-    for i, text in enumerate(asked):
-        path = ["$", *text.lower().split(), "$"]
-        assert abs(scores[i].score - sum(np.log10(chance(*p)) for p in zip(path, path[1:]))) < 1e-6
+    rows = [(i, t, False) for i, t in enumerate(asked)] + [(100 + i, t, True) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, known boolean")
+    for size in (language_model.BLOCK_BYTES, 10):
+        monkeypatch.setattr(language_model, "BLOCK_BYTES", size)
+        monkeypatch.setattr(language_model, "GROUP_KEYS", size)
+        scores = {r.doc_id: r for r in language_model.score_documents(frame, F.col("known")).collect()}
+        for i, text in enumerate(asked):
+            path = ["$", *text.lower().split(), "$"]
+            steps = [path[max(0, end - 2) : end + 1] for end in range(1, len(path))]
+            assert abs(scores[i].score - sum(np.log10(chance(*step)) for step in steps)) < 1e-6
+            assert abs(scores[i].base_score - sum(np.log10(chance(w)) for w in path[1:])) < 1e-6
 
 
 def test_rare_phrases_count_in_a_large_corpus(spark):
     """A pair of words seen three times among 600,000 others."""
     rows = [(i, prose(6000, 1000 + i)) for i in range(100)] + [(200 + i, "violet quartz") for i in range(3)]
-    training = spark.createDataFrame(rows, "doc_id long, text string")
-    asked = spark.createDataFrame([(1, f"{WORDS[0]} violet quartz {WORDS[1]}"), (2, f"{WORDS[0]} quartz violet {WORDS[1]}")], "doc_id long, text string")
-    scores = {r.doc_id: r for r in language_model.score_documents(asked, training).collect()}
-    assert abs(scores[1].base_score - scores[2].base_score) < 1e-6 and scores[1].score > scores[2].score + 3
+    rows += [(1001, f"{WORDS[0]} violet quartz {WORDS[1]}"), (1002, f"{WORDS[0]} quartz violet {WORDS[1]}")]
+    scores = {r.doc_id: r for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 1000).collect()}
+    assert abs(scores[1001].base_score - scores[1002].base_score) < 1e-6 and scores[1001].score > scores[1002].score + 3
