@@ -22,7 +22,7 @@ all words that training has not seen count as one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -39,17 +39,17 @@ from loanbook.llm.language import held_out
 SHORTER = (10.0, 1.0)
 GROWTH = 0.7
 #: A block ends after so many bytes of text; a group of questions has about so many n-grams.
-BLOCK_BYTES = 16 << 20
-GROUP_KEYS = 4_000_000
-#: Bytes of its hash by which a group knows a word, and a longer n-gram. Words are told apart by all
-#: eight, so their counts are exact; one longer n-gram in some 250,000 shares its count with another.
-WORD_BYTES, GRAM_BYTES = 8, 5
+BLOCK_BYTES = 4 << 20
+GROUP_KEYS = 1_000_000
+#: Bits of its hash by which n-grams of two words or more are told apart within a group: one in some million
+#: shares its count with another. Words are told apart by all 64, so that their counts are exact.
+GROUP_BITS = 40
 END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))  # a line feed can't occur within a word
 TURN = np.uint64(0x9E3779B97F4A7C15)  # an odd number, so that the order of words matters
 
 BLOCKS = "doc_id array<long>, learned array<boolean>, n_tokens array<int>, words binary, hashes binary"
-QUESTIONS = "block long, width int, part long, size int, hashes binary, n binary"
-ANSWERS = "block long, width int, part long, size int, n binary, total long, distinct long"
+QUESTIONS = "block long, part long, size int, hashes binary, n binary"
+ANSWERS = "block long, part long, size int, n binary, total long, distinct long"
 SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -76,13 +76,14 @@ def lowered(docs: DataFrame) -> Column:
     return F.coalesce(ascii_lower(docs["text"]), F.lit("")).alias("text")
 
 
-def small(numbers: np.ndarray) -> bytes:
-    """Whole numbers in as few bytes each as the greatest one needs; ``spread`` reads them."""
-    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed; their bytes are sorted by weight first, as high ones are mostly zero."""
+    return pa.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
 
 
-def spread(packed: bytes, count: int) -> np.ndarray:
-    return np.frombuffer(packed, f"<u{len(packed) // count}" if count else "u1").astype(np.int64)
+def unpacked(data: bytes, count: int) -> np.ndarray:
+    weights = np.frombuffer(pa.decompress(data, 8 * count, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(weights.reshape(8, count).T).view("<u8").ravel()
 
 
 def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,95 +102,85 @@ def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 inner = np.ones(len(words), bool)
                 inner[np.cumsum(sizes) - 1] = False
                 words[inner] = found.codes
-                row = [batch.column("doc_id").to_pylist(), batch.column("learned").to_pylist(), sizes, small(words), np.append(found.hashes.view(np.uint64), END).tobytes()]
+                row = [batch.column("doc_id").to_pylist(), batch.column("learned").to_pylist(), sizes, packed(words), np.append(found.hashes.view(np.uint64), END).tobytes()]
                 kinds = [pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip(row, kinds)], ["doc_id", "learned", "n_tokens", "words", "hashes"])
 
 
 class Grams(NamedTuple):
-    """Distinct n-grams of a block by rising hash, how often its training texts hold each,
-    and for each length the place of the n-gram that ends at each word (-1: there is none)."""
+    """Distinct n-grams of a block by rising hash, how often its training texts hold each, and
+    for each length the place of the n-gram that ends at each word (-1 where there is none)."""
 
-    width: int
     hashes: np.ndarray
     n: np.ndarray
     places: list[np.ndarray]
 
 
-class Block(NamedTuple):
-    sizes: np.ndarray
-    first: np.ndarray  # where each text begins
-    grams: tuple[Grams, Grams]
-
-
-def opened(block: dict) -> Block:
-    """A block's n-grams: the words, and all longer ones up to one word more than a state remembers."""
-    sizes = np.array(block["n_tokens"], np.int64)
-    first = np.cumsum(sizes) - sizes
-    words = spread(block["words"], int(sizes.sum()))
-    learned = np.repeat(np.array(block["learned"], bool), sizes)
-    hashes = np.frombuffer(block["hashes"], np.uint64)
-    order = np.argsort(hashes)
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    single = Grams(WORD_BYTES, hashes[order], np.bincount(place[words[learned]], minlength=len(order)), [place[words]])
-
-    own = hashes[words]
-    longer, present = own, np.ones(len(own), bool)
-    keys, there = [], []
-    for length in range(2, 2 + len(SHORTER)):
-        before = np.roll(longer, 1)
-        if length == 2:
-            before[first] = END  # an end mark also leads a text in
-        else:
-            present = np.roll(present, 1)
-            present[first] = False
-        longer = before * TURN + own
-        keys.append(longer[present])
-        there.append(present)
-    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
-    n = np.bincount(places[np.concatenate([learned[p] for p in there])], minlength=len(distinct))
-    ends_at = []
-    for part, present in zip(np.split(places, np.cumsum([len(k) for k in keys])[:-1]), there):
-        ends_at.append(np.full(len(own), -1))
-        ends_at[-1][present] = part
-    return Block(sizes, first, (single, Grams(GRAM_BYTES, distinct, n, ends_at)))
-
-
-def ask(groups: int):
-    """The questions of each block, cut where the next group of hashes begins."""
-
-    def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Block:
+    """The texts of one row that ``encode`` made."""
+
+    def __init__(self, row: dict):
+        self.sizes = np.array(row["n_tokens"], np.int64)
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.words = unpacked(row["words"], int(self.sizes.sum())).astype(np.int64)
+        self.learned = np.repeat(np.array(row["learned"], bool), self.sizes)
+        self.hashes = np.frombuffer(row["hashes"], np.uint64)
+
+    def single(self) -> Grams:
+        order = np.argsort(self.hashes)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        return Grams(self.hashes[order], np.bincount(place[self.words[self.learned]], minlength=len(order)), [place[self.words]])
+
+    def phrases(self) -> Grams:
+        """All n-grams from two words up to one more than a state remembers."""
+        own = self.hashes[self.words]
+        longer, present = own, np.ones(len(own), bool)
+        keys, there = [], []
+        for length in range(2, 2 + len(SHORTER)):
+            before, present = np.roll(longer, 1), np.roll(present, 1)
+            before[self.first] = END  # an end mark also leads a text in, but nothing comes before that
+            present[self.first] = length == 2
+            longer = before * TURN + own
+            keys.append(longer[present])
+            there.append(present)
+        distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+        n = np.bincount(places[np.concatenate([self.learned[p] for p in there])], minlength=len(distinct))
+        ends = np.full((len(there), len(own)), -1)
+        ends[np.array(there)] = places
+        return Grams(distinct, n, list(ends))
+
+
+def gram_counts(blocks: DataFrame, find: Callable[[Block], Grams], groups: int, bits: int) -> DataFrame:
+    """How often all training texts hold each n-gram that ``find`` gives for a block.
+
+    A block asks each of the ``groups`` in one row, and gets its counts back in the
+    same order. ``total`` and ``distinct`` count a group's n-grams, in one of its rows."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                block = batch.slice(i, 1).to_pylist()[0]
-                for grams in opened(block).grams:
-                    among = np.uint64(groups if grams.width == GRAM_BYTES else 1 + groups // 32)
-                    part = (grams.hashes >> np.uint64(32)) * among >> np.uint64(32)
-                    edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
-                    cut = grams.hashes.view(np.uint8).reshape(-1, 8)[:, : grams.width]
-                    rows = [(block["block"], grams.width, int(part[a]), b - a, cut[a:b].tobytes(), small(grams.n[a:b])) for a, b in zip(edges, edges[1:])]
-                    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["block", "width", "part", "size", "hashes", "n"])
-
-    return questions
-
-
-def answer(asked: pa.Table) -> pa.Table:
-    """The sums over all blocks for one group of n-grams, in the order in which each block asked.
-
-    ``total`` and ``distinct`` count the n-grams that training holds, in one row of the group."""
-    width = asked["width"][0].as_py()
-    sizes = asked["size"].to_pylist()
-    hashes = np.zeros((sum(sizes), 8), np.uint8)
-    hashes[:, :width] = np.frombuffer(b"".join(asked["hashes"].to_pylist()), np.uint8).reshape(-1, width)
-    n = np.concatenate([spread(p, size) for p, size in zip(asked["n"].to_pylist(), sizes)])
-    distinct, places = np.unique(hashes.view(np.uint64).ravel(), return_inverse=True)
-    sums = np.bincount(places, n, len(distinct)).astype(np.int64)
-    back = [small(part) for part in np.split(sums[places], np.cumsum(sizes)[:-1])]
-    once = np.zeros((2, len(sizes)), np.int64)
-    once[:, 0] = sums.sum(), np.count_nonzero(sums)
-    return pa.table({**{c: asked[c] for c in ("block", "width", "part", "size")}, "n": pa.array(back, pa.binary()), "total": once[0], "distinct": once[1]})
+                row = batch.slice(i, 1).to_pylist()[0]
+                grams = find(Block(row))
+                part = (grams.hashes >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
+                edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+                short = grams.hashes >> np.uint64(64 - bits)
+                rows = [(row["block"], int(part[a]), b - a, packed(np.diff(short[a:b], prepend=np.uint64(0))), packed(grams.n[a:b])) for a, b in zip(edges, edges[1:])]
+                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["block", "part", "size", "hashes", "n"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        sizes = asked["size"].to_pylist()
+        hashes = np.concatenate([np.cumsum(unpacked(h.as_py(), size)) for h, size in zip(asked["hashes"], sizes)])
+        n = np.concatenate([unpacked(h.as_py(), size) for h, size in zip(asked["n"], sizes)])
+        distinct, places = np.unique(hashes, return_inverse=True)
+        sums = np.bincount(places, n, len(distinct)).astype(np.int64)
+        back = [packed(part) for part in np.split(sums[places], np.cumsum(sizes)[:-1])]
+        once = np.zeros((2, len(sizes)), np.int64)
+        once[:, 0] = sums.sum(), np.count_nonzero(sums)
+        return pa.table({**{c: asked[c] for c in ("block", "part", "size")}, "n": pa.array(back, pa.binary()), "total": once[0], "distinct": once[1]})
+
+    return blocks.mapInArrow(ask, QUESTIONS).groupBy("part").applyInArrow(answer, ANSWERS)
 
 
 def shorter(seen: np.ndarray, once: float) -> np.ndarray:
@@ -197,14 +188,14 @@ def shorter(seen: np.ndarray, once: float) -> np.ndarray:
     return np.where(seen > 0, once * np.maximum(seen, 1.0) ** GROWTH, 1.0)
 
 
-def follow(block: Block, sums: list[np.ndarray], total: int, distinct: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def follow(block: Block, found: list[Grams], sums: list[np.ndarray], total: int, distinct: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Reads a block's texts from left to right: for each word how often training holds it,
     its chance by frequency alone and its chance in the state that the words before lead to.
 
-    ``sums`` are the counts of the block's n-grams. Where a state was never seen, it
+    ``sums`` are the counts of the n-grams ``found`` in the block. Where a state was never seen, it
     has no arcs and its failure arc costs nothing."""
-    ends = [np.where(places >= 0, n[places], 0) for grams, n in zip(block.grams, sums) for places in grams.places]
-    start = sums[0][block.grams[0].hashes == END][0]
+    ends = [np.where(places >= 0, n[places], 0) for grams, n in zip(found, sums) for places in grams.places]
+    start = sums[0][found[0].hashes == END][0]
     base = chance = (ends[0] + 0.5) / (total + 0.5 * (distinct + 1))
     for once, state, arcs, at_start in zip(SHORTER, ends, ends[1:], (start, *[0] * len(SHORTER))):
         carried = np.roll(state, 1)
@@ -227,22 +218,24 @@ def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(learned, F.lit(False)).alias("learned"), lowered(docs))
     blocks = saved(texts.mapInArrow(encode, BLOCKS).withColumn("block", F.monotonically_increasing_id()), "text-blocks")
     tokens = blocks.agg(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
-    asked = blocks.mapInArrow(ask(1 + tokens * len(SHORTER) // GROUP_KEYS), QUESTIONS)
-    answers = saved(asked.groupBy("width", "part").applyInArrow(answer, ANSWERS), "gram-counts")
-    total, distinct = answers.where(F.col("width") == WORD_BYTES).agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    groups = 1 + tokens * len(SHORTER) // GROUP_KEYS
+    single = saved(gram_counts(blocks, Block.single, 1 + groups // 32, 64), "word-counts")
+    phrases = gram_counts(blocks, Block.phrases, groups, min(64, GROUP_BITS + groups.bit_length()))
+    total, distinct = single.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    answers = single.withColumn("longer", F.lit(False)).unionByName(phrases.withColumn("longer", F.lit(True))).drop("total", "distinct")
 
     def score(rows: pa.Table, answered: pa.Table) -> pa.Table:
         row = rows.to_pylist()[0]
-        block = opened(row)
-        parts = sorted(answered.select(["width", "part", "size", "n"]).to_pylist(), key=lambda a: a["part"])
-        sums = [np.concatenate([spread(a["n"], a["size"]) for a in parts if a["width"] == grams.width]) for grams in block.grams]
-        seen, base, chance = follow(block, sums, total, distinct)
+        block = Block(row)
+        parts = sorted(answered.to_pylist(), key=lambda a: a["part"])
+        sums = [np.concatenate([unpacked(a["n"], a["size"]).astype(np.int64) for a in parts if a["longer"] == longer]) for longer in (False, True)]
+        seen, base, chance = follow(block, [block.single(), block.phrases()], sums, total, distinct)
         whole = lambda values: np.add.reduceat(values, block.first)
         found = [block.sizes, whole((seen > 0).astype(np.int64)), np.full(len(block.sizes), total), whole(np.log10(base)), whole(np.log10(chance))]
         names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
         return pa.table({"doc_id": pa.array(row["doc_id"], pa.int64())} | dict(zip(names, found)))
 
-    return blocks.groupBy("block").cogroup(answers.select("block", "width", "part", "size", "n").groupBy("block")).applyInArrow(score, SCORES)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORES)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
