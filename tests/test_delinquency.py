@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from loanbook import jobs
 from loanbook.operators.cleaning import enforce_schema, fill_numeric_nulls
 from loanbook.operators.labels import gold_rows
 from loanbook.operators.silver import silver_rows
@@ -151,3 +153,10 @@ def test_matured_cohort_is_strictly_before_cutoff(spark):
     ]
     kept = {r["loan_id"] for r in matured_cohort_filter(silver_rows(raw_frame(spark, rows))).collect()}
     assert kept == {"december"}
+
+
+def test_code_for_typing_is_small_enough_for_the_jvm_to_compile(spark, tiny, capsys):
+    for rows in (jobs.enforce_schema_job(spark, tiny), jobs.fill_numeric_nulls_job(spark, tiny), jobs.all_dates_silver(spark, tiny)):
+        rows.explain("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert max(sizes) <= 8000  # the JVM only interprets longer methods
