@@ -12,10 +12,13 @@ halfway is not seen and can be repeated.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanbook.functions.digest import row_digest
 from loanbook.functions.parsing import is_midnight
 from loanbook.operators.silver import silver_rows
 from loanbook.schema import LEDGER_COLUMNS, SILVER_SCHEMA
@@ -33,31 +36,42 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 _CONTENT = [f.name for f in SILVER_SCHEMA.fields if f.name != "extracted_at"]
-_STORED_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, T.StructField("raw_row", T.StringType())])
-
+# Rows of one observation date that one task is to close versions for, about.
+SHARE_ROWS = 250_000
+_STORED_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, T.StructField("raw_row", T.BinaryType())])
 
-def _raw_row(ledger: DataFrame) -> F.Column:
-    """A digest that two rows share only if they agree in every column of the raw ledger."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in LEDGER_COLUMNS])), 256)
 
-
-def with_validity(rows: DataFrame) -> DataFrame:
+def with_validity(rows: DataFrame, share: Sequence[str] = ()) -> DataFrame:
     """Number the versions of each observation and close those that a later export replaced.
 
     ``valid_from`` is when a row was exported. ``version`` counts the different
     times of one observation, from 1; ``valid_to`` is the next later one, NULL
-    for the latest. Rows exported at the same time share all three.
+    for the latest. Rows exported at the same time share all three, and rows
+    with the same ``raw_row`` count once. ``share`` names further columns that
+    are the same for all rows of an observation and by which ``rows`` are dealt out.
     """
-    same = Window.partitionBy(*OBSERVATION)
+    same = Window.partitionBy("snapshot_date", *share, "loan_id")
+    copies = same.orderBy(F.col("valid_from").desc(), "raw_row")
+    once = rows.withColumn("_copy", F.lag("raw_row").over(copies).eqNullSafe(F.col("raw_row"))).where(~F.col("_copy")).drop("_copy")
     newest_first = same.orderBy(F.col("valid_from").desc())
     later = F.lag("valid_from").over(newest_first)
-    changed = rows.withColumn("valid_to", F.when(later != F.col("valid_from"), later))
+    changed = once.withColumns({"valid_to": F.when(later != F.col("valid_from"), later), "_newer": F.dense_rank().over(newest_first)})
     return changed.withColumns(
         {
             "valid_to": F.last("valid_to", ignorenulls=True).over(newest_first.rowsBetween(Window.unboundedPreceding, 0)),
-            "version": F.dense_rank().over(same.orderBy("valid_from")),
+            "version": F.max("_newer").over(same) - F.col("_newer") + 1,
         }
-    )
+    ).drop("_newer")
+
+
+def _dealt_out(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """``rows`` with ``_share``, each observation in one task and each date in as many as its ``count`` asks for.
+
+    So the rows need no second shuffle to be written by date.
+    """
+    shares = counts.groupBy("snapshot_date").agg(F.ceil(F.sum("count") / SHARE_ROWS).alias("_shares"))
+    dealt = rows.join(F.broadcast(shares), "snapshot_date").withColumn("_share", F.pmod(F.xxhash64("loan_id"), "_shares"))
+    return dealt.drop("_shares").repartition("snapshot_date", "_share")
 
 
 def _newest_folders(spark: SparkSession, root: str) -> dict[str, str]:
@@ -87,15 +101,17 @@ def add_exports(spark: SparkSession, ledger: DataFrame, root: str) -> None:
     write to a history.
     """
     keyed = ledger.where(F.col("loan_id").isNotNull() & is_midnight(F.col("snapshot_date")))
-    dates = {row[0].isoformat() for row in keyed.select(F.col("snapshot_date").cast("date")).distinct().collect()}  # as many as the calendar has
+    counts = keyed.groupBy(F.col("snapshot_date").cast("date").alias("snapshot_date")).count()
+    dates = {row[0].isoformat() for row in counts.select("snapshot_date").collect()}  # as many as the calendar has
     if not dates:
         return
-    new = silver_rows(keyed.select(*LEDGER_COLUMNS, _raw_row(keyed).alias("raw_row"))).withColumnRenamed("extracted_at", "valid_from")
+    new = silver_rows(keyed.select(*LEDGER_COLUMNS, row_digest(LEDGER_COLUMNS).alias("raw_row"))).withColumnRenamed("extracted_at", "valid_from")
     content = [*_CONTENT, "valid_from", "raw_row"]
-    rows = _read_dates(spark, root, dates).select(*content).unionByName(new.select(*content)).dropDuplicates([*OBSERVATION, "raw_row"])
+    held = _read_dates(spark, root, dates).select(*content)
+    rows = _dealt_out(held.unionByName(new.select(*content)), counts.unionByName(held.groupBy("snapshot_date").count()))
     numbers = [int(path.rsplit("=", 1)[1]) for path in matching_paths(spark, f"{root}/part=*")]
     part = f"{max(numbers, default=0) + 1:09d}"
-    write_part(with_validity(rows).select(*_STORED_SCHEMA.fieldNames()), root, part, ["snapshot_date"])
+    write_part(with_validity(rows, ["_share"]).select(*_STORED_SCHEMA.fieldNames()), root, part, ["snapshot_date"], rebalance=False)
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loanbook import jobs
 from loanbook import jobs_sql as sql
 from loanbook.operators.restatement import merge_versions
+from loanbook.plans import history
 from loanbook.plans.history import add_exports, read_history, valid_at
 from tests.rows import raw_frame, raw_row
 from tests.sqlcheck import assert_matches_sql
@@ -60,3 +61,10 @@ def test_history_matches_sql(spark, tiny):
     assert_matches_sql(got, sql.LEDGER_VERSION_HISTORY, tiny)
     latest = got.where(F.col("valid_to").isNull()).withColumnRenamed("valid_from", "extracted_at")
     assert merge_versions(latest).exceptAll(jobs.current_rows(spark, tiny)).count() == 0
+
+
+def test_a_load_shuffles_its_rows_once(spark, scratch_dir, monkeypatch, capsys):
+    monkeypatch.setattr(history, "write_part", lambda rows, *_, **__: rows.explain())
+    add_exports(spark, export(spark, ("a", JULY, "1", T1), ("b", AUGUST, "2", T1)), f"{scratch_dir}/shuffles")
+    plan = capsys.readouterr().out
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "loan_id" in line or "_share" in line and "Exchange" in line]) == 1
