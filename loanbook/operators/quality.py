@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.functions.digest import row_digest
 from loanbook.functions.parsing import is_month_start, parse_date_text, parse_decimal, parse_float
 from loanbook.schema import LEDGER_COLUMNS
 
@@ -53,12 +54,14 @@ def passing_rows(checked: DataFrame) -> DataFrame:
 def ledger_duplicate_audit(raw: DataFrame) -> DataFrame:
     """Per stored ``snapshot_date`` value: rows, exact repeats and conflicting loans.
 
-    Rows are first collapsed to distinct versions with their multiplicity;
+    Rows are first collapsed to distinct versions with their multiplicity,
+    told apart by a digest, since almost every row is a version to keep in memory;
     a loan conflicts at a date when it has two or more distinct versions.
     Every step is an aggregate, so large groups (such as rows without a
     loan key) are combined inside tasks rather than gathered.
     """
-    versions = raw.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    rows = raw.select("snapshot_date", "loan_id", row_digest(LEDGER_COLUMNS).alias("row"))
+    versions = rows.groupBy("snapshot_date", "loan_id", "row").agg(F.count(F.lit(1)).alias("copies"))
     per_loan = versions.groupBy("snapshot_date", "loan_id").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions")
     )

@@ -127,3 +127,9 @@ def test_late_rows_ignore_session_time_zone(spark):
         assert report["max_lag_days"] == 32.25 and report["late_rows"] == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_duplicate_audit_keeps_only_a_digest_of_each_row_in_memory(spark, capsys):
+    ledger_duplicate_audit(raw_frame(spark, [raw_row()]).repartition(2)).explain()
+    aggregates = [line for line in capsys.readouterr().out.splitlines() if "Aggregate" in line]
+    assert aggregates and not any("balance" in line for line in aggregates)
