@@ -14,6 +14,7 @@ from loanbook.operators.labels import gold_rows
 from loanbook.operators.silver import silver_rows
 from loanbook.plans.stages import Datamart, build_gold, build_silver, land_bronze
 from loanbook.sources import layers
+from loanbook.sources import ledger as ledger_files
 from loanbook.sources.ledger import read_ledger_csv, write_ledger_csv
 from tests.rows import raw_frame, raw_row
 
@@ -158,3 +159,11 @@ def test_extra_source_column_reaches_silver_not_gold(spark, scratch_dir):
     assert silver.columns[-1] == "branch" and silver.first()["branch"] == "north"
     assert len(layers.read_silver(spark, mart.silver).columns) == 16
     assert "branch" not in layers.read_gold(spark, mart.gold).columns
+
+
+def test_csv_export_is_cut_into_files_that_one_task_can_read(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ledger_files, "CSV_FILE_ROWS", 2)
+    rows = raw_frame(spark, [raw_row(loan_id=f"L{i}", Customer_ID="two\nlines") for i in range(5)])
+    ledger_files.write_ledger_csv(rows.coalesce(1), f"{scratch_dir}/export")
+    assert len(glob.glob(f"{scratch_dir}/export/part-*.csv")) == 3
+    assert ledger_files.read_ledger_csv(spark, f"{scratch_dir}/export").exceptAll(rows).count() == 0
