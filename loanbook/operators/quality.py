@@ -21,13 +21,21 @@ def failing_columns(raw: DataFrame) -> F.Column:
     when it is NULL.
     """
 
-    def fails(name: str, parsed: F.Column) -> F.Column:
+    def fails(name: str, parse) -> F.Column:
         text = F.trim(F.col(name))
-        return F.when((F.length(text) > 0) & parsed.isNull(), F.lit(name))
+        return F.when((F.length(text) > 0) & parse(text).isNull(), F.lit(name))
 
-    checks = {c: fails(c, parse_decimal(F.col(c))) for c in _INTEGER_COLUMNS}
-    checks |= {c: fails(c, parse_float(F.col(c))) for c in _AMOUNT_COLUMNS}
-    checks["loan_start_date"] = fails("loan_start_date", parse_date_text(F.trim(F.col("loan_start_date"))))
+    def fails_as_number(name: str, parse) -> F.Column:
+        # Almost every number is plain digits that fit any type; only other text is parsed. That rule is a
+        # lambda to keep it out of the code for a row, which would become too large for the JVM to compile.
+        text = F.trim(F.col(name))
+        plain = F.translate(text, "0123456789", "").isin("", ".") & ~text.isin("", ".") & (F.length(text) < 30)
+        odd = F.transform(F.array(text), lambda t: (F.length(t) > 0) & parse(t).isNull())[0]
+        return F.when(plain, F.lit(None)).when(odd, F.lit(name))
+
+    checks = {c: fails_as_number(c, parse_decimal) for c in _INTEGER_COLUMNS}
+    checks |= {c: fails_as_number(c, parse_float) for c in _AMOUNT_COLUMNS}
+    checks["loan_start_date"] = fails("loan_start_date", parse_date_text)
     checks["snapshot_date"] = F.when(F.col("snapshot_date").isNull(), F.lit("snapshot_date"))
     # The names are joined in ascending order, skipping passing columns, and
     # split again: plain string functions that stay in generated code, where

@@ -161,6 +161,20 @@ def test_validation_splits_rows_without_losing_any(spark, odd, scratch_dir):
     assert _same(layers.read_bronze(spark, Datamart(scratch_dir).bronze), midnight_rows(good))
 
 
+def test_validated_rows_are_written_where_they_are_read(spark, scratch_dir, monkeypatch):
+    from loanbook.plans.refresh import land_validated, read_quarantine, validate_ledger
+
+    def shuffled(*_):
+        raise AssertionError("rows were shuffled")
+
+    monkeypatch.setattr(layers, "_rebalanced", shuffled)
+    mart = Datamart(scratch_dir)
+    # Made-up rows, one with a deliberately malformed amount.
+    passed, quarantined = validate_ledger(spark, raw_frame(spark, [raw_row(loan_id="good"), raw_row(loan_id="bad", balance="1,000")]), mart)
+    assert [r["bad_columns"] for r in read_quarantine(spark, quarantined).collect()] == [["balance"]]
+    assert land_validated(spark, passed, mart).rows == 1
+
+
 def test_refresh_stopped_after_bronze_loses_no_row_exported_since(spark, scratch_dir, monkeypatch):
     from loanbook.plans import backfill
     from loanbook.plans.refresh import recorded_watermark
