@@ -77,13 +77,18 @@ def lowered(docs: DataFrame) -> Column:
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers, compressed; their bytes are sorted by weight first, as high ones are mostly zero."""
-    return pa.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+    """Whole numbers, compressed by the weight of their bytes: low ones look random, high ones are mostly zero.
+
+    Each weight goes by itself, after a list of the lengths; together they would share one code that suits none."""
+    codec = pa.Codec("zstd", compression_level=9)
+    weights = [codec.compress(w.tobytes(), asbytes=True) if w.any() else b"" for w in numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T]
+    return b"".join([np.array([len(w) for w in weights], "<u4").tobytes(), *weights])
 
 
 def unpacked(data: bytes, count: int) -> np.ndarray:
-    weights = np.frombuffer(pa.decompress(data, 8 * count, codec="zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(weights.reshape(8, count).T).view("<u8").ravel()
+    edges = 32 + np.cumsum([0, *np.frombuffer(data, "<u4", 8)])
+    weights = [np.frombuffer(pa.decompress(data[a:b], count, codec="zstd", asbytes=True), np.uint8) if b > a else np.zeros(count, np.uint8) for a, b in zip(edges, edges[1:])]
+    return np.stack(weights, axis=1).view("<u8").ravel()
 
 
 def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,8 +159,8 @@ class Block:
 def gram_counts(blocks: DataFrame, find: Callable[[Block], Grams], groups: int, bits: int) -> DataFrame:
     """How often all training texts hold each n-gram that ``find`` gives for a block.
 
-    A block asks each of the ``groups`` in one row, and gets its counts back in the
-    same order. ``total`` and ``distinct`` count a group's n-grams, in one of its rows."""
+    A block asks each of the ``groups`` in one row, and gets back in the same order how
+    often the other blocks hold its n-grams: mostly never, which takes the least room. ``total`` and ``distinct`` count a group's n-grams, in one of its rows."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,7 +180,7 @@ def gram_counts(blocks: DataFrame, find: Callable[[Block], Grams], groups: int,
         n = np.concatenate([unpacked(h.as_py(), size) for h, size in zip(asked["n"], sizes)])
         distinct, places = np.unique(hashes, return_inverse=True)
         sums = np.bincount(places, n, len(distinct)).astype(np.int64)
-        back = [packed(part) for part in np.split(sums[places], np.cumsum(sizes)[:-1])]
+        back = [packed(part) for part in np.split(sums[places] - n.astype(np.int64), np.cumsum(sizes)[:-1])]
         once = np.zeros((2, len(sizes)), np.int64)
         once[:, 0] = sums.sum(), np.count_nonzero(sums)
         return pa.table({**{c: asked[c] for c in ("block", "part", "size")}, "n": pa.array(back, pa.binary()), "total": once[0], "distinct": once[1]})
@@ -228,8 +233,9 @@ def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
         row = rows.to_pylist()[0]
         block = Block(row)
         parts = sorted(answered.to_pylist(), key=lambda a: a["part"])
-        sums = [np.concatenate([unpacked(a["n"], a["size"]).astype(np.int64) for a in parts if a["longer"] == longer]) for longer in (False, True)]
-        seen, base, chance = follow(block, [block.single(), block.phrases()], sums, total, distinct)
+        grams = [block.single(), block.phrases()]
+        others = [np.concatenate([unpacked(a["n"], a["size"]).astype(np.int64) for a in parts if a["longer"] == longer]) for longer in (False, True)]
+        seen, base, chance = follow(block, grams, [own.n + n for own, n in zip(grams, others)], total, distinct)
         whole = lambda values: np.add.reduceat(values, block.first)
         found = [block.sizes, whole((seen > 0).astype(np.int64)), np.full(len(block.sizes), total), whole(np.log10(base)), whole(np.log10(chance))]
         names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]

@@ -162,6 +162,13 @@ def test_gradients_match_differences():
         assert abs((losses[0] - losses[1]) / 0.02 - gradient[place]) < 1e-3
 
 
+def test_packed_numbers_take_little_more_than_their_entropy():
+    gaps = np.random.default_rng(1).exponential(2**28, 6000).astype(np.uint64)  # 29.4 bits each
+    assert len(language_model.packed(gaps)) < 6000 * 30.4 / 8
+    for numbers in (gaps, np.array([0, 0], np.uint64), np.array([5, 0, 2**63], np.uint64)):
+        assert (language_model.unpacked(language_model.packed(numbers), len(numbers)) == numbers).all()
+
+
 def test_language_model_scores(docs):
     scores = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") < 100).collect()}
     assert scores[103].n_tokens == scores[104].n_tokens == 1 and scores[103].score == scores[104].score < 0
