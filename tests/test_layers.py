@@ -16,6 +16,7 @@ from loanbook.plans.stages import Datamart, build_gold, build_silver, land_bronz
 from loanbook.sources import layers
 from loanbook.sources import ledger as ledger_files
 from loanbook.sources.ledger import read_ledger_csv, write_ledger_csv
+from loanbook.workspace import data_folders
 from tests.rows import raw_frame, raw_row
 
 JAN = dt.datetime(2024, 1, 1)
@@ -167,3 +168,16 @@ def test_csv_export_is_cut_into_files_that_one_task_can_read(spark, scratch_dir,
     ledger_files.write_ledger_csv(rows.coalesce(1), f"{scratch_dir}/export")
     assert len(glob.glob(f"{scratch_dir}/export/part-*.csv")) == 3
     assert ledger_files.read_ledger_csv(spark, f"{scratch_dir}/export").exceptAll(rows).count() == 0
+
+
+def test_finding_stored_folders_takes_no_call_per_file(spark, scratch_dir, monkeypatch):
+    spark.range(1).repartition(1).write.csv(f"{scratch_dir}/one/day=1")
+    spark.range(80).repartition(80).write.csv(f"{scratch_dir}/many/day=1")
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    monkeypatch.setattr(client, "send_command", lambda *args, plain=client.send_command, **kw: calls.append(args) or plain(*args, **kw))
+    counts = []
+    for table in ("one", "many"):
+        calls.clear()
+        assert [folder.rsplit("/", 1)[1] for folder in data_folders(spark, [f"{scratch_dir}/{table}"])] == ["day=1"]
+        counts.append(sum(call[0].startswith("c") for call in calls))  # method calls, not the release of objects
+    assert counts[1] < counts[0] + 80
